@@ -143,6 +143,8 @@ def frequent_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
         .withColumn("merge_no", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
         .groupBy("merge_no")
         .agg(sketch.alias("sketch"), F.count("*").alias("words"))
+        # With a key, no text gives no group, where a global merge would fail on an empty sketch.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("words").alias("total_words"))
         .select(F.inline(top).alias("word", "frequency"), "total_words")
         .where(F.col("frequency") * one_in > F.col("total_words"))

@@ -60,7 +60,7 @@ class Tables:
         self.spark, self.folder = spark, folder
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(str(self._location(name)))
 
     def spread(self, name: str, rows: DataFrame | None = None) -> DataFrame:
         """A table, or ``rows`` derived from it, in enough partitions for costly work on each row.
@@ -70,7 +70,7 @@ class Tables:
         """
         rows = self.read(name) if rows is None else rows
         cores = self.spark.sparkContext.defaultParallelism
-        size_bytes = Location(self.spark, f"{self.folder}/{name}.parquet").total_bytes()
+        size_bytes = self._location(name).total_bytes()
         return rows.repartition(cores) if size_bytes < cores * ROW_GROUP_BYTES else rows
 
     def sentences(self) -> DataFrame:
@@ -125,3 +125,6 @@ class Tables:
     def text_folder(self) -> TextFolder:
         """The ``text_files`` snapshot, restored as real files in the shared scratch space."""
         return restore_files(self.spread("text_files"), scratch_folder(self.spark, "text"))
+
+    def _location(self, name: str) -> Location:
+        return Location(self.spark, f"{self.folder}/{name}.parquet").require(f"table {name}")
