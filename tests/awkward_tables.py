@@ -30,12 +30,12 @@ LINES = [
     "aa bb cc dd ee f     ",
     "alpha  beta  gamma delta",
     "      leading spaces count",
-    "a\tb c d e f g\u0085h i j k\x0bl m\x0cn o\x1cp",
+    "a\tb c\u00a0d e\u2003f g\u0085h i\u2028j k\x0bl m\x0cn o\x1cp",
     "stray\r carriage \r returns\r\n and \n feeds in here\r",
-    "\t\t\tx \t\t1    \t\r\t\ty 12345 don't 'LL 'Re",
+    "\t\t\tx \t\t1 \u00a0\u00a0 \t\r\t\ty 12345 don't 'LL 'Re",
     'say "quoted" "" " a,b \\ \\" \\\\" #hash null NULL \\N',
     "<|endoftext|> is just text like all the rest",
-    "é é ﻿ � ￿ \U0001f600 漢字 שלום \x00 a\x00b \x01",
+    "e\u0301 é \ufeff \ufffd \uffff \U0001f600 漢字 שלום \x00 a\x00b \x01",
     "vouske hikam vouske! ta na ta na ta na ta na",
     SENTENCE,
     SENTENCE,

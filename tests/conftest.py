@@ -34,7 +34,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_tables(request) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables", "sf0.001"))
 
 
 @pytest.fixture(scope="session")

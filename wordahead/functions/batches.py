@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from wordahead.runtime import ship_package
 
+NUMBERS_AT_ONCE = 1 << 20
+
 
 def list_lengths(lists: pa.ListArray) -> np.ndarray:
     """The length of every list; 0 for a null one."""
@@ -33,6 +35,12 @@ def cut_into_lists(
     return pa.ListArray.from_arrays(offsets, values, mask=is_null)
 
 
+def row_slices(rows: int, columns: int, at_least: int = 1) -> list[slice]:
+    """Cut rows into runs whose matrix of so many columns takes up little memory."""
+    step = max(NUMBERS_AT_ONCE // columns, at_least)
+    return [slice(start, start + step) for start in range(0, rows, step)]
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1 in double precision. Zero rows stay zero."""
     # Dividing by the largest element first keeps the squares from overflowing or vanishing.

@@ -1,100 +1,147 @@
-"""What one task does in a cosine search: multiply its queries with one block of the matrix."""
+"""What one task does in a cosine search: multiply its queries with one block of the matrix.
+
+All tokens are screened in single precision. Those that its rounding error leaves in doubt are
+scored again in double precision, so every answer is that of double precision throughout.
+"""
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
-from wordahead.functions.batches import unit_rows
+from wordahead.functions.batches import row_slices, unit_rows
 
 # Cosines are compared at nine decimals, so that rounding noise cannot reorder equal directions.
 SCALE = 1e9
 # Where either vector is zero there is no cosine, and the token comes after all that have one.
-NO_SCORE = -2 * SCALE
-SCORES_AT_ONCE = 1 << 20
-FEW_HITS = 8
+NO_SCORE = -2.0
 
 
 class CosineBlock:
-    """Rows of an embedding matrix, scaled to length 1 and ordered by token id."""
+    """Rows of an embedding matrix, scaled to length 1 and ordered by token id.
+
+    Queries must have length 1 or be zero. Each query's row of ``excluded`` names tokens to pass over.
+    """
 
     def __init__(self, token_ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(token_ids)
-        self.token_ids = token_ids[order]
-        self.directions = np.ascontiguousarray(unit_rows(vectors[order]).T)
-        self.has_direction = self.directions.any(axis=0)
+        self.token_ids, self._units = token_ids[order], unit_rows(vectors[order])
+        self._is_zero = ~self._units.any(axis=1)
+        # Over twice the worst error of a single-precision dot product of unit vectors.
+        self._doubt = (vectors.shape[1] + 8) * float(np.finfo(np.float32).eps)
 
     def __len__(self) -> int:
         return len(self.token_ids)
 
-    def scaled_scores(
-        self, queries: np.ndarray, excluded: np.ndarray | None = None
-    ) -> Iterator[tuple[slice, np.ndarray]]:
-        """For a few unit queries at a time, ``SCALE`` times their cosine with every token.
-
-        The tokens in a query's row of ``excluded`` get minus infinity.
-        """
-        zero_tokens = np.flatnonzero(~self.has_direction)
-        step = max(SCORES_AT_ONCE // len(self), len(self.directions))
-        buffer = np.empty((min(step, len(queries)), len(self)))
-        for start in range(0, len(queries), step):
-            rows = slice(start, start + step)
-            some = queries[rows]
-            scores = np.matmul(some * SCALE, self.directions, out=buffer[: len(some)])
-            scores[:, zero_tokens] = NO_SCORE
-            scores[~some.any(axis=1)] = NO_SCORE
-            if excluded is not None:
-                places = np.searchsorted(self.token_ids, excluded[rows]).clip(max=len(self) - 1)
-                present = self.token_ids[places] == excluded[rows]
-                scores[np.nonzero(present)[0], places[present]] = -np.inf
-            yield rows, scores
-
-    def best(self, scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and places of the ``count`` best tokens in each row of ``scaled_scores``.
-
-        Ties go to the lower id. The scores are overwritten.
-        """
-        np.rint(scores, out=scores)
-        rows = np.arange(len(scores))
-        count = min(count, len(self))
-        if count <= FEW_HITS:
-            places = np.empty((len(rows), count), np.intp)
-            allowed = np.empty(places.shape, bool)
-            for rank in range(count):
-                places[:, rank] = scores.argmax(axis=1)
-                allowed[:, rank] = scores[rows, places[:, rank]] > -np.inf
-                scores[rows, places[:, rank]] = -np.inf
-            return np.nonzero(allowed)[0], places[allowed]
-        lowest = np.partition(scores, -count, axis=1)[:, -count].clip(min=NO_SCORE)
-        hits = [
-            np.concatenate([np.flatnonzero(row > bar), np.flatnonzero(row == bar)])[:count]
-            for row, bar in zip(scores, lowest)
-        ]
-        return np.repeat(rows, list(map(len, hits))), np.concatenate(hits)
-
-    def cosines(self, queries: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The cosine of each unit query with the token at its place; NaN where there is none."""
-        products = np.einsum("qd,dq->q", queries, self.directions[:, places]).clip(-1, 1)
-        return np.where(self.has_direction[places] & queries.any(axis=1), products, np.nan)
+    def candidates(
+        self, queries: np.ndarray, wanted: np.ndarray, excluded: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query rows, tokens and cosines that include each query's ``wanted`` best, and few more."""
+        found = []
+        for some, rough in self._screen(queries, excluded):
+            count = min(wanted[some].max(), len(self))
+            close = rough >= (_at_most_nth_best(rough, count).clip(NO_SCORE) - self._doubt)[:, None]
+            if np.count_nonzero(close) > 4 * (count + 8) * len(close):
+                self._break_ties(queries[some], close, count)
+            rows, places = np.divmod(np.flatnonzero(close), len(self))
+            found.append((rows + some.start, places))
+        rows, places = map(np.concatenate, zip(*found))
+        return rows, self.token_ids[places], self._cosines(queries, rows, places)
 
     def count_ahead(
-        self, scores: np.ndarray, targets: np.ndarray, target_cosines: np.ndarray
+        self,
+        queries: np.ndarray,
+        targets: np.ndarray,
+        target_cosines: np.ndarray,
+        excluded: np.ndarray | None = None,
     ) -> np.ndarray:
-        """For each row of ``scaled_scores``, how many tokens come before its target."""
-        lower_ids_end = np.searchsorted(self.token_ids, targets, side="left")
-        higher_ids_start = np.searchsorted(self.token_ids, targets, side="right")
-        rounded = np.floor(np.nan_to_num(target_cosines * SCALE, nan=NO_SCORE) + 0.5)
-        return np.array(
-            [
-                np.count_nonzero(row[:end] >= bar - 0.5) + np.count_nonzero(row[start:] >= bar + 0.5)
-                for row, bar, end, start in zip(scores, rounded, lower_ids_end, higher_ids_start)
-            ]
-        )
+        """For each query, how many tokens come before its target."""
+        ahead, target_keys = np.zeros(len(queries), np.int64), rounded(target_cosines)
+        for some, rough in self._screen(queries, excluded):
+            doubtful = []
+            for row, (scores, bar) in enumerate(zip(rough, (target_keys[some] / SCALE).tolist()), some.start):
+                surely = scores > bar + self._doubt
+                ahead[row] = np.count_nonzero(surely)
+                doubtful.append(((scores >= bar - self._doubt) ^ surely).nonzero()[0])
+            rows = np.repeat(np.arange(len(queries))[some], list(map(len, doubtful)))
+            places = np.concatenate(doubtful)
+            lead = rounded(self._cosines(queries, rows, places)) - target_keys[rows]
+            tokens = self.token_ids[places]
+            wins = np.where(tokens < targets[rows], lead >= 0, (lead > 0) & (tokens != targets[rows]))
+            np.add.at(ahead, rows[wins], 1)
+        return ahead
+
+    def describe(self, queries: np.ndarray) -> list[np.ndarray]:
+        """Per query: the number of its cosines, and their minimum, maximum, mean and variance."""
+        units, mean, covariance = self._moments
+        summary = np.full((4, len(queries)), np.nan)
+        for some in row_slices(len(queries) if len(units) else 0, len(self)):
+            cosines, variances = queries[some] @ units.T, np.vecdot(queries[some] @ covariance, queries[some])
+            summary[:, some] = cosines.min(axis=1), cosines.max(axis=1), queries[some] @ mean, variances
+        summary[:, ~queries.any(axis=1)] = np.nan
+        return [len(units) * queries.any(axis=1), *summary.clip(-1, 1)]
+
+    @cached_property
+    def _rough_units(self) -> np.ndarray:
+        return np.ascontiguousarray(self._units.T, np.float32)
+
+    @cached_property
+    def _moments(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        units = self._units[~self._is_zero]
+        mean = units.sum(axis=0) / max(len(units), 1)
+        return units, mean, (units - mean).T @ (units - mean) / max(len(units), 1)
+
+    def _screen(
+        self, queries: np.ndarray, excluded: np.ndarray | None
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """For a few queries at a time, their rough cosine with every token."""
+        zero_tokens, buffer = np.flatnonzero(self._is_zero), None
+        # With fewer queries than this, reading the matrix would take longer than multiplying it.
+        for some in row_slices(len(queries), len(self), at_least=2 * queries.shape[1] + 4):
+            asked = queries[some].astype(np.float32)
+            buffer = np.matmul(asked, self._rough_units, out=None if buffer is None else buffer[: len(asked)])
+            buffer[:, zero_tokens] = buffer[~asked.any(axis=1)] = NO_SCORE
+            if excluded is not None:
+                places = np.searchsorted(self.token_ids, excluded[some]).clip(max=len(self) - 1)
+                present = self.token_ids[places] == excluded[some]
+                buffer[np.nonzero(present)[0], places[present]] = -np.inf
+            yield some, buffer
+
+    def _break_ties(self, queries: np.ndarray, close: np.ndarray, count: int) -> None:
+        """Thin out the rows of ``close`` that many equal tokens crowd into, keeping the true best."""
+        crowded = np.flatnonzero(close.sum(axis=1) > count)
+        cosines = queries[crowded] @ self._units.T
+        cosines[:, self._is_zero] = cosines[~queries[crowded].any(axis=1)] = NO_SCORE
+        for row, exact in zip(crowded, cosines):
+            places = np.flatnonzero(close[row])
+            close[row, places[np.argsort(-rounded(exact[places]), kind="stable")[count:]]] = False
+
+    def _cosines(self, queries: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        cosines = np.empty(len(rows))
+        for some in row_slices(len(rows), queries.shape[1]):
+            asked = queries[rows[some]]
+            products = np.einsum("nd,nd->n", asked, self._units[places[some]]).clip(-1, 1)
+            cosines[some] = np.where(self._is_zero[places[some]] | ~asked.any(axis=1), np.nan, products)
+        return cosines
+
+
+def rounded(cosines: np.ndarray) -> np.ndarray:
+    """The whole numbers by which cosines are compared. NaN stands for no cosine."""
+    return np.rint(np.where(np.isnan(cosines), NO_SCORE, cosines) * SCALE).astype(np.int64)
 
 
 def rank_hits(rows: np.ndarray, token_ids: np.ndarray, cosines: np.ndarray) -> np.ndarray:
     """Each hit's place, from 1, among the hits of its row: best first, ties to the lower id."""
-    rounded = np.rint(np.nan_to_num(cosines * SCALE, nan=NO_SCORE)).astype(np.int64)
-    order = np.lexsort((token_ids, (rows.astype(np.int64) << 32) - rounded))
+    order = np.lexsort((token_ids, (rows.astype(np.int64) << 32) - rounded(cosines)))
     ranks = np.empty(len(rows), np.int32)
     ranks[order] = np.arange(1, len(rows) + 1) - np.searchsorted(rows[order], rows[order])
     return ranks
+
+
+def _at_most_nth_best(scores: np.ndarray, n: int) -> np.ndarray:
+    """A close lower bound of each row's n-th highest score: the n-th highest of groups' maxima."""
+    groups = max(16 * n, int(4 * scores.shape[1] ** 0.5))
+    if scores.shape[1] >= 2 * groups:
+        whole = scores.shape[1] // groups * groups
+        scores = scores[:, :whole].reshape(len(scores), -1, groups).max(axis=1)
+    return np.partition(scores, -n, axis=1)[:, -n]

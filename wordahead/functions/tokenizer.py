@@ -102,10 +102,10 @@ def _per_distinct_word(words: pa.Array, function: Callable, result_type: pa.Data
 
 
 class _WordEncoder:
-    """The vocabulary as tasks receive it. Each Python worker builds its codec on first use."""
+    """The vocabulary as tasks receive it."""
 
     def __init__(self, ranks: pa.Table, pattern: str):
-        self._ranks = ranks
+        self.ranks = ranks
         self._pattern = regex.compile(pattern)
         # tiktoken returns a part that is itself a piece without merging it, which is wrong for a
         # piece that merging never reaches. A last character that joins nothing prevents this.
@@ -113,12 +113,15 @@ class _WordEncoder:
         joining = b"".join(joined.to_numpy())
         self._stop = next((chr(byte) for byte in range(128) if byte not in joining), "")
 
+    def __hash__(self) -> int:
+        return hash(len(self.ranks))
+
+    def __eq__(self, other: "_WordEncoder") -> bool:
+        return self.ranks.equals(other.ranks) and self._pattern.pattern == other._pattern.pattern
+
     @cached_property
     def _codec(self) -> tiktoken.Encoding:
-        pieces, ids = self._ranks["piece"].to_numpy(), self._ranks["token_id"].to_numpy().tolist()
-        return tiktoken.Encoding(
-            "pieces", pat_str=r"(?s).+", mergeable_ranks=dict(zip(pieces, ids)), special_tokens={}
-        )
+        return _build_codec(self)
 
     def _merge(self, part: str) -> list[int]:
         ids = self._codec.encode_ordinary(part + self._stop)
@@ -144,3 +147,12 @@ class _WordEncoder:
             return self._merge(part[0])[0] if part else -1
 
         return first_id
+
+
+@lru_cache(maxsize=1)
+def _build_codec(encoder: _WordEncoder) -> tiktoken.Encoding:
+    """Built once per Python worker, which drops a broadcast whenever another stage borrows it."""
+    pieces, ids = encoder.ranks["piece"].to_numpy(), encoder.ranks["token_id"].to_numpy().tolist()
+    return tiktoken.Encoding(
+        "pieces", pat_str=r"(?s).+", mergeable_ranks=dict(zip(pieces, ids)), special_tokens={}
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordahead.functions.batches import cut_into_lists, derive_columns, list_lengths, unit_rows
+from wordahead.functions.cosine import rank_hits
 from wordahead.functions.text import decode_utf8
 from wordahead.functions.tokenizer import Tokenizer
 from wordahead.models import lstm
@@ -104,9 +105,10 @@ def continue_by_closeness(
 
     def choose(tokens: lstm.Sequences) -> tuple[np.ndarray, np.ndarray]:
         hidden = lstm.final_hidden(shared.value, replace(tokens, items=matrix.value[tokens.items]))
-        queries, block = unit_rows(lstm.outputs(shared.value, hidden)), blocks.value[width]
-        best = np.concatenate([block.best(part, 1)[1] for _, part in block.scaled_scores(queries)])
-        return block.token_ids[best], block.cosines(queries, best)
+        queries = unit_rows(lstm.outputs(shared.value, hidden))
+        rows, token_ids, cosines = blocks.value[width].candidates(queries, np.ones(len(tokens), int))
+        best = rank_hits(rows, token_ids, cosines) == 1
+        return token_ids[best], cosines[best]
 
     return _continue_in_tasks(contexts, choose, steps, rows_at_once(network))
 

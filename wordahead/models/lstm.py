@@ -109,14 +109,17 @@ def outputs(network: Network, hidden: np.ndarray) -> np.ndarray:
     return result
 
 
+@np.errstate(over="ignore", divide="ignore")
 def log_sum_exp(logits: np.ndarray) -> np.ndarray:
-    """What to subtract from a row's logits to get log-probabilities.
-
-    The logits are overwritten with numbers that are proportional to the probabilities.
-    """
-    highest = logits.max(axis=1)
-    logits -= highest[:, None]
-    return highest + np.log(np.exp(logits, out=logits).sum(axis=1))
+    """What to subtract from a row's logits to get log-probabilities."""
+    # A few rows at a time stay in the processor's cache between the two passes.
+    pieces = np.array_split(logits, min(logits.nbytes >> 17, len(logits)) or 1)
+    result = np.log(np.concatenate([np.exp(piece).sum(axis=1) for piece in pieces]))
+    # Only rows that come near overflow or underflow need shifting by their highest logit.
+    extreme = np.flatnonzero(~(np.abs(result) < 50))
+    highest = logits[extreme].max(axis=1)
+    result[extreme] = highest + np.log(np.exp(logits[extreme] - highest[:, None]).sum(axis=1))
+    return result
 
 
 def cosine_loss(predicted: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

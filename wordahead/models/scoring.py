@@ -18,7 +18,7 @@ from wordahead.models.network import Network
 from wordahead.runtime import broadcast, require_broadcastable
 
 TOP_TOKENS = 5
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 384
 LOGITS_AT_ONCE = 1 << 23
 
 OUTPUT_TYPES = {
@@ -203,6 +203,4 @@ class ForwardPass:
 
     @cached_property
     def _normaliser(self) -> np.ndarray:
-        # A few rows at a time stay in the processor's cache through all passes of the softmax.
-        pieces = np.array_split(self._outputs, min(self._outputs.nbytes >> 17, len(self._outputs)) or 1)
-        return np.concatenate([lstm.log_sum_exp(piece.copy()) for piece in pieces], dtype=np.float64)
+        return lstm.log_sum_exp(self._outputs).astype(np.float64)

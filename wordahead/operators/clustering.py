@@ -9,8 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordahead.functions.batches import cut_into_lists, derive_columns, to_matrix, unit_rows
-from wordahead.functions.cosine import SCORES_AT_ONCE
+from wordahead.functions.batches import (
+    cut_into_lists,
+    derive_columns,
+    row_slices,
+    to_matrix,
+    unit_rows,
+)
 from wordahead.functions.vectors import is_zero
 from wordahead.operators.embeddings import TokenVectors
 from wordahead.operators.neighbors import CosineSearch
@@ -110,7 +115,7 @@ class ApproximateSearch:
             units = unit_rows(to_matrix(batch["vector"]))
             enough = (batch["k"].to_numpy().astype(np.int64) + 1) * candidates_per_hit
             cells, counts = [], []
-            for rows in _row_slices(len(units), len(anchors)):
+            for rows in row_slices(len(units), len(anchors)):
                 order = np.argsort(units[rows] @ -anchors.T, axis=1)
                 order = np.pad(order, [(0, 0), (0, 1)], constant_values=len(anchors))
                 visited = np.cumsum(sizes[order], axis=1) - sizes[order] < enough[rows, None]
@@ -166,10 +171,5 @@ def _gather_members(members: DataFrame, anchors: np.ndarray, earlier: np.ndarray
 
 
 def _closest(units: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    slices = _row_slices(len(units), len(anchors))
+    slices = row_slices(len(units), len(anchors))
     return np.concatenate([(units[rows] @ anchors.T).argmax(axis=1) for rows in slices])
-
-
-def _row_slices(rows: int, columns: int) -> list[slice]:
-    step = max(SCORES_AT_ONCE // columns, 1)
-    return [slice(start, start + step) for start in range(0, rows, step)]

@@ -114,10 +114,9 @@ class TokenVectors:
         steps = [f"_step_{step}" for step in range(time_steps)]
         for step, name in enumerate(steps):
             rows = self.lookup(rows, F.get("context", step), name, on_unknown)
-        # Spelling out every element keeps the transposition in generated code, at half the cost
-        # of nested transforms.
-        dimensions = (", ".join(f"{name}[{d}]" for name in steps) for d in range(self.width))
-        features = F.array(*(F.expr(f"array({elements})") for elements in dimensions))
+        # Spelling out every element instead would generate a method too long for the JIT compiler.
+        over_time = ", ".join(f"{name}[d]" for name in steps)
+        features = F.expr(f"transform(sequence(0, {self.width - 1}), d -> array({over_time}))")
         return rows.select(*others, features.alias("features"))
 
     def embed_sequences(self, rows: DataFrame) -> DataFrame:

@@ -7,11 +7,10 @@ partial answers are merged. Either way, only answers leave a task, never all sco
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wordahead.functions.batches import extended_schema, list_lengths, to_matrix, unit_rows
@@ -74,20 +73,11 @@ class CosineSearch:
             hits = hits.withColumn("rank", F.row_number().over(best_first)).where("rank <= k")
         return hits.withColumn("rank", F.col("rank") - skipped).where("rank > 0").drop("k")
 
-    def rank_targets(self, queries: DataFrame, with_best: bool = False) -> DataFrame:
-        """Add ``target_rank``: the place, from 1, of the token ``target`` with ``target_score``.
-
-        ``with_best`` also adds the first token, as ``best_token_id`` and ``best_score``.
-        """
-        added, merged = "ahead long", [F.sum("ahead").alias("ahead")]
-        if with_best:
-            added += ", best_token_id long, best_score double"
-            token = F.col("best_token_id")
-            order = F.when(token.isNotNull(), F.struct(_distance(F.col("best_score")), token))
-            merged += [F.min_by(name, order).alias(name) for name in ("best_token_id", "best_score")]
-        ranks = self._scan(queries, partial(_rank_targets, with_best=with_best), added)
+    def rank_targets(self, queries: DataFrame) -> DataFrame:
+        """Add ``target_rank``: the place, from 1, of the token ``target`` with ``target_score``."""
+        ranks = self._scan(queries, _rank_targets, "ahead long")
         if self.blocks is None:
-            ranks = ranks.groupBy(*_carried(queries)).agg(*merged)
+            ranks = ranks.groupBy(*_carried(queries)).agg(F.sum("ahead").alias("ahead"))
         return ranks.withColumn("target_rank", F.col("ahead") + 1).drop("ahead")
 
     def describe_scores(self, queries: DataFrame) -> DataFrame:
@@ -140,7 +130,7 @@ class CosineSearch:
         matrix, asked = self._tiles(checkpoint(queries))
         return matrix.cogroup(asked).applyInArrow(search_tile, schema)
 
-    def _tiles(self, queries: DataFrame):
+    def _tiles(self, queries: DataFrame) -> tuple[GroupedData, GroupedData]:
         """Group both sides so that each slice of a cell's queries meets each slice of its tokens."""
         spark = queries.sparkSession
         side_bytes = min(TILE_SIDE_BYTES, max(broadcast_limit(spark), 1))
@@ -153,7 +143,7 @@ class CosineSearch:
             )
         )
 
-        def tiled(rows: DataFrame, key: Sequence[str], own: str, other: str):
+        def tiled(rows: DataFrame, key: Sequence[str], own: str, other: str) -> GroupedData:
             tile = ["cell", "token_slice", "query_slice"]
             return (
                 rows.join(grid, "cell")
@@ -181,7 +171,7 @@ def _carried(queries: DataFrame) -> list[str]:
 
 
 def _distance(score: Column) -> Column:
-    return -F.coalesce(F.rint(score * SCALE), F.lit(NO_SCORE))
+    return -F.rint(F.coalesce(score, F.lit(NO_SCORE)) * SCALE)
 
 
 def _by_cell(cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -200,17 +190,15 @@ def _as_blocks(matrix: pa.Table) -> Blocks:
 
 def _visits(
     blocks: Blocks, batch: pa.RecordBatch
-) -> Iterator[tuple[CosineBlock, np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield a block, the rows of a few queries that name it, their unit vectors and their scores."""
+) -> Iterator[tuple[CosineBlock, np.ndarray, np.ndarray, np.ndarray | None]]:
+    """Yield each block with the rows that name it, their unit vectors and their excluded tokens."""
     askers = np.repeat(np.arange(batch.num_rows), list_lengths(batch["cells"]))
     excluded = to_matrix(batch["excluded"]) if "excluded" in batch.schema.names else None
     for cell, places in _by_cell(batch["cells"].flatten().to_numpy()):
         if cell in blocks:
-            block, rows = blocks[cell], askers[places]
+            rows = askers[places]
             queries = unit_rows(to_matrix(batch["vector"].take(rows)))
-            barred = None if excluded is None else excluded[rows]
-            for some, scores in block.scaled_scores(queries, barred):
-                yield block, rows[some], queries[some], scores
+            yield blocks[cell], rows, queries, None if excluded is None else excluded[rows]
 
 
 def _nearest(blocks: Blocks, batch: pa.RecordBatch) -> Answers:
@@ -219,9 +207,9 @@ def _nearest(blocks: Blocks, batch: pa.RecordBatch) -> Answers:
     expected_hits = np.cumsum(wanted[by_size].clip(max=sum(map(len, blocks.values()))))
     for group in np.split(by_size, np.flatnonzero(np.diff(expected_hits // HITS_AT_ONCE)) + 1):
         hits = []
-        for block, rows, queries, scores in _visits(blocks, batch.take(group)):
-            row, place = block.best(scores, wanted[group[rows]].max(initial=0))
-            hits.append((group[rows[row]], block.token_ids[place], block.cosines(queries[row], place)))
+        for block, rows, queries, excluded in _visits(blocks, batch.take(group)):
+            asker, token_ids, cosines = block.candidates(queries, wanted[group[rows]], excluded)
+            hits.append((group[rows[asker]], token_ids, cosines))
         if hits:
             rows, token_ids, cosines = map(np.concatenate, zip(*hits))
             ranks = rank_hits(rows, token_ids, cosines)
@@ -229,30 +217,13 @@ def _nearest(blocks: Blocks, batch: pa.RecordBatch) -> Answers:
             yield rows[kept], [ranks[kept], token_ids[kept], cosines[kept], wanted[rows[kept]]]
 
 
-def _rank_targets(blocks: Blocks, batch: pa.RecordBatch, with_best: bool) -> Answers:
+def _rank_targets(blocks: Blocks, batch: pa.RecordBatch) -> Answers:
     targets = batch["target"].to_numpy()
-    target_cosines = batch["target_score"].to_numpy(zero_copy_only=False)
-    seen, ahead = np.zeros(batch.num_rows, bool), np.zeros(batch.num_rows, np.int64)
-    best_ids, best_cosines = np.ma.masked_all(batch.num_rows, np.int64), np.full(len(seen), np.nan)
-    for block, rows, queries, scores in _visits(blocks, batch):
-        seen[rows] = True
-        ahead[rows] = block.count_ahead(scores, targets[rows], target_cosines[rows])
-        if with_best:
-            row, place = block.best(scores, 1)
-            best_ids[rows[row]] = block.token_ids[place]
-            best_cosines[rows[row]] = block.cosines(queries[row], place)
-    columns = [ahead, best_ids, best_cosines] if with_best else [ahead]
-    yield np.flatnonzero(seen), [column[seen] for column in columns]
+    cosines = batch["target_score"].to_numpy(zero_copy_only=False)
+    for block, rows, queries, excluded in _visits(blocks, batch):
+        yield rows, [block.count_ahead(queries, targets[rows], cosines[rows], excluded)]
 
 
 def _describe_scores(blocks: Blocks, batch: pa.RecordBatch) -> Answers:
-    seen, scored = np.zeros(batch.num_rows, bool), np.zeros(batch.num_rows, np.int64)
-    summary = np.full((4, batch.num_rows), np.nan)
-    for block, rows, queries, scores in _visits(blocks, batch):
-        seen[rows] = True
-        for row, query, scaled in zip(rows, queries, scores):
-            cosines = scaled[block.has_direction] / SCALE
-            if len(cosines) and query.any():
-                scored[row] = len(cosines)
-                summary[:, row] = cosines.min(), cosines.max(), cosines.mean(), cosines.var()
-    yield np.flatnonzero(seen), [scored[seen], *summary[:, seen].clip(-1, 1)]
+    for block, rows, queries, _ in _visits(blocks, batch):
+        yield rows, block.describe(queries)

@@ -5,65 +5,91 @@ consecutive rows. Each section is summed, the few sums are accumulated, and each
 continues from its own offset.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordahead.runtime import checkpoint, task_count
+from wordahead.functions.batches import extended_schema
+from wordahead.runtime import checkpoint, ship_package, task_count
 
 
 def running_total(
     rows: DataFrame,
     order_by: Sequence[str],
-    weight: Column,
+    weight: Column | None = None,
     group_by: Sequence[str] = (),
     section: Column | None = None,
 ) -> DataFrame:
     """Add ``before``, the weight of the group's earlier rows, and ``total``, that of all its rows.
 
-    ``order_by`` must be unique within a group. ``section`` may name small runs of consecutive rows
-    by a value that never falls along that order, such as a line number divided by a constant.
-    Without it, the sections are the ranges of a sampled range partitioning. Those are checkpointed,
-    because a recomputation could sample other ranges.
+    Rows weigh 1 by default. ``order_by`` must be unique within a group. ``section`` may name small
+    runs of consecutive rows by a value that never falls along that order, such as a line number
+    divided by a constant. Without it, the sections are the ranges of a sampled range partitioning.
     """
     columns = rows.columns
+    weighed = rows.withColumn("_weight", F.lit(1 if weight is None else weight).cast("long"))
     if section is None:
-        ranged = rows.repartitionByRange(*group_by, *order_by)
-        rows = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
-        section = F.col("_range")
-    # Structs are equal where their fields are both null, so a null key is a group like any other.
-    rows = rows.withColumns(
-        {"_section": F.struct(*group_by, section.alias("_number")), "_weight": weight.cast("long")}
-    )
-
-    group = Window.partitionBy(*(F.col("_section")[name] for name in group_by))
-    sections = (
-        rows.groupBy("_section")
-        .agg(F.sum("_weight").alias("_weight"))
-        .select(
-            "_section",
-            _sum_before(group.orderBy("_section._number")).alias("_offset"),
-            F.sum("_weight").over(group).alias("total"),
+        counted = _count_along_ranges(weighed, order_by, group_by, weight is None)
+        sums = counted.groupBy("_section").agg(
+            F.sum("_weight").alias("_weight"), F.min("_counted").alias("_first")
         )
+    else:
+        sectioned = weighed.withColumn("_section", _section_key(group_by, section))
+        along = Window.partitionBy("_section").orderBy(*order_by)
+        counted = sectioned.repartition(task_count(rows.sparkSession), "_section").withColumn(
+            "_counted", F.sum("_weight").over(along) - F.col("_weight")
+        )
+        sums = sectioned.groupBy("_section").agg(
+            F.sum("_weight").alias("_weight"), F.lit(0).alias("_first")
+        )
+
+    group = Window.partitionBy(*(f"_section.{name}" for name in group_by))
+    so_far = F.sum("_weight").over(group.orderBy("_section._number"))
+    offsets = sums.select(
+        "_section",
+        (so_far - F.expr("_weight + _first")).alias("_offset"),
+        F.sum("_weight").over(group).alias("total"),
     )
-    within = _sum_before(Window.partitionBy("_section").orderBy(*order_by))
-    return (
-        rows.repartition(task_count(rows.sparkSession), "_section")
-        .withColumn("_within", within)
-        .join(sections, "_section")
-        .select(*columns, (F.col("_offset") + F.col("_within")).alias("before"), "total")
-    )
+    before = F.expr("_offset + _counted AS before")
+    return counted.join(offsets, "_section").select(*columns, before, "total")
 
 
 def number_rows(
     rows: DataFrame, name: str, order_by: Sequence[str], group_by: Sequence[str] = ()
 ) -> DataFrame:
     """Add a column that counts each group's rows from 0 along the unique key ``order_by``."""
-    numbered = running_total(rows, order_by, F.lit(1), group_by)
+    numbered = running_total(rows, order_by, group_by=group_by)
     return numbered.select(*rows.columns, F.col("before").alias(name))
 
 
-def _sum_before(ordered: WindowSpec) -> Column:
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("_weight").over(so_far) - F.col("_weight")
+def _count_along_ranges(
+    rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str], unit_weights: bool
+) -> DataFrame:
+    """Sort into ranges and add ``_counted``, which grows by each row's weight along a range.
+
+    The result is checkpointed, because a recomputation could sample other ranges.
+    """
+    spark, key = rows.sparkSession, [*group_by, *order_by]
+    ranged = rows.repartitionByRange(task_count(spark), *key).sortWithinPartitions(*key)
+    if unit_weights:
+        counted = ranged.withColumn("_counted", F.monotonically_increasing_id())
+    else:
+        ship_package(spark)
+        counted = ranged.mapInArrow(_accumulate, extended_schema(rows, rows.columns, "_counted long"))
+    return checkpoint(counted.withColumn("_section", _section_key(group_by, F.spark_partition_id())))
+
+
+def _accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    carried = 0
+    for batch in batches:
+        weights = batch["_weight"].to_numpy()
+        yield batch.append_column("_counted", pa.array(carried + np.cumsum(weights) - weights))
+        carried += weights.sum()
+
+
+def _section_key(group_by: Sequence[str], number: Column) -> Column:
+    """Structs are equal where their fields are both null, so a null key is a group like any other."""
+    return F.struct(*group_by, number.alias("_number"))

@@ -55,16 +55,17 @@ def slide(rows: DataFrame, column: str, window_size: int = WINDOW_SIZE) -> DataF
     if window_size < 1:
         raise ValueError(f"window_size must be at least 1, not {window_size}")
     others = [name for name in rows.columns if name != column]
-    count = F.greatest(F.array_size(column) - (window_size - 1), F.lit(0))
+    context_size, kind = window_size - 1, rows.schema[column].dataType.simpleString()
+    count = f"greatest(array_size(`{column}`) - {context_size}, 0)"
     # Zipping shifted copies leaves no use for the whole array after the explode, so even a very
     # long line is never copied into each of its windows.
-    shifted = [F.slice(column, place + 1, count) for place in range(window_size)]
-    items = [F.col("_run")[str(place)] for place in range(window_size)]
-    return rows.select(*others, F.posexplode(F.arrays_zip(*shifted)).alias("pos", "_run")).select(
+    shifted = ", ".join(f"slice(`{column}`, {place + 1}, {count})" for place in range(window_size))
+    context = ", ".join(f"_run.`{place}`" for place in range(context_size))
+    return rows.select(*others, F.expr(f"posexplode(arrays_zip({shifted})) AS (pos, _run)")).select(
         *others,
-        F.col("pos").cast("long"),
-        F.array(*items[:-1]).cast(rows.schema[column].dataType.simpleString()).alias("context"),
-        items[-1].alias("target"),
+        F.expr("bigint(pos) AS pos"),
+        F.expr(f"cast(array({context}) AS {kind}) AS context"),
+        F.expr(f"_run.`{context_size}` AS target"),
     )
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-# Spark's defaults would trim words, turn empty ones into nulls and end records at a stray CR.
-# The null marker holds a space, which no word does.
+# Spark's defaults would trim words, turn empty ones into nulls, lose NUL characters and end
+# records at a stray CR. The null marker holds a space, which no word does.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "nullValue": "(no value)",
     "ignoreLeadingWhiteSpace": False,

@@ -35,48 +35,41 @@ def describe_models(weights: DataFrame) -> DataFrame:
     The status is ``missing_tensor``, ``bad_shape``, ``not_finite`` or else ``ok``. Tensors of
     unknown names are ignored.
     """
-
-    def of(tensor: str, value: str) -> str:
-        return f"if(tensor = '{tensor}', {value}, null)"
-
-    rows = {tensor: F.expr(f"count({of(tensor, 'row_no')})") for tensor in TENSORS}
-    dim, units, reads_tokens = rows["lstm_w"], rows["lstm_rw"], rows["embedding"] > 0
-    outputs = F.when(reads_tokens, rows["embedding"]).otherwise(dim)
-    widths = {
-        "embedding": dim,
-        "lstm_w": 4 * units,
-        "lstm_rw": 4 * units,
-        "lstm_b": 4 * units,
-        "out_w": units,
-        "out_b": outputs,
-    }
-    misshapen = (rows["lstm_b"] != 1) | (rows["out_b"] != 1) | (rows["out_w"] != outputs)
-    for tensor, width in widths.items():
-        # Row numbers are unique, so the lowest and the highest show whether any is missing.
-        misshapen |= (
-            (F.expr(f"min({of(tensor, 'row_no')})") != 0)
-            | (F.expr(f"max({of(tensor, 'row_no')})") != rows[tensor] - 1)
-            | (F.expr(f"min({of(tensor, 'width')})") != width)
-            | (F.expr(f"max({of(tensor, 'width')})") != width)
-        )
     known = F.col("tensor").isin(*TENSORS)
-    status = (
-        F.when(F.least(*(rows[tensor] for tensor in REQUIRED_TENSORS)) == 0, "missing_tensor")
-        .when(misshapen, "bad_shape")
-        .when(F.bool_or(known & ~all_finite(F.col("vals"))), "not_finite")
-        .otherwise("ok")
+    # Row numbers are unique, so the lowest and the highest show whether any is missing.
+    tensors = weights.groupBy("model_name", F.when(known, F.col("tensor")).alias("tensor")).agg(
+        F.expr("int(count(*)) AS height"),
+        F.expr(
+            """if(min(row_no) = 0 AND max(row_no) = count(*) - 1 AND min(size(vals)) = max(size(vals)),
+                  max(size(vals)), -1) AS width"""
+        ),
+        F.expr("sum(size(vals)) AS elements"),
+        F.bool_and(all_finite(F.col("vals"))).alias("finite"),
     )
-    return (
-        weights.withColumn("width", F.array_size("vals"))
-        .groupBy("model_name")
-        .agg(
-            F.when(reads_tokens, "token").otherwise("vector").alias("kind"),
-            dim.cast("int").alias("embedding_dim"),
-            units.cast("int").alias("hidden_size"),
-            F.when(reads_tokens, rows["embedding"]).cast("int").alias("vocab_size"),
-            F.sum(F.when(known, F.col("width")).otherwise(0)).alias("parameters"),
-            status.alias("status"),
-        )
+    shapes = tensors.groupBy("model_name").agg(
+        *(F.expr(f"max(struct(height, width)) FILTER (WHERE tensor = '{t}') AS {t}") for t in TENSORS),
+        F.expr("coalesce(sum(elements) FILTER (WHERE tensor IS NOT NULL), 0) AS parameters"),
+        F.expr("bool_and(finite OR tensor IS NULL) AS finite"),
+    )
+    return shapes.selectExpr(
+        "model_name",
+        "if(embedding IS NULL, 'vector', 'token') AS kind",
+        "coalesce(lstm_w.height, 0) AS embedding_dim",
+        "coalesce(lstm_rw.height, 0) AS hidden_size",
+        "embedding.height AS vocab_size",
+        "parameters",
+        f"""CASE WHEN {" OR ".join(f"{tensor} IS NULL" for tensor in REQUIRED_TENSORS)}
+                 THEN 'missing_tensor'
+                 WHEN lstm_w.width != 4 * lstm_rw.height
+                   OR lstm_rw.width != lstm_w.width
+                   OR lstm_b.height != 1 OR lstm_b.width != lstm_w.width
+                   OR out_w.height != coalesce(embedding.height, lstm_w.height)
+                   OR out_w.width != lstm_rw.height
+                   OR out_b.height != 1 OR out_b.width != out_w.height
+                   OR embedding.width != lstm_w.height
+                 THEN 'bad_shape'
+                 WHEN NOT finite THEN 'not_finite'
+                 ELSE 'ok' END AS status""",
     )
 
 

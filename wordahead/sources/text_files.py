@@ -83,7 +83,10 @@ class TextFolder:
 
         Ill-formed UTF-8 becomes U+FFFD. A file that cannot be opened fails the job.
         """
-        chunks = self._chunks(self.files() if files is None else files)
+        files = self.files() if files is None else files
+        chunks = self._chunks(files)
+        if (files.agg(F.max("file_bytes")).first()[0] or 0) <= self.chunk_bytes:
+            return self.chunk_lines(chunks.withColumn("first_line_no", F.lit(0)).drop("file_bytes"))
         # A chunk's first line number depends only on the chunks before it in its file, so files
         # of a single chunk are read just once.
         before_last = chunks.where(F.col("chunk_start") + self.chunk_bytes < F.col("file_bytes"))
@@ -123,7 +126,7 @@ class TextFolder:
         return (
             self._fetch(chunks, skip_unreadable=False)
             .select(*others, "first_line_no", F.posexplode(lines).alias("place", "line"))
-            .select(*others, (F.col("first_line_no") + F.col("place")).alias("line_no"), "line")
+            .select(*others, F.expr("first_line_no + bigint(place) AS line_no"), "line")
         )
 
     def _chunks(self, files: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ class Sink(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, and stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        with _stream_defaults(self.spark):
+            self.start(stream, availableNow=True).awaitTermination()
 
     @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter: ...
@@ -113,9 +114,9 @@ class UpsertSink(Sink):
 
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings that a starting stream copies, for those that the session leaves unset.
+    """Apply settings that suit these streams, wherever the session leaves them unset.
 
-    These streams accept rows however late they come, so their state never expires. RocksDB keeps it
+    They accept rows however late they come, so their state never expires. RocksDB keeps it
     on disk instead of on the heap.
     """
     defaults = {
