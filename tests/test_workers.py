@@ -75,6 +75,22 @@ def test_a_team_equals_separate_workers(time_steps):
         assert averaged[name] == pytest.approx(values, abs=1e-12)
 
 
+@pytest.mark.parametrize("count", [1, 2])
+def test_vector_workers_take_sequences_of_mixed_lengths(count):
+    network = new_vector_model(3, 6).astype("float64")
+    network["lstm_b"][:] = 0.5
+    lengths = [1] * 8 + [2, 1] * 4 + [9, 1, 4, 2] * 6
+    cut = zip(vector_examples(40 * count, time_steps=9), lengths * count)
+    examples = [(inputs[:length], label) for (inputs, label), length in cut]
+    team, first_rows = VectorWorkers(network, ONE_WHOLE_STEP, count), 40 * np.arange(count)
+    for step in range(5):
+        team.step(*sequences_of(examples), first_rows + 8 * step + np.arange(8)[:, None])
+    blocks = [examples[start : start + 40] for start in first_rows]
+    averaged = replace(network, weights=network.weights + changes_of(team, network) / count)
+    for name, values in plain.averaging_round(tensors_of(network), blocks, rate=1.0).items():
+        assert averaged[name] == pytest.approx(values, abs=1e-12)
+
+
 def test_sampled_softmax_follows_the_whole_softmax_on_average():
     network = new_token_model(vocab_size=300, embedding_dim=2, hidden_size=3).astype("float64")
     network["out_b"][:] = np.random.default_rng(0).normal(size=300)

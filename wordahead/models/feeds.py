@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from wordahead.functions.batches import list_lengths, to_matrix
 from wordahead.models.lstm import Sequences
 from wordahead.operators.embeddings import EmbeddingMatrix, TokenVectors
-from wordahead.operators.windows import WINDOW_SIZE
 
-INPUT_COLUMNS = ("context", "features")
+INPUT_COLUMNS = ("context", "vectors", "features")
 TARGET_COLUMNS = ("target", "label")
 
 
@@ -27,6 +26,9 @@ class BatchReader:
         if "context" in batch.schema.names:
             tokens = batch["context"].flatten().to_numpy()
             return Sequences.consecutive(self._embedded(tokens), list_lengths(batch["context"]))
+        if "vectors" in batch.schema.names:
+            vectors = batch["vectors"]
+            return Sequences.consecutive(to_matrix(vectors.flatten()), list_lengths(vectors))
         # Features list one dimension after the other, and the LSTM wants one step after the other.
         dimensions = batch["features"].flatten()
         width = len(dimensions) // batch.num_rows
@@ -53,23 +55,16 @@ class Feed:
     reader: BatchReader = BatchReader()
 
     @classmethod
-    def through(
-        cls, vectors: TokenVectors, rows: DataFrame, window_size: int = WINDOW_SIZE
-    ) -> "Feed":
-        """Feed tokens to a vector model. Contexts may be shorter than the window allows.
+    def through(cls, vectors: TokenVectors, rows: DataFrame) -> "Feed":
+        """Feed tokens to a vector model.
 
         If the vectors fit in a task, the rows stay narrow and are embedded at the last moment.
+        Otherwise the vectors are joined on.
         """
         if vectors.fits:
             return cls(rows, BatchReader(vectors.matrix))
-        steps = F.array_size("context")
-        padding = F.array_repeat(F.col("context")[0], window_size - 1 - steps)
-        padded = rows.withColumns({"_steps": steps, "context": F.concat("context", padding)})
-        unpadded = F.transform("features", lambda row: F.slice(row, 1, F.col("_steps")))
-        rows = vectors.embed_contexts(padded, window_size - 1).withColumn("features", unpadded)
-        if "target" in rows.columns:
-            rows = vectors.lookup(rows, F.col("target"), "label")
-        return cls(rows.drop("_steps"))
+        rows = vectors.embed_sequences(rows.withColumnRenamed("context", "tokens"))
+        return cls(vectors.lookup(rows, F.col("target"), "label") if "target" in rows.columns else rows)
 
     @property
     def example_columns(self) -> list[str]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordahead.functions.vectors import is_finite
+from wordahead.operators.skew import splittable
 
 ROW_KEY = ["run_id", "round_no", "tensor", "row_no"]
 
@@ -43,7 +44,7 @@ def drift_from_average(replicas: DataFrame) -> DataFrame:
     squared_distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
     return (
         _working(replicas)
-        .join(means, ROW_KEY)
+        .join(splittable(means), ROW_KEY)
         .groupBy("run_id", "round_no", "worker_no")
         .agg(
             F.count("*").alias("rows_sent"),

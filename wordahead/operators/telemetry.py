@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordahead.functions.vectors import is_finite, quotient
+from wordahead.operators.skew import splittable
 
 REPORT_KEY = ["run_id", "worker_no", "iteration"]
 QUANTILE_ACCURACY = 2000
@@ -83,7 +84,7 @@ def worker_times(reports: DataFrame) -> DataFrame:
     slowest = per_worker.groupBy("run_id", "round_no").agg(F.max("own_ms").alias("longest_ms"))
     wait = F.col("longest_ms") - F.col("own_ms")
     return (
-        per_worker.join(slowest, ["run_id", "round_no"])
+        per_worker.join(splittable(slowest), ["run_id", "round_no"])
         .groupBy("run_id", "worker_no")
         .agg(
             F.count("*").alias("rounds"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wordahead.functions.tokenizer import Tokenizer
 from wordahead.operators.examples import example_yield
+from wordahead.operators.skew import drop_stream_duplicates
 from wordahead.operators.windows import WINDOW_SIZE, explode_words, keep_sentences, word_windows
 from wordahead.sources.text_files import TextFolder
 
@@ -32,7 +33,7 @@ def new_files(folder: TextFolder) -> DataFrame:
 def first_sight_windows(lines: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
     """The word windows of each sentence, the first time that its book and line number are seen."""
     sentences = keep_sentences(lines.select("book_id", "line_no", "line"))
-    return word_windows(sentences.dropDuplicates(["book_id", "line_no"]), window_size)
+    return word_windows(drop_stream_duplicates(sentences, ["book_id", "line_no"]), window_size)
 
 
 def running_vocabulary(lines: DataFrame, tokenizer: Tokenizer) -> DataFrame:

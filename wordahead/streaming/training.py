@@ -10,7 +10,8 @@ from wordahead.models.network import Network
 from wordahead.models.settings import ONLINE_TOKEN_MODEL, TrainingSettings
 from wordahead.models.training import Trainer
 from wordahead.models.training_set import TrainingSet
-from wordahead.operators.telemetry import unique_reports, weighted_loss
+from wordahead.operators.skew import drop_stream_duplicates
+from wordahead.operators.telemetry import REPORT_KEY, weighted_loss
 from wordahead.sources.model_store import ModelFolder
 from wordahead.streaming.sinks import Sink
 
@@ -18,8 +19,9 @@ from wordahead.streaming.sinks import Sink
 def loss_by_minute(reports: DataFrame) -> DataFrame:
     """Each run's minibatches, examples and loss per UTC minute, and whether a score blew up."""
     blown_up = F.col("score").isNotNull() & ~is_finite(F.col("score"))
+    needed = reports.select(*REPORT_KEY, "started_at", "examples", "score")
     return (
-        unique_reports(reports)
+        drop_stream_duplicates(needed, REPORT_KEY)
         .groupBy("run_id", F.window("started_at", "1 minute")["start"].alias("minute_start"))
         .agg(
             F.count("*").alias("minibatches"),
