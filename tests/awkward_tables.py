@@ -42,6 +42,7 @@ LINES = [
     " ".join(f"{word}{number % 7 or ''}" for number, word in enumerate(SENTENCE.split() * 40)),
 ]
 
+LINE_ENDINGS = ["\n", "a\r", "a\r\n\r\n", "\n\ra\n\r"]
 TEXT = "\n".join(line for line in LINES if line is not None).encode()
 FILES = {
     "top level.txt": TEXT,
@@ -94,7 +95,7 @@ def write_awkward_tables(sample: Path, folder: Path) -> str:
     words = SENTENCE.split()
     tables = {
         "book_lines": _book_lines(),
-        "documents": list(enumerate([*LINES, TEXT.decode(), "\n", "a\r", "a\r\n\r\n", "\n\ra\n\r"])),
+        "documents": list(enumerate([*LINES, TEXT.decode(), *LINE_ENDINGS])),
         "text_files": [(path, content, START) for path, content in FILES.items()],
         "dataset_specs": SPECS,
         "prompts": [(number, line, None) for number, line in enumerate([*LINES, " a", "a b c  "])],
@@ -141,14 +142,16 @@ def _token_sentences(random: np.random.Generator, zero_token: int) -> list[tuple
     odd = [None, [], [7], [None], [5, None, -1, 4096, 100_000, 2**40, 9], [zero_token] * 6]
     gaps = [[300, 301, 302, 303, zero_token, None, 304, 305, 306, 307, 99_999, 100_000]]
     sentences = ordinary + odd + gaps + [ordinary[3]] * 8
-    return [((-1) ** number * number * 10**15, tokens, None) for number, tokens in enumerate(sentences)]
+    return [((-1) ** n * n * 10**15, tokens, None) for n, tokens in enumerate(sentences)]
 
 
 def _neighbor_requests(random: np.random.Generator, zero_token: int) -> list[tuple]:
     vector = random.normal(size=10).tolist()
     requests = [(token, None, None) for token in (0, 5, 5, 99_999, 100_000, -1, zero_token, None)]
     requests += [(None, vector, k) for k in (1, 7, 8, 300, 0, -3, None)]
-    requests += [(None, bad, 3) for bad in ([], vector[:9], [*vector, 1.0], [0.0] * 10, [-0.0] * 10)]
+    requests += [
+        (None, bad, 3) for bad in ([], vector[:9], [*vector, 1.0], [0.0] * 10, [-0.0] * 10)
+    ]
     requests += [(None, [bad, *vector[1:]], 3) for bad in (None, NAN, INF, -INF)]
     requests += [(5, vector, 2), (100_000, vector, 2), (None, [0.0] * 10, 40)]
     return [(number, *request, None) for number, request in enumerate(requests)]
@@ -157,7 +160,8 @@ def _neighbor_requests(random: np.random.Generator, zero_token: int) -> list[tup
 def _embeddings(random: np.random.Generator) -> list[tuple]:
     flat = [[1.0, 0.0], [2.0, 0.0], [3.0, 4.0], [0.0, 1.0], [-1.0, 0.0], [0.0, 0.0], [1e30, 1e30]]
     unusable = [None, [], [1.0, None], [NAN, 1.0], [INF, 1.0]]
-    vectors = flat + unusable + [[5.0]] + [[1.0, 2.0, 3.0]] * 9 + random.normal(size=(9, 3)).tolist()
+    wider = [[1.0, 2.0, 3.0]] * 9 + random.normal(size=(9, 3)).tolist()
+    vectors = flat + unusable + [[5.0]] + wider
     return [((-1) ** number * number * 10**12, vector) for number, vector in enumerate(vectors)]
 
 
@@ -167,7 +171,9 @@ def _word_probes(words: list[str]) -> list[tuple]:
     pairs += [("constant", a, "ma", None, None, 0.1) for a in words]
     pairs += [("single", "fo", "ma", None, None, rating) for rating in (1.0, None, NAN, INF)]
     pairs += [("unrated", "fo", None, None, None, 1.0)]
-    analogies = [words[:4], words[4:], ["fo", "fo", "ma", "ma"], ["", "", "", "fo"], [*words[:3], None]]
+    analogies = [
+        words[:4], words[4:], ["fo", "fo", "ma", "ma"], ["", "", "", "fo"], [*words[:3], None]
+    ]
     probes = pairs + [("analogy", *four, None) for four in analogies]
     return [(number, *probe) for number, probe in enumerate(probes)]
 
@@ -176,7 +182,9 @@ def _training_stats() -> list[tuple]:
     scores = [0.5, -0.25, None, NAN, INF, -INF, 0.125, 0.125, -0.5]
     rates = [0.1, None, NAN, INF, 0.2]
     durations = [10, None, 0, 61_000, 10, -7]
-    memories = [None, {"heap_bytes": None, "native_bytes": 5}, {"heap_bytes": 9, "native_bytes": None}]
+    memories = [
+        None, {"heap_bytes": None, "native_bytes": 5}, {"heap_bytes": 9, "native_bytes": None}
+    ]
     rows = [
         (
             step % 3,
@@ -193,7 +201,10 @@ def _training_stats() -> list[tuple]:
         )
         for step in range(90)
     ]
-    lonely = [(9, 0, 0, 0, 0, 0, 1.0, None, START, None, None), (10, 0, 0, 0, 0, 1, 1.0, 0.1, START, -1, None)]
+    lonely = [
+        (9, 0, 0, 0, 0, 0, 1.0, None, START, None, None),
+        (10, 0, 0, 0, 0, 1, 1.0, 0.1, START, -1, None),
+    ]
     return rows + lonely + [rows[0]] * 40 + rows[::11]
 
 
@@ -244,7 +255,7 @@ def _small_models(random: np.random.Generator) -> list[tuple]:
         *model("no bias", out_b=(0, 0)),
         *model("two biases", lstm_b=(2, 8)),
         *model("wide", vocab=4, embedding=(4, 11)),
-        *[(name, tensor, row_no + (tensor == "out_w"), vals) for name, tensor, row_no, vals in model("gap")],
+        *[(name, tensor, n + (tensor == "out_w"), vals) for name, tensor, n, vals in model("gap")],
         *model("null", lstm_b=(0, 0)),
         ("null", "lstm_b", 0, [None] + [0.0] * 7),
         ("narrow", "LSTM_W", 0, [NAN]),

@@ -187,7 +187,9 @@ class Local:
         ]
 
     def file_windows(self) -> list[list[int]]:
-        lines = [line for row in self.rows("text_files") for line in lines_of(row["content"] or b"")]
+        lines = [
+            line for row in self.rows("text_files") for line in lines_of(row["content"] or b"")
+        ]
         return [run for line in filter(is_sentence, lines) for _, run in runs_of(self.tokens(line))]
 
     def known_windows(self) -> list[tuple[int, int, list[int]]]:

@@ -12,7 +12,7 @@ from wordahead.runtime import BROADCAST_LIMIT_SETTING
 
 def pytest_addoption(parser):
     parser.addoption(
-        "--tables", default="sf0.001", help="the folder in TEST_DATA_DIR that holds the sample tables"
+        "--tables", default="sf0.001", help="the folder of sample tables in TEST_DATA_DIR"
     )
 
 
@@ -21,8 +21,9 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        # An offset of 5:45 shows up any result that depends on the session's time zone.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
-        .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

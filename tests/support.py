@@ -60,7 +60,8 @@ def _order(row: tuple) -> list:
 
 def _close(left, right, tolerance: float) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
-        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        pairs = zip(left, right)
+        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in pairs)
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)

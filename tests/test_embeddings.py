@@ -55,7 +55,9 @@ def test_features_are_the_transposed_context(spark, vectors):
 def test_sequences_keep_their_order_and_their_repeats(spark, vectors):
     rows = [(0, [9, 1, 9]), (0, [9, 1, 9]), (1, []), (2, None)]
     found = vectors.embed_sequences(few_rows(spark, rows, "id long, tokens array<long>"))
-    assert_same_rows(found, [(n, tokens and [dict(SPARSE_IDS)[t] for t in tokens]) for n, tokens in rows])
+    assert_same_rows(
+        found, [(n, tokens and [dict(SPARSE_IDS)[t] for t in tokens]) for n, tokens in rows]
+    )
 
 
 def test_a_token_without_a_vector_is_never_dropped_silently(spark, vectors):
@@ -63,7 +65,7 @@ def test_a_token_without_a_vector_is_never_dropped_silently(spark, vectors):
     assert [row.id for row in vectors.known_windows(windows, window_size=3).collect()] == [1]
     first = windows.where("id = 0")
     sequences = first.select(F.col("context").alias("tokens"))
-    for embedded in (vectors.embed_windows(first, window_size=3), vectors.embed_sequences(sequences)):
+    for embedded in (vectors.embed_windows(first, 3), vectors.embed_sequences(sequences)):
         with pytest.raises(PySparkException, match="no vector for token 3"):
             embedded.collect()
 
@@ -93,7 +95,8 @@ def test_rank_targets(spark, search, matrix, queries):
         (order, cosines), target = plain.ranked(matrix, query), 4 * number
         excluded, score = [int(t) for t in order if t != target][:2], plain.or_none(cosines[target])
         rows.append((number, target, score, query.tolist(), excluded))
-        expected.append((number, target, score, 1 + [t for t in order if t not in excluded].index(target)))
+        candidates = [token for token in order if token not in excluded]
+        expected.append((number, target, score, 1 + candidates.index(target)))
     schema = "id long, target long, target_score double, vector array<double>, excluded array<long>"
     assert_same_rows(search.rank_targets(few_rows(spark, rows, schema)), expected)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force as plain
 from tests.brute_force import Local
-from tests.support import run_sql
+from tests.support import assert_same_rows, run_sql
 from wordahead.operators.clustering import ApproximateSearch, cluster_directions
 from wordahead.operators.embeddings import TokenVectors
 from wordahead.operators.vocabulary import frequent_words
@@ -32,7 +32,9 @@ def assert_frequent_words(rows: list, counts: Counter) -> None:
 
 
 def test_vocabulary_size(spark, any_tables):
-    exact = {row["book_id"]: row for row in run_sql(any_tables, EXACT_VOCABULARY_SIZES_SQL).to_pylist()}
+    exact = {
+        row["book_id"]: row for row in run_sql(any_tables, EXACT_VOCABULARY_SIZES_SQL).to_pylist()
+    }
     rows = vocabulary.approx_vocabulary_size(spark, any_tables).collect()
     assert len(rows) == len(exact)
     for row in rows:
@@ -130,7 +132,9 @@ def test_clusters_stay_filled_when_most_vectors_are_equal(spark):
 def test_approximate_search_returns_all_tokens_when_asked_for_more(spark):
     vectors = np.random.default_rng(0).normal(size=(900, 3)).tolist() + [[0.0] * 3] * 2
     table = spark.createDataFrame(enumerate(vectors), "token_id long, embedding array<float>")
-    query = spark.createDataFrame([(1, [1.0, 2.0, 3.0], 2**31 - 1)], "id int, vector array<double>, k int")
+    query = spark.createDataFrame(
+        [(1, [1.0, 2.0, 3.0], 2**31 - 1)], "id int, vector array<double>, k int"
+    )
     rows = ApproximateSearch(TokenVectors(table)).nearest(query).orderBy("rank").collect()
     assert len({row.neighbor_id for row in rows}) == len(rows) == 901
     assert [(row.neighbor_id, row.score) for row in rows[-2:]] == [(900, None), (901, None)]
@@ -147,3 +151,12 @@ def test_approximate_search_returns_all_tokens_when_asked_for_more(spark):
 )
 def test_no_input_gives_no_rows(spark, empty_tables, job):
     assert job(spark, empty_tables).collect() == []
+
+
+def test_approximate_search_of_a_matrix_too_large_to_broadcast(spark, limit_broadcasts):
+    vectors = np.random.default_rng(0).normal(size=(2000, 4)).tolist() + [[1.0] * 4] * 1000
+    table = spark.createDataFrame(enumerate(vectors), "token_id long, embedding array<float>")
+    queries = table.selectExpr("token_id", "embedding AS vector", "3 AS k")
+    expected = ApproximateSearch(TokenVectors(table)).nearest(queries).toArrow()
+    limit_broadcasts(10_000)
+    assert_same_rows(ApproximateSearch(TokenVectors(table)).nearest(queries), expected)

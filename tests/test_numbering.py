@@ -15,7 +15,7 @@ def skewed(spark):
     """Made-up rows of which half belong to one group, whose key is null."""
     group = F.when(F.col("id") % 2 == 1, F.col("id") % 97)
     return spark.range(-9000, 9000).select(
-        group.alias("group"), (F.col("id") * 7).alias("place"), F.abs(F.col("id") % 5).alias("weight")
+        group.alias("group"), F.expr("id * 7 AS place"), F.expr("abs(id % 5) AS weight")
     )
 
 
@@ -29,7 +29,9 @@ def test_running_total_equals_a_window(spark, skewed, sampled):
         }
     )
     section = None if sampled else F.floor(F.col("place") / 1000)
-    assert_same_rows(running_total(skewed, ["place"], F.col("weight"), ["group"], section), expected)
+    assert_same_rows(
+        running_total(skewed, ["place"], F.col("weight"), ["group"], section), expected
+    )
 
 
 def test_a_hot_group_is_numbered_without_gaps_by_many_tasks(spark, skewed):

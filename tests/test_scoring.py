@@ -39,7 +39,9 @@ def test_score_token_windows(spark, any_tables):
         for pos, (*context, target) in plain.runs_of(tokens):
             chances = plain.probabilities(local.token_model, context)
             guess = likeliest(chances)[0]
-            expected.append((sentence_id, pos, target, guess, chances[guess], -np.log(chances[target])))
+            expected.append(
+                (sentence_id, pos, target, guess, chances[guess], -np.log(chances[target]))
+            )
     assert_same_rows(scoring.score_token_windows(spark, any_tables), expected)
 
 

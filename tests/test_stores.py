@@ -118,7 +118,9 @@ def test_a_load_replaces_only_the_books_that_it_touches(spark, tmp_path, builder
 @pytest.mark.parametrize("precision", ["float32", "float64"])
 def test_a_model_is_restored_exactly_from_its_latest_save(spark, tmp_path, precision):
     network = new_token_model(50, 3, 4, output_tokens=np.array([2, 7, 49])).astype(precision)
-    network = replace(network, weights=network.weights / 3, optimizer=OptimizerState("sgd", 0.25, 17))
+    network = replace(
+        network, weights=network.weights / 3, optimizer=OptimizerState("sgd", 0.25, 17)
+    )
     ModelFolder(spark, tmp_path).save(new_vector_model(2, 2))
     ModelFolder(spark, tmp_path).save(network)
     restored = ModelFolder(spark, tmp_path.as_uri()).load()
@@ -141,7 +143,8 @@ def test_absent_and_damaged_models_are_refused(spark, awkward_tables, tmp_path,
         ModelFolder(spark, tmp_path / "gone").load()
     with pytest.raises(LookupError):
         load_network(weights, "NEXT_TOKEN")
-    for name, status in {"no bias": "missing_tensor", "gap": "bad_shape", "null": "not_finite"}.items():
+    damaged = {"no bias": "missing_tensor", "gap": "bad_shape", "null": "not_finite"}
+    for name, status in damaged.items():
         with pytest.raises(ValueError, match=status):
             load_network(weights, name)
     limit_broadcasts(1000)

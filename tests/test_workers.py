@@ -35,7 +35,8 @@ def finite_differences(network: Network, examples: list[tuple]) -> np.ndarray:
         return plain.mean_loss(tensors_of(replace(network, weights=weights)), examples)
 
     nudges = 1e-6 * np.eye(len(network.weights))
-    return np.array([loss_at(network.weights + n) - loss_at(network.weights - n) for n in nudges]) / 2e-6
+    rises = [loss_at(network.weights + n) - loss_at(network.weights - n) for n in nudges]
+    return np.array(rises) / 2e-6
 
 
 def vector_examples(count: int, time_steps: int) -> list[tuple]:
@@ -50,7 +51,8 @@ def test_vector_gradient_matches_finite_differences(time_steps):
     worker = VectorWorkers(network, ONE_WHOLE_STEP, count=1)
     losses = worker.step(*sequences_of(examples), np.arange(8)[:, None])
     assert losses[0] / 5 == pytest.approx(plain.mean_loss(tensors_of(network), examples))
-    assert -changes_of(worker, network) == pytest.approx(finite_differences(network, examples), abs=1e-7)
+    expected = finite_differences(network, examples)
+    assert -changes_of(worker, network) == pytest.approx(expected, abs=1e-7)
 
 
 def test_token_gradient_matches_finite_differences_for_mixed_lengths():
@@ -59,7 +61,8 @@ def test_token_gradient_matches_finite_differences_for_mixed_lengths():
     worker = TokenWorker(network, ONE_WHOLE_STEP, np.random.default_rng(0))
     losses = worker.step(*sequences_of(examples), np.arange(8)[:, None])
     assert losses[0] / 4 == pytest.approx(plain.mean_loss(tensors_of(network), examples))
-    assert -changes_of(worker, network) == pytest.approx(finite_differences(network, examples), abs=1e-7)
+    expected = finite_differences(network, examples)
+    assert -changes_of(worker, network) == pytest.approx(expected, abs=1e-7)
 
 
 @pytest.mark.parametrize("time_steps", [1, 2, 4])

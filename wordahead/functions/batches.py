@@ -50,7 +50,7 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def extended_schema(rows: DataFrame, kept: Sequence[str], added: str) -> StructType:
-    """The ``kept`` columns of ``rows``, followed by those that the DDL string ``added`` declares."""
+    """The ``kept`` columns of ``rows``, followed by those in the DDL string ``added``."""
     return StructType([rows.schema[name] for name in kept] + StructType.fromDDL(added).fields)
 
 

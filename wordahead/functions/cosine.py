@@ -13,6 +13,8 @@ from wordahead.functions.batches import row_slices, unit_rows
 
 # Cosines are compared at nine decimals, so that rounding noise cannot reorder equal directions.
 SCALE = 1e9
+# Where the order of ties is open, this scale compares cosines just as they are.
+FULL_SCALE = 2.0**100
 # Where either vector is zero there is no cosine, and the token comes after all that have one.
 NO_SCORE = -2.0
 
@@ -20,7 +22,7 @@ NO_SCORE = -2.0
 class CosineBlock:
     """Rows of an embedding matrix, scaled to length 1 and ordered by token id.
 
-    Queries must have length 1 or be zero. Each query's row of ``excluded`` names tokens to pass over.
+    Queries must have length 1 or be zero. A query's row of ``excluded`` names tokens to pass over.
     """
 
     def __init__(self, token_ids: np.ndarray, vectors: np.ndarray):
@@ -34,15 +36,27 @@ class CosineBlock:
         return len(self.token_ids)
 
     def candidates(
-        self, queries: np.ndarray, wanted: np.ndarray, excluded: np.ndarray | None = None
+        self,
+        queries: np.ndarray,
+        wanted: np.ndarray,
+        excluded: np.ndarray | None = None,
+        to_beat: np.ndarray | None = None,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query rows, tokens and cosines that include each query's ``wanted`` best, and few more."""
+        """Query rows, tokens and cosines that include each query's ``wanted`` best, and few more.
+
+        A query that already has enough hits names the worst one's cosine in ``to_beat``.
+        """
         found = []
         for some, rough in self._screen(queries, excluded):
-            count = min(wanted[some].max(), len(self))
-            close = rough >= (_at_most_nth_best(rough, count).clip(NO_SCORE) - self._doubt)[:, None]
-            if np.count_nonzero(close) > 4 * (count + 8) * len(close):
-                self._break_ties(queries[some], close, count)
+            counts = wanted[some].clip(max=len(self))
+            bar = np.full(len(rough), np.nan if to_beat is None else to_beat[some], np.float32)
+            unset = np.isnan(bar)
+            if unset.any():
+                own = rough if unset.all() else rough[unset]
+                bar[unset] = _at_most_nth_best(own, counts[unset]).clip(NO_SCORE)
+            close = rough >= (bar - self._doubt)[:, None]
+            if np.count_nonzero(close) > 4 * (counts + 8).sum():
+                self._break_ties(queries[some], close, counts.max())
             rows, places = np.divmod(np.flatnonzero(close), len(self))
             found.append((rows + some.start, places))
         rows, places = map(np.concatenate, zip(*found))
@@ -59,7 +73,8 @@ class CosineBlock:
         ahead, target_keys = np.zeros(len(queries), np.int64), rounded(target_cosines)
         for some, rough in self._screen(queries, excluded):
             doubtful = []
-            for row, (scores, bar) in enumerate(zip(rough, (target_keys[some] / SCALE).tolist()), some.start):
+            for row, scores in enumerate(rough, some.start):
+                bar = float(target_keys[row] / SCALE)
                 surely = scores > bar + self._doubt
                 ahead[row] = np.count_nonzero(surely)
                 doubtful.append(((scores >= bar - self._doubt) ^ surely).nonzero()[0])
@@ -67,7 +82,7 @@ class CosineBlock:
             places = np.concatenate(doubtful)
             lead = rounded(self._cosines(queries, rows, places)) - target_keys[rows]
             tokens = self.token_ids[places]
-            wins = np.where(tokens < targets[rows], lead >= 0, (lead > 0) & (tokens != targets[rows]))
+            wins = np.where(tokens < targets[rows], lead >= 0, lead > 0) & (tokens != targets[rows])
             np.add.at(ahead, rows[wins], 1)
         return ahead
 
@@ -76,8 +91,9 @@ class CosineBlock:
         units, mean, covariance = self._moments
         summary = np.full((4, len(queries)), np.nan)
         for some in row_slices(len(queries) if len(units) else 0, len(self)):
-            cosines, variances = queries[some] @ units.T, np.vecdot(queries[some] @ covariance, queries[some])
-            summary[:, some] = cosines.min(axis=1), cosines.max(axis=1), queries[some] @ mean, variances
+            asked = queries[some]
+            cosines, variances = asked @ units.T, np.vecdot(asked @ covariance, asked)
+            summary[:, some] = cosines.min(axis=1), cosines.max(axis=1), asked @ mean, variances
         summary[:, ~queries.any(axis=1)] = np.nan
         return [len(units) * queries.any(axis=1), *summary.clip(-1, 1)]
 
@@ -99,7 +115,8 @@ class CosineBlock:
         # With fewer queries than this, reading the matrix would take longer than multiplying it.
         for some in row_slices(len(queries), len(self), at_least=2 * queries.shape[1] + 4):
             asked = queries[some].astype(np.float32)
-            buffer = np.matmul(asked, self._rough_units, out=None if buffer is None else buffer[: len(asked)])
+            reused = None if buffer is None else buffer[: len(asked)]
+            buffer = np.matmul(asked, self._rough_units, out=reused)
             buffer[:, zero_tokens] = buffer[~asked.any(axis=1)] = NO_SCORE
             if excluded is not None:
                 places = np.searchsorted(self.token_ids, excluded[some]).clip(max=len(self) - 1)
@@ -108,7 +125,7 @@ class CosineBlock:
             yield some, buffer
 
     def _break_ties(self, queries: np.ndarray, close: np.ndarray, count: int) -> None:
-        """Thin out the rows of ``close`` that many equal tokens crowd into, keeping the true best."""
+        """Keep only the true best in the rows of ``close`` that many equal tokens crowd into."""
         crowded = np.flatnonzero(close.sum(axis=1) > count)
         cosines = queries[crowded] @ self._units.T
         cosines[:, self._is_zero] = cosines[~queries[crowded].any(axis=1)] = NO_SCORE
@@ -121,27 +138,30 @@ class CosineBlock:
         for some in row_slices(len(rows), queries.shape[1]):
             asked = queries[rows[some]]
             products = np.einsum("nd,nd->n", asked, self._units[places[some]]).clip(-1, 1)
-            cosines[some] = np.where(self._is_zero[places[some]] | ~asked.any(axis=1), np.nan, products)
+            undefined = self._is_zero[places[some]] | ~asked.any(axis=1)
+            cosines[some] = np.where(undefined, np.nan, products)
         return cosines
 
 
-def rounded(cosines: np.ndarray) -> np.ndarray:
+def rounded(cosines: np.ndarray, scale: float = SCALE) -> np.ndarray:
     """The whole numbers by which cosines are compared. NaN stands for no cosine."""
-    return np.rint(np.where(np.isnan(cosines), NO_SCORE, cosines) * SCALE).astype(np.int64)
+    return np.rint(np.where(np.isnan(cosines), NO_SCORE, cosines) * scale)
 
 
-def rank_hits(rows: np.ndarray, token_ids: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+def rank_hits(
+    rows: np.ndarray, token_ids: np.ndarray, cosines: np.ndarray, scale: float = SCALE
+) -> np.ndarray:
     """Each hit's place, from 1, among the hits of its row: best first, ties to the lower id."""
-    order = np.lexsort((token_ids, (rows.astype(np.int64) << 32) - rounded(cosines)))
+    order = np.lexsort((token_ids, -rounded(cosines, scale), rows))
     ranks = np.empty(len(rows), np.int32)
     ranks[order] = np.arange(1, len(rows) + 1) - np.searchsorted(rows[order], rows[order])
     return ranks
 
 
-def _at_most_nth_best(scores: np.ndarray, n: int) -> np.ndarray:
+def _at_most_nth_best(scores: np.ndarray, n: np.ndarray) -> np.ndarray:
     """A close lower bound of each row's n-th highest score: the n-th highest of groups' maxima."""
-    groups = max(16 * n, int(4 * scores.shape[1] ** 0.5))
+    groups = max(16 * n.max(), int(4 * scores.shape[1] ** 0.5))
     if scores.shape[1] >= 2 * groups:
         whole = scores.shape[1] // groups * groups
         scores = scores[:, :whole].reshape(len(scores), -1, groups).max(axis=1)
-    return np.partition(scores, -n, axis=1)[:, -n]
+    return np.sort(scores, axis=1)[np.arange(len(scores)), -n]

@@ -64,7 +64,9 @@ class Feed:
         if vectors.fits:
             return cls(rows, BatchReader(vectors.matrix))
         rows = vectors.embed_sequences(rows.withColumnRenamed("context", "tokens"))
-        return cls(vectors.lookup(rows, F.col("target"), "label") if "target" in rows.columns else rows)
+        if "target" in rows.columns:
+            rows = vectors.lookup(rows, F.col("target"), "label")
+        return cls(rows)
 
     @property
     def example_columns(self) -> list[str]:

@@ -65,7 +65,7 @@ def closest_tokens(
     search: CosineSearch,
     k: int = TOP_TOKENS,
 ) -> DataFrame:
-    """Replace ``context`` by ``(rank, token_id, score)`` for the tokens nearest to the prediction."""
+    """Replace ``context`` by ``(rank, token_id, score)`` for the prediction's nearest tokens."""
     predicted = score(Feed.through(vectors, contexts), network, ["prediction"])
     queries = predicted.withColumnRenamed("prediction", "vector").withColumn("k", F.lit(k))
     return search.nearest(queries, skip_best=False).withColumnRenamed("neighbor_id", "token_id")
@@ -106,7 +106,8 @@ def continue_by_closeness(
     def choose(tokens: lstm.Sequences) -> tuple[np.ndarray, np.ndarray]:
         hidden = lstm.final_hidden(shared.value, replace(tokens, items=matrix.value[tokens.items]))
         queries = unit_rows(lstm.outputs(shared.value, hidden))
-        rows, token_ids, cosines = blocks.value[width].candidates(queries, np.ones(len(tokens), int))
+        one_each = np.ones(len(tokens), int)
+        rows, token_ids, cosines = blocks.value[width].candidates(queries, one_each)
         best = rank_hits(rows, token_ids, cosines) == 1
         return token_ids[best], cosines[best]
 
@@ -122,9 +123,11 @@ def _continue_in_tasks(contexts: DataFrame, choose: Chooser, steps: int, at_once
         for step in range(steps):
             # Popular prompts are equal from the start, and many continuations soon run together.
             distinct, copies = np.unique(padded, axis=0, return_inverse=True)
-            tokens = lstm.Sequences.consecutive(distinct[distinct >= 0], (distinct >= 0).sum(axis=1))
+            filled = distinct >= 0
+            tokens = lstm.Sequences.consecutive(distinct[filled], filled.sum(axis=1))
             parts = [choose(tokens[at : at + at_once]) for at in range(0, len(tokens), at_once)]
-            chosen[:, step], scores[:, step] = (np.concatenate(part)[copies] for part in zip(*parts))
+            best, best_scores = map(np.concatenate, zip(*parts))
+            chosen[:, step], scores[:, step] = best[copies], best_scores[copies]
             padded = np.column_stack([padded[:, 1:], chosen[:, step]])
         fields = [chosen.ravel(), pa.array(scores.ravel(), from_pandas=True)]
         choices = pa.StructArray.from_arrays(fields, names=["token_id", "score"])

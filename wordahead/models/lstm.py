@@ -82,7 +82,7 @@ class Unrolled:
             np.multiply(output, self._squashed[step], out=self.hidden[:n])
 
     def backward(self, d_hidden: np.ndarray, recur_back: Callable[..., np.ndarray]) -> np.ndarray:
-        """From the gradient by the final ``hidden`` to that by ``z``, which takes the gates' place."""
+        """From the gradient by the final ``hidden`` to that by ``z``, which replaces the gates."""
         d_cell = np.zeros_like(d_hidden)
         for step, n in reversed(self._steps):
             candidate, forget, output, write = _blocks(self._gates[step])

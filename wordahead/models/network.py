@@ -148,7 +148,8 @@ def new_token_model(
         "lstm_rw": 0.5 / math.sqrt(hidden_size),
         "out_w": 0.5 / math.sqrt(hidden_size),
     }
-    network = _random(Architecture(embedding_dim, hidden_size, outputs, vocab_size), deviations, seed)
+    architecture = Architecture(embedding_dim, hidden_size, outputs, vocab_size)
+    network = _random(architecture, deviations, seed)
     return replace(network, output_tokens=output_tokens)
 
 

@@ -114,7 +114,7 @@ def rows_at_once(network: Network) -> int:
 
 
 def _alike_together(rows: DataFrame) -> DataFrame:
-    """Sort each partition by context, so that common prefixes are computed once, with no shuffle."""
+    """Sort each partition by context, so that common prefixes are computed once."""
     if "context" in rows.columns and not rows.isStreaming:
         return rows.sortWithinPartitions(F.get("context", 0), "context")
     return rows
@@ -133,7 +133,9 @@ class ForwardPass:
         self._row = np.cumsum(differs) - 1
 
     @classmethod
-    def of_batch(cls, network: Network, reader: BatchReader, batch: pa.RecordBatch) -> "ForwardPass":
+    def of_batch(
+        cls, network: Network, reader: BatchReader, batch: pa.RecordBatch
+    ) -> "ForwardPass":
         labelled = {"target", "label"}.intersection(batch.schema.names)
         return cls(network, reader.inputs(batch), reader.targets(batch) if labelled else None)
 

@@ -16,6 +16,7 @@ from wordahead.functions.batches import (
     to_matrix,
     unit_rows,
 )
+from wordahead.functions.cosine import FULL_SCALE
 from wordahead.functions.vectors import is_zero
 from wordahead.operators.embeddings import TokenVectors
 from wordahead.operators.neighbors import CosineSearch
@@ -28,7 +29,7 @@ SAME_DIRECTION = 1 - 1e-12
 
 @dataclass(frozen=True)
 class Clustering:
-    """Each vector belongs to its closest ``anchor``; ``centres`` are the resulting clusters' means."""
+    """Each vector belongs to its closest anchor; ``centres`` are the resulting clusters' means."""
 
     anchors: np.ndarray
     centres: np.ndarray
@@ -92,7 +93,8 @@ class ApproximateSearch:
         # Zero vectors lie in a cell of their own, which is the last that any query turns to.
         cell = F.coalesce("cluster_no", F.lit(len(anchors)))
         spread = vectors.table.repartition(task_count(spark), "token_id")
-        self._exact = CosineSearch(Clustering(anchors, anchors).assign(spread).withColumn("cell", cell))
+        placed = Clustering(anchors, anchors).assign(spread).withColumn("cell", cell)
+        self._exact = CosineSearch(checkpoint(placed), FULL_SCALE)
         sizes = np.array([self._exact.cell_sizes.get(cell, 0) for cell in range(len(anchors) + 1)])
         self._cells = broadcast(spark, (anchors, sizes))
 
@@ -100,8 +102,8 @@ class ApproximateSearch:
         self,
         queries: DataFrame,
         skip_best: bool = True,
-        probes: int = 10,
-        candidates_per_hit: int = 100,
+        probes: int = 12,
+        candidates_per_hit: int = 200,
     ) -> DataFrame:
         """Like ``CosineSearch.nearest``, with as many rows and true scores, but it may miss tokens.
 

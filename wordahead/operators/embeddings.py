@@ -94,33 +94,24 @@ class TokenVectors:
                 windows = self.lookup(windows, token, "_vector", "skip").drop("_vector")
         return windows
 
-    def embed_windows(
-        self, windows: DataFrame, window_size: int = WINDOW_SIZE, on_unknown: OnUnknown = "error"
-    ) -> DataFrame:
+    def embed_windows(self, windows: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
         """Replace the tokens ``context`` and ``target`` by the vectors ``features`` and ``label``.
 
         ``features[d][t]`` is element ``d`` of the vector of context token ``t``.
         """
         if window_size < 2:
             raise ValueError(f"window_size must be at least 2, not {window_size}")
-        rows = self.embed_contexts(windows, window_size - 1, on_unknown)
-        return self.lookup(rows, F.col("target"), "label", on_unknown).drop("target")
-
-    def embed_contexts(
-        self, rows: DataFrame, time_steps: int, on_unknown: OnUnknown = "error"
-    ) -> DataFrame:
-        """Replace ``context``, which holds ``time_steps`` tokens, by ``features``."""
-        others = [name for name in rows.columns if name != "context"]
-        steps = [f"_step_{step}" for step in range(time_steps)]
-        for step, name in enumerate(steps):
-            rows = self.lookup(rows, F.get("context", step), name, on_unknown)
+        others = [name for name in windows.columns if name not in ("context", "target")]
+        steps = [f"_step_{step}" for step in range(window_size - 1)]
+        for token, name in zip(window_items(window_size), [*steps, "label"]):
+            windows = self.lookup(windows, token, name)
         # Spelling out every element instead would generate a method too long for the JIT compiler.
         over_time = ", ".join(f"{name}[d]" for name in steps)
         features = F.expr(f"transform(sequence(0, {self.width - 1}), d -> array({over_time}))")
-        return rows.select(*others, features.alias("features"))
+        return windows.select(*others, features.alias("features"), "label")
 
     def embed_sequences(self, rows: DataFrame) -> DataFrame:
-        """Replace the array ``tokens`` by ``vectors``, which holds one vector per token, in order."""
+        """Replace the array ``tokens`` by ``vectors``, with one vector per token, in order."""
         if not self.fits:
             return self._embed_sequences_by_join(rows)
         matrix = self.matrix

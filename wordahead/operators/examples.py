@@ -29,7 +29,7 @@ class ExampleBuilder:
     window_size: int = WINDOW_SIZE
 
     def embed(self, lines: DataFrame) -> DataFrame:
-        """Replace ``line`` by ``(pos, features, label)`` for each window, however short the line."""
+        """Replace ``line``, however short, by ``(pos, features, label)`` for each window."""
         windows = token_windows(lines, self.tokenizer, self.window_size)
         return self.vectors.embed_windows(windows, self.window_size)
 
@@ -151,7 +151,7 @@ def example_yield(
 def check_examples(
     examples: DataFrame, window_size: int = WINDOW_SIZE, embedding_dim: int = EMBEDDING_DIM
 ) -> DataFrame:
-    """Add each example's ``time_steps`` and its ``status``: ``ok``, ``no_label`` or ``bad_shape``."""
+    """Add ``time_steps`` and a ``status``, which is ``ok``, ``no_label`` or ``bad_shape``."""
     well_shaped = (F.array_size("features") == embedding_dim) & (
         F.array_size("label") == embedding_dim
     )

@@ -7,9 +7,11 @@ partial answers are merged. Either way, only answers leave a task, never all sco
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def is_searchable(vector: Column, width: int) -> Column:
 
 
 class CosineSearch:
-    """Searches ``table``, which holds ``token_id``, a finite ``embedding`` and optionally a ``cell``.
+    """Searches a table of ``token_id``, a finite ``embedding`` and optionally a ``cell``.
 
     Tokens are ordered by cosine at nine decimals, best first, with ties going to the lower id. If
     either vector is zero the score is null and the token comes last.
@@ -43,8 +45,8 @@ class CosineSearch:
     Their other columns must tell them apart, and are carried into the result.
     """
 
-    def __init__(self, table: DataFrame):
-        spark = table.sparkSession
+    def __init__(self, table: DataFrame, scale: float = SCALE):
+        spark, self._scale = table.sparkSession, scale
         width = F.array_size("embedding")
         cell = F.col("cell") if "cell" in table.columns else width
         self._table = table.select(cell.alias("cell"), "token_id", "embedding")
@@ -65,11 +67,11 @@ class CosineSearch:
         """
         skipped = int(skip_best)
         wanted = queries.withColumn("k", F.col("k").cast("long") + skipped)
-        hits = self._scan(wanted, _nearest, "rank int, neighbor_id long, score double, k long")
+        answer = partial(_nearest, scale=self._scale)
+        hits = self._scan(wanted, answer, "rank int, neighbor_id long, score double, k long")
         if self.blocks is None:
-            best_first = Window.partitionBy(*_carried(queries)).orderBy(
-                _distance(F.col("score")), "neighbor_id"
-            )
+            closeness = F.rint(F.coalesce("score", F.lit(NO_SCORE)) * self._scale)
+            best_first = Window.partitionBy(*_carried(queries)).orderBy(-closeness, "neighbor_id")
             hits = hits.withColumn("rank", F.row_number().over(best_first)).where("rank <= k")
         return hits.withColumn("rank", F.col("rank") - skipped).where("rank > 0").drop("k")
 
@@ -131,7 +133,7 @@ class CosineSearch:
         return matrix.cogroup(asked).applyInArrow(search_tile, schema)
 
     def _tiles(self, queries: DataFrame) -> tuple[GroupedData, GroupedData]:
-        """Group both sides so that each slice of a cell's queries meets each slice of its tokens."""
+        """Group both sides, so each slice of a cell's queries meets each slice of its tokens."""
         spark = queries.sparkSession
         side_bytes = min(TILE_SIDE_BYTES, max(broadcast_limit(spark), 1))
         visits = queries.withColumn("cell", F.explode("cells")).withColumn("cells", F.array("cell"))
@@ -170,10 +172,6 @@ def _carried(queries: DataFrame) -> list[str]:
     return [name for name in queries.columns if name not in QUERY_COLUMNS]
 
 
-def _distance(score: Column) -> Column:
-    return -F.rint(F.coalesce(score, F.lit(NO_SCORE)) * SCALE)
-
-
 def _by_cell(cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(cells, kind="stable")
     names, starts = np.unique(cells[order], return_index=True)
@@ -189,32 +187,47 @@ def _as_blocks(matrix: pa.Table) -> Blocks:
 
 
 def _visits(
-    blocks: Blocks, batch: pa.RecordBatch
+    blocks: Blocks, batch: pa.RecordBatch, first: int = 0, stop: int | None = None
 ) -> Iterator[tuple[CosineBlock, np.ndarray, np.ndarray, np.ndarray | None]]:
-    """Yield each block with the rows that name it, their unit vectors and their excluded tokens."""
-    askers = np.repeat(np.arange(batch.num_rows), list_lengths(batch["cells"]))
+    """Yield each block with the rows that name it, their unit vectors and their excluded tokens.
+
+    Only each query's cells from place ``first`` up to ``stop`` count.
+    """
+    cells = pc.list_slice(batch["cells"], first, stop)
+    askers = np.repeat(np.arange(batch.num_rows), list_lengths(cells))
     excluded = to_matrix(batch["excluded"]) if "excluded" in batch.schema.names else None
-    for cell, places in _by_cell(batch["cells"].flatten().to_numpy()):
+    for cell, places in _by_cell(cells.flatten().to_numpy()):
         if cell in blocks:
             rows = askers[places]
             queries = unit_rows(to_matrix(batch["vector"].take(rows)))
             yield blocks[cell], rows, queries, None if excluded is None else excluded[rows]
 
 
-def _nearest(blocks: Blocks, batch: pa.RecordBatch) -> Answers:
+def _nearest(blocks: Blocks, batch: pa.RecordBatch, scale: float) -> Answers:
+    """Answer the queries in groups of similar ``k`` whose hits are few enough to hold."""
     wanted = batch["k"].to_numpy()
     by_size = np.argsort(wanted, kind="stable")
     expected_hits = np.cumsum(wanted[by_size].clip(max=sum(map(len, blocks.values()))))
     for group in np.split(by_size, np.flatnonzero(np.diff(expected_hits // HITS_AT_ONCE)) + 1):
-        hits = []
-        for block, rows, queries, excluded in _visits(blocks, batch.take(group)):
-            asker, token_ids, cosines = block.candidates(queries, wanted[group[rows]], excluded)
-            hits.append((group[rows[asker]], token_ids, cosines))
-        if hits:
-            rows, token_ids, cosines = map(np.concatenate, zip(*hits))
-            ranks = rank_hits(rows, token_ids, cosines)
-            kept = ranks <= wanted[rows]
-            yield rows[kept], [ranks[kept], token_ids[kept], cosines[kept], wanted[rows[kept]]]
+        rows, *columns = _best_hits(blocks, batch.take(group), scale)
+        yield group[rows], [*columns, wanted[group[rows]]]
+
+
+def _best_hits(blocks: Blocks, batch: pa.RecordBatch, scale: float) -> list[np.ndarray]:
+    """Rows, ranks, tokens and cosines. Each query's first cell sets the bar for its other cells."""
+    wanted, to_beat = batch["k"].to_numpy(), np.full(batch.num_rows, np.nan)
+    rows, token_ids, cosines = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    for visits in (_visits(blocks, batch, stop=1), _visits(blocks, batch, first=1)):
+        hits = [(rows, token_ids, cosines)]
+        for block, askers, queries, excluded in visits:
+            asker, *found = block.candidates(queries, wanted[askers], excluded, to_beat[askers])
+            hits.append((askers[asker], *found))
+        rows, token_ids, cosines = map(np.concatenate, zip(*hits))
+        ranks = rank_hits(rows, token_ids, cosines, scale)
+        last, kept = ranks == wanted[rows], ranks <= wanted[rows]
+        to_beat[rows[last]] = cosines[last]
+        rows, ranks, token_ids, cosines = rows[kept], ranks[kept], token_ids[kept], cosines[kept]
+    return [rows, ranks, token_ids, cosines]
 
 
 def _rank_targets(blocks: Blocks, batch: pa.RecordBatch) -> Answers:

@@ -78,8 +78,10 @@ def _count_along_ranges(
         counted = ranged.withColumn("_counted", F.monotonically_increasing_id())
     else:
         ship_package(spark)
-        counted = ranged.mapInArrow(_accumulate, extended_schema(rows, rows.columns, "_counted long"))
-    return checkpoint(counted.withColumn("_section", _section_key(group_by, F.spark_partition_id())))
+        schema = extended_schema(rows, rows.columns, "_counted long")
+        counted = ranged.mapInArrow(_accumulate, schema)
+    section = _section_key(group_by, F.spark_partition_id())
+    return checkpoint(counted.withColumn("_section", section))
 
 
 def _accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,5 +93,5 @@ def _accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _section_key(group_by: Sequence[str], number: Column) -> Column:
-    """Structs are equal where their fields are both null, so a null key is a group like any other."""
+    """Structs with equal null fields are equal, so a null key is a group like any other."""
     return F.struct(*group_by, number.alias("_number"))

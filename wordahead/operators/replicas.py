@@ -6,10 +6,12 @@ Weights are aggregated element by element, so no task ever holds all workers' co
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordahead.functions.vectors import is_finite
+from wordahead.functions.vectors import is_finite, quotient
 from wordahead.operators.skew import splittable
+from wordahead.runtime import task_count
 
 ROW_KEY = ["run_id", "round_no", "tensor", "row_no"]
+WORKERS_PER_CREW = 256
 
 
 def average_weights(replicas: DataFrame) -> DataFrame:
@@ -18,8 +20,11 @@ def average_weights(replicas: DataFrame) -> DataFrame:
     ``vals`` is null if their rows differ in length or hold anything but finite numbers.
     """
     place, workers = F.col("place"), F.col("workers")
+    # A bounded crew of workers meets before rows are exploded, so only its sums are shuffled.
+    crew = quotient(F.col("worker_no"), WORKERS_PER_CREW)
     per_element = (
         _working(replicas)
+        .repartition(task_count(replicas.sparkSession), *ROW_KEY, crew)
         .select(*ROW_KEY, F.posexplode_outer("vals").alias("place", "value"))
         .groupBy(*ROW_KEY, place)
         .agg(

@@ -23,7 +23,7 @@ def distinct_evenly(rows: DataFrame) -> DataFrame:
 
 
 def drop_stream_duplicates(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``dropDuplicates`` that thins copies out before the shuffle, as Spark does only for batches."""
+    """``dropDuplicates`` that thins copies out before the shuffle, as Spark does for batches."""
 
     def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -61,10 +61,12 @@ def epoch_progress(reports: DataFrame) -> DataFrame:
         )
     )
     elapsed = F.col("elapsed_ms")
-    earlier = Window.partitionBy("run_id").orderBy("epoch").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("run_id").orderBy("epoch")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    speed = F.when(elapsed > 0, 1000.0 * F.col("examples") / elapsed)
     improved = F.round("loss", 9) < F.round("best_before", 9)
     return (
-        epochs.withColumn("examples_per_second", F.when(elapsed > 0, 1000.0 * F.col("examples") / elapsed))
+        epochs.withColumn("examples_per_second", speed)
         .withColumn("best_before", F.min("loss").over(earlier))
         .withColumn("improved", F.coalesce(improved, F.lit(False)))
     )

@@ -110,7 +110,9 @@ def estimate_vocabulary(
     text again. The default precision gives a standard error of 0.8%.
     """
     line = F.col("line")
-    both = lines.select(group, split_words(line).alias("word"), tokenizer.tokens(line).alias("token"))
+    both = lines.select(
+        group, split_words(line).alias("word"), tokenizer.tokens(line).alias("token")
+    )
     sketches = (
         both.select(group, F.inline(F.arrays_zip("word", "token")))
         .groupBy(group)

@@ -54,7 +54,7 @@ parts(word, part_no, part, rest) AS (
 
 
 def tokenized(rows: str) -> str:
-    """Table expressions that end in ``tokenized``: the query ``rows`` with its words' ``tokens``."""
+    """Table expressions that end in ``tokenized``: the query ``rows`` with its ``tokens``."""
     return f"""
 worded AS MATERIALIZED (SELECT *, row_number() OVER () AS row_id FROM ({rows})),
 uses AS (

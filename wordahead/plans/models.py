@@ -20,7 +20,7 @@ def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every usable model as restored from a folder of its own, where a second save replaced the first."""
+    """Every usable model, restored from its own folder after a second save replaced the first."""
     weights, root = Tables(spark, tables_dir).read("model_weights"), scratch_folder(spark, "models")
     save_models(weights, root)
     sizes = ("embedding_dim", "hidden_size")
@@ -33,7 +33,7 @@ def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def embedding_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export each usable token model's first layer as a table of token vectors, with readable text."""
+    """Export each usable token model's first layer as token vectors, with readable text."""
     tables = Tables(spark, tables_dir)
     weights, address = tables.read("model_weights"), scratch_folder(spark, "token-vectors")
     models = usable_models(weights).where(F.col("kind") == "token")

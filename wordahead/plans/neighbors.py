@@ -24,7 +24,8 @@ def nearest_to_token(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five neighbours of each requested token. A popular token is searched for only once."""
     tables = Tables(spark, tables_dir)
     requests = tables.read("neighbor_requests").select("request_id", "token_id")
-    asked_for = tables.read("token_vectors").join(requests.select("token_id").distinct(), "token_id")
+    tokens = requests.select("token_id").distinct()
+    asked_for = tables.read("token_vectors").join(tokens, "token_id")
     neighbors = tables.search.nearest(_own_vectors(asked_for))
     return requests.join(neighbors, "token_id").drop("token_id")
 
@@ -67,7 +68,8 @@ def word_similarity_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_analogy_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which token each analogy leads to, and where the expected word ranks."""
     tables = Tables(spark, tables_dir).load("tokenizer", "vectors", "search")
-    return analogy_ranks(tables.spread("word_probes"), tables.tokenizer, tables.vectors, tables.search)
+    probes = tables.spread("word_probes")
+    return analogy_ranks(probes, tables.tokenizer, tables.vectors, tables.search)
 
 
 def approx_nearest_to_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +91,8 @@ def approx_token_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_token_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tokens in 64 groups by direction, each with its cosine to its group's centre."""
     tables = Tables(spark, tables_dir)
-    return cluster_directions(tables.vectors).assign(tables.spread("token_vectors")).drop("embedding")
+    clustering = cluster_directions(tables.vectors)
+    return clustering.assign(tables.spread("token_vectors")).drop("embedding")
 
 
 def _vector_requests(tables: Tables) -> DataFrame:

@@ -14,7 +14,7 @@ from wordahead.plans.tables import Tables
 
 
 def score_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vector model's prediction and loss for every example of the books, repeats counted once."""
+    """The vector model's prediction and loss for every distinct example of the books."""
     tables = Tables(spark, tables_dir).load("tokenizer", "vectors.matrix", "vector_model")
     sentences = keep_sentences(tables.read("book_lines")).drop("sent_at").distinct()
     windows = token_windows(tables.spread("book_lines", sentences), tables.tokenizer)
@@ -80,11 +80,13 @@ def rank_true_next_token(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All usable vector models, ranked by their loss on the same examples, beside a constant guess."""
+    """All usable vector models, ranked by loss on the same examples, beside a constant guess."""
     tables = Tables(spark, tables_dir)
     feed = tables.vector_model_examples()
     wanted = (F.col("kind") == "vector") & (F.col("embedding_dim") == tables.vectors.width)
-    losses = no_rows(spark, "model_name string, examples long, mean_loss double, constant_loss double")
+    losses = no_rows(
+        spark, "model_name string, examples long, mean_loss double, constant_loss double"
+    )
     for networks in load_network_groups(tables.read("model_weights"), wanted):
         losses = losses.unionByName(compare_losses(feed, networks))
     # There is one row per model, and all of them have the same number of examples.
@@ -105,14 +107,16 @@ def decode_next_embedding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five tokens closest to the vector that the vector model predicts for each prompt."""
     tables = Tables(spark, tables_dir).load("tokenizer", "vectors.matrix", "vector_model", "search")
     network = tables.vector_model
-    guesses = generation.closest_tokens(tables.contexts(network), network, tables.vectors, tables.search)
+    guesses = generation.closest_tokens(
+        tables.contexts(network), network, tables.vectors, tables.search
+    )
     return generation.with_token_text(guesses, tables.read("bpe_ranks")).select(
         "prompt_id", "rank", "token_id", "token_text", "score"
     )
 
 
 def generate_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each prompt's continuation by the token model's five most probable words, one after another."""
+    """Each prompt continued by five words, each the most probable under the token model."""
     tables = Tables(spark, tables_dir).load("tokenizer", "token_model")
     network = tables.token_model
     steps = generation.continue_by_probability(tables.contexts(network), network)

@@ -106,7 +106,9 @@ def stream_fit_sentences(spark: SparkSession, tables_dir: str, deliveries: int =
         deliveries,
     )
     trained, examples = sink.network(), Feed(sentence_examples(tables.token_model_sentences()))
-    losses = concurrently(spark, *(partial(mean_loss, examples, each) for each in (stored, trained)))
+    losses = concurrently(
+        spark, *(partial(mean_loss, examples, each) for each in (stored, trained))
+    )
     return with_losses(weight_rows(spark, trained), "sentences", sink.examples_seen(), *losses)
 
 

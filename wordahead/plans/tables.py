@@ -82,7 +82,7 @@ class Tables:
         return prompt_contexts(self.spread("prompts"), self.tokenizer, network)
 
     def token_model_sentences(self) -> DataFrame:
-        """``(sentence_id, tokens)`` of the callers' sentences, within the token model's vocabulary."""
+        """``(sentence_id, tokens)`` of the callers' sentences, in the token model's vocabulary."""
         tokens = in_vocabulary(F.col("tokens"), self.token_model).alias("tokens")
         return self.spread("token_sentences").select("sentence_id", tokens)
 

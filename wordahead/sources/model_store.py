@@ -40,14 +40,18 @@ def describe_models(weights: DataFrame) -> DataFrame:
     tensors = weights.groupBy("model_name", F.when(known, F.col("tensor")).alias("tensor")).agg(
         F.expr("int(count(*)) AS height"),
         F.expr(
-            """if(min(row_no) = 0 AND max(row_no) = count(*) - 1 AND min(size(vals)) = max(size(vals)),
+            """if(min(row_no) = 0 AND max(row_no) = count(*) - 1
+                      AND min(size(vals)) = max(size(vals)),
                   max(size(vals)), -1) AS width"""
         ),
         F.expr("sum(size(vals)) AS elements"),
         F.bool_and(all_finite(F.col("vals"))).alias("finite"),
     )
     shapes = tensors.groupBy("model_name").agg(
-        *(F.expr(f"max(struct(height, width)) FILTER (WHERE tensor = '{t}') AS {t}") for t in TENSORS),
+        *(
+            F.expr(f"max(struct(height, width)) FILTER (WHERE tensor = '{tensor}') AS {tensor}")
+            for tensor in TENSORS
+        ),
         F.expr("coalesce(sum(elements) FILTER (WHERE tensor IS NOT NULL), 0) AS parameters"),
         F.expr("bool_and(finite OR tensor IS NULL) AS finite"),
     )
@@ -162,12 +166,8 @@ class ModelFolder(CommittedFolder):
         return self.read("weights", [self.saved()]).select(WEIGHT_COLUMNS)
 
     def token_vectors(self) -> DataFrame:
-        """A saved token model's embedding layer, without the tokens that it has never seen."""
-        vectors, seen = embedding_layer(self.weights()), self.details().get("output_tokens")
-        if seen is None:
-            return vectors
-        seen = self.spark.createDataFrame(pa.table({"token_id": seen}))
-        return vectors.join(seen, "token_id", "left_semi")
+        """A saved token model's whole embedding layer, as ``(token_id, embedding)``."""
+        return embedding_layer(self.weights())
 
     def details(self) -> Mapping[str, Any]:
         return self.saved().details

@@ -71,7 +71,7 @@ class TextFolder:
         same files even while the folder is being added to.
         """
         if self._only_file:
-            return self.spark.createDataFrame([self._only_file], "file_path string, file_bytes long")
+            return few_rows(self.spark, [self._only_file], "file_path string, file_bytes long")
         start = self.spark.range(1, numPartitions=1).select(
             F.lit("").alias("file_path"), F.lit(None).cast("long").alias("file_bytes")
         )
@@ -120,7 +120,7 @@ class TextFolder:
         )
 
     def chunk_lines(self, chunks: DataFrame) -> DataFrame:
-        """Replace ``chunk_start`` and ``first_line_no`` by a row with ``line_no`` for each ``line``."""
+        """Replace ``chunk_start`` and ``first_line_no`` by each ``line`` and its ``line_no``."""
         others = [name for name in chunks.columns if name not in ("chunk_start", "first_line_no")]
         lines = file_lines(F.col("content"), F.col("chunk_start") == 0)
         return (

@@ -12,6 +12,7 @@ from wordahead.operators.examples import example_yield
 from wordahead.operators.skew import drop_stream_duplicates
 from wordahead.operators.windows import WINDOW_SIZE, explode_words, keep_sentences, word_windows
 from wordahead.sources.text_files import TextFolder
+from wordahead.streaming.sinks import stream_defaults
 
 
 def new_files(folder: TextFolder) -> DataFrame:
@@ -20,12 +21,13 @@ def new_files(folder: TextFolder) -> DataFrame:
     It reads no content; ``TextFolder.lines`` does that for each micro-batch.
     """
     # By default Spark would pass over files that are a week older than the newest one it has seen.
-    listing = (
+    reader = (
         folder.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .options(recursiveFileLookup=True, maxFileAge="365000d")
-        .load(folder.root)
     )
+    with stream_defaults(folder.spark):
+        listing = reader.load(folder.root)
     relative_path = F.substr("path", F.lit(len(folder.root) + 2))
     return listing.select(relative_path.alias("file_path"), F.col("length").alias("file_bytes"))
 

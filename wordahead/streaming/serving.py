@@ -1,4 +1,4 @@
-"""Answering requests and prompts as they arrive. Every one gets an answer, even if it is invalid."""
+"""Answering requests and prompts as they arrive. Even an invalid one gets an answer."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,4 +49,5 @@ def answer_prompts(
         F.when(F.col("answerable"), F.col("predicted")).alias("token_id"),
         F.when(F.col("answerable"), F.col("probability")).alias("probability"),
     )
-    return with_token_text(answers, ranks).select("prompt_id", "token_id", "token_text", "probability")
+    readable = with_token_text(answers, ranks)
+    return readable.select("prompt_id", "token_id", "token_text", "probability")

@@ -27,12 +27,12 @@ class Sink(ABC):
         """Start from where the last run stopped. ``trigger`` is as in ``DataStreamWriter``."""
         self._stream = stream
         writer = self._writer(stream).option("checkpointLocation", self._progress)
-        with _stream_defaults(self.spark):
+        with stream_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, and stop."""
-        with _stream_defaults(self.spark):
+        with stream_defaults(self.spark):
             self.start(stream, availableNow=True).awaitTermination()
 
     @abstractmethod
@@ -109,11 +109,12 @@ class UpsertSink(Sink):
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._key]
-        return rows.groupBy(self._key).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
+        newest = (F.max_by(name, "batch_id").alias(name) for name in values)
+        return rows.groupBy(self._key).agg(*newest)
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply settings that suit these streams, wherever the session leaves them unset.
 
     They accept rows however late they come, so their state never expires. RocksDB keeps it
