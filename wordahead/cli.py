@@ -19,8 +19,7 @@ from wordahead.plans.tables import Tables
 from wordahead.runtime import checkpoint, scratch_folder
 from wordahead.sources.example_store import ShardStore
 from wordahead.sources.text_files import TextFolder
-from wordahead.streaming.corpus import new_files
-from wordahead.streaming.sinks import BatchSink
+from wordahead.streaming.corpus import example_sink, new_files
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -71,7 +70,7 @@ def _materialize(options: argparse.Namespace) -> None:
 
 
 def _train_stored(options: argparse.Namespace) -> None:
-    """train a new next-vector model on stored shards"""
+    """train a new next-vector model on stored examples"""
     config = _config(options)
     if not train_on_store(ShardStore(_session(), options.input), options.output, config):
         raise ValueError(f"{options.input} holds no examples")
@@ -81,7 +80,7 @@ def _watch(options: argparse.Namespace) -> None:
     """store the examples of the files that have arrived in a folder since the last run"""
     config, spark = _config(options), _session()
     folder, builder = TextFolder(spark, options.input), _builder(spark, options, config)
-    sink = BatchSink(spark, options.output, lambda files: builder.build(folder.lines(files)))
+    sink = example_sink(folder, builder, options.output)
     if options.every:
         sink.start(new_files(folder), processingTime=options.every).awaitTermination()
     else:

@@ -155,7 +155,7 @@ class ForwardPass:
         if not self._network.reads_tokens:
             return lstm.cosine_loss(self._outputs[self._row], self._targets)[0].astype(np.float64)
         of_target = self._outputs[self._row, self._network.output_of(self._targets)]
-        return self._normaliser[self._row] - of_target
+        return (self._normaliser[self._row] - of_target).clip(min=0)
 
     @property
     def embedded(self) -> pa.Array:

@@ -21,7 +21,13 @@ from wordahead.functions.vectors import is_zero
 from wordahead.operators.embeddings import TokenVectors
 from wordahead.operators.neighbors import CosineSearch
 from wordahead.operators.reduction import Arrays, sum_over_tasks
-from wordahead.runtime import broadcast, broadcast_limit, require_broadcastable, task_count
+from wordahead.runtime import (
+    broadcast,
+    broadcast_limit,
+    checkpoint,
+    require_broadcastable,
+    task_count,
+)
 
 CLUSTERS = 64
 SAME_DIRECTION = 1 - 1e-12

@@ -68,7 +68,7 @@ def word_similarity_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_analogy_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which token each analogy leads to, and where the expected word ranks."""
     tables = Tables(spark, tables_dir).load("tokenizer", "vectors", "search")
-    probes = tables.spread("word_probes")
+    probes = tables.read("word_probes")
     return analogy_ranks(probes, tables.tokenizer, tables.vectors, tables.search)
 
 

@@ -33,7 +33,7 @@ def stream_examples_from_folder(
     Location(spark, watched).make_folder()
     folder, builder = TextFolder(spark, watched), tables.example_builder
     delivery = delivery_no(files, deliveries)
-    sink = BatchSink(spark, _address(spark), lambda new: builder.build(folder.lines(new)))
+    sink = corpus.example_sink(folder, builder, _address(spark))
     for number in range(deliveries):
         restore_files(tables.spread("text_files", files.where(delivery == number)), watched)
         sink.catch_up(corpus.new_files(folder))

@@ -79,7 +79,8 @@ class Tables:
 
     def contexts(self, network: Network) -> DataFrame:
         """``(prompt_id, context)`` of the prompts, as ``network`` reads them."""
-        return prompt_contexts(self.spread("prompts"), self.tokenizer, network)
+        contexts = prompt_contexts(self.read("prompts"), self.tokenizer, network)
+        return self.spread("prompts", contexts)
 
     def token_model_sentences(self) -> DataFrame:
         """``(sentence_id, tokens)`` of the callers' sentences, in the token model's vocabulary."""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wordahead.functions.batches import extended_schema
 from wordahead.functions.text import decode_utf8, split_lines
-from wordahead.runtime import checkpoint, ship_package, task_count
+from wordahead.runtime import checkpoint, few_rows, ship_package, task_count
 from wordahead.sources.filesystem import Location
 
 CHUNK_BYTES = 4 << 20

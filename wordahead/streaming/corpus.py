@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordahead.functions.tokenizer import Tokenizer
-from wordahead.operators.examples import example_yield
+from wordahead.operators.examples import ExampleBuilder, example_yield
 from wordahead.operators.skew import drop_stream_duplicates
 from wordahead.operators.windows import WINDOW_SIZE, explode_words, keep_sentences, word_windows
 from wordahead.sources.text_files import TextFolder
-from wordahead.streaming.sinks import stream_defaults
+from wordahead.streaming.sinks import BatchSink, stream_defaults
 
 
 def new_files(folder: TextFolder) -> DataFrame:
@@ -32,6 +32,13 @@ def new_files(folder: TextFolder) -> DataFrame:
     return listing.select(relative_path.alias("file_path"), F.col("length").alias("file_bytes"))
 
 
+def example_sink(folder: TextFolder, builder: ExampleBuilder, address: str) -> BatchSink:
+    """A sink for ``new_files`` that adds their examples to a store that can be trained on."""
+    return BatchSink(
+        folder.spark, address, lambda files: builder.build(folder.lines(files)), table="examples"
+    )
+
+
 def first_sight_windows(lines: DataFrame, window_size: int = WINDOW_SIZE) -> DataFrame:
     """The word windows of each sentence, the first time that its book and line number are seen."""
     sentences = keep_sentences(lines.select("book_id", "line_no", "line"))

@@ -16,11 +16,11 @@ BATCHES_PER_COMPACTION = 16
 
 
 class Sink(ABC):
-    """Keeps a stream's output and its progress side by side under one address."""
+    """Keeps a stream's output in a folder, and its progress hidden inside that folder."""
 
     def __init__(self, spark: SparkSession, address: str):
         self.spark = spark
-        self.output, self._progress = f"{address}/output", f"{address}/progress"
+        self.output, self._progress = str(address), f"{address}/_progress"
         self._stream: DataFrame | None = None
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
@@ -46,8 +46,9 @@ class AppendSink(Sink):
     """Appends a stream's rows with Spark's own Parquet sink."""
 
     def read(self) -> DataFrame:
-        reader = self.spark.read
-        return (reader.schema(self._stream.schema) if self._stream else reader).parquet(self.output)
+        if self._stream is None:
+            return self.spark.read.parquet(self.output)
+        return self.spark.read.schema(self._stream.schema).parquet(self.output)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.format("parquet").option("path", self.output)
@@ -56,18 +57,26 @@ class AppendSink(Sink):
 class BatchSink(Sink):
     """Appends what a batch job makes of each micro-batch, for steps that streams cannot express."""
 
-    def __init__(self, spark: SparkSession, address: str, job: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        address: str,
+        job: Callable[[DataFrame], DataFrame],
+        table: str = "rows",
+    ):
         super().__init__(spark, address)
-        self._job, self._table = job, CommittedFolder(spark, self.output)
+        self._job, self._table, self._folder = job, table, CommittedFolder(spark, self.output)
 
     def read(self) -> DataFrame:
-        return self._table.read("rows") if self._table.latest() else self._job(self._no_rows())
+        if not self._folder.latest():
+            return self._job(self._no_rows())
+        return self._folder.read(self._table)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._append)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.commit({"rows": self._job(batch)}, number=batch_id)
+        self._folder.commit({self._table: self._job(batch)}, number=batch_id)
 
 
 class UpsertSink(Sink):
@@ -86,26 +95,26 @@ class UpsertSink(Sink):
     ):
         super().__init__(spark, address)
         self._key, self._batches_per_compaction = list(key), batches_per_compaction
-        self._table = CommittedFolder(spark, self.output)
+        self._folder = CommittedFolder(spark, self.output)
 
     def read(self) -> DataFrame:
-        if not self._table.latest():
+        if not self._folder.latest():
             return self._no_rows()
-        return self._newest(self._table.read("rows")).drop("batch_id")
+        return self._newest(self._folder.read("rows")).drop("batch_id")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self._table:
+        if batch_id in self._folder:
             # Its rows are stored already, but Spark rebuilds its state only by running the batch.
             batch.write.format("noop").mode("append").save()
             return
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         compacts = batch_id > 0 and batch_id % self._batches_per_compaction == 0
         if compacts:
-            rows = self._newest(rows.unionByName(self._table.read("rows")))
-        self._table.commit({"rows": rows}, number=batch_id, replaces=compacts)
+            rows = self._newest(rows.unionByName(self._folder.read("rows")))
+        self._folder.commit({"rows": rows}, number=batch_id, replaces=compacts)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._key]
