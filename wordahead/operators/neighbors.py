@@ -42,6 +42,7 @@ class CosineSearch:
     either vector is zero the score is null and the token comes last.
 
     Queries hold a ``vector`` and may hold ``excluded``, equally long lists of tokens to pass over.
+    If the table has a ``cell``, they also name the ``cells`` to search, the most promising first.
     Their other columns must tell them apart, and are carried into the result.
     """
 

@@ -17,7 +17,7 @@ def score_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vector model's prediction and loss for every distinct example of the books."""
     tables = Tables(spark, tables_dir).load("tokenizer", "vectors.matrix", "vector_model")
     sentences = keep_sentences(tables.read("book_lines")).drop("sent_at").distinct()
-    windows = token_windows(tables.spread("book_lines", sentences), tables.tokenizer)
+    windows = tables.spread("book_lines", token_windows(sentences, tables.tokenizer))
     feed = Feed.through(tables.vectors, windows)
     return score(feed, tables.vector_model, ["prediction", "loss"]).drop("target")
 
@@ -25,7 +25,7 @@ def score_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_token_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The token model's guess and its loss for every window of the callers' sentences."""
     tables = Tables(spark, tables_dir)
-    windows = slide(tables.token_model_sentences(), "tokens")
+    windows = tables.spread("token_sentences", slide(tables.token_model_sentences(), "tokens"))
     return score(Feed(windows), tables.token_model, ["predicted", "probability", "loss"])
 
 
@@ -35,7 +35,7 @@ def layer_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     sentences = tables.token_model_sentences().select(
         "sentence_id", F.array_size("tokens").alias("time_steps"), F.col("tokens").alias("context")
     )
-    feed = Feed(sentences.where(F.col("time_steps") > 0))
+    feed = Feed(tables.spread("token_sentences", sentences.where(F.col("time_steps") > 0)))
     return score(feed, tables.token_model, ["embedded", "hidden", "probability"]).select(
         "sentence_id",
         "time_steps",
@@ -51,8 +51,9 @@ def evaluate_token_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir).load("tokenizer", "token_model")
     network, sentences = tables.token_model, tables.sentences().drop("line_no")
     windows = token_windows(sentences, tables.tokenizer, vocab_size=network.architecture.vocab_size)
+    feed = Feed(tables.spread("book_lines", windows.drop("pos")))
     return (
-        score(Feed(windows.drop("pos")), network, ["loss", "target_rank"])
+        score(feed, network, ["loss", "target_rank"])
         .groupBy("book_id")
         .agg(
             F.count("*").alias("windows"),

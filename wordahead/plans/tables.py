@@ -85,12 +85,13 @@ class Tables:
     def token_model_sentences(self) -> DataFrame:
         """``(sentence_id, tokens)`` of the callers' sentences, in the token model's vocabulary."""
         tokens = in_vocabulary(F.col("tokens"), self.token_model).alias("tokens")
-        return self.spread("token_sentences").select("sentence_id", tokens)
+        return self.read("token_sentences").select("sentence_id", tokens)
 
     def vector_model_examples(self) -> Feed:
         """The windows of the callers' sentences whose tokens all have a pretrained vector."""
-        windows = slide(self.spread("token_sentences").drop("sent_at"), "tokens")
-        return Feed.through(self.vectors, self.vectors.known_windows(windows))
+        windows = slide(self.read("token_sentences").drop("sent_at"), "tokens")
+        known = self.vectors.known_windows(windows)
+        return Feed.through(self.vectors, self.spread("token_sentences", known))
 
     def load(self, *properties: str) -> "Tables":
         """Work out some of the cached properties below side by side, instead of on first use."""
