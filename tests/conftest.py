@@ -54,7 +54,24 @@ def any_tables(request) -> str:
 
 
 @pytest.fixture
-def limit_broadcasts(spark):
+def configure(spark):
+    """Change settings of the session for one test."""
+    before = {}
+
+    def configure(settings: dict[str, str | int]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield configure
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def limit_broadcasts(configure):
     """Lower the broadcast limit for one test, so that small data takes the paths for large data."""
-    yield lambda size_bytes: spark.conf.set(BROADCAST_LIMIT_SETTING, size_bytes)
-    spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    return lambda size_bytes: configure({BROADCAST_LIMIT_SETTING: size_bytes})

@@ -18,12 +18,10 @@ AS_IF_LARGE = {
 
 
 @pytest.fixture
-def rows(spark):
-    for name, value in AS_IF_LARGE.items():
-        spark.conf.set(name, value)
-    yield spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id % 500) AS run_id", "id AS worker_no")
-    for name in AS_IF_LARGE:
-        spark.conf.unset(name)
+def rows(spark, configure):
+    configure(AS_IF_LARGE)
+    run_id = "if(id % 3 = 0, 0, id % 500) AS run_id"
+    return spark.range(60_000).selectExpr(run_id, "id AS worker_no")
 
 
 def splits_a_hot_key(result, capsys) -> bool:

@@ -105,7 +105,8 @@ def stream_fit_sentences(spark: SparkSession, tables_dir: str, deliveries: int =
         sink,
         deliveries,
     )
-    trained, examples = sink.network(), Feed(sentence_examples(tables.token_model_sentences()))
+    sentences = tables.spread("token_sentences", tables.token_model_sentences())
+    trained, examples = sink.network(), Feed(sentence_examples(sentences))
     losses = concurrently(
         spark, *(partial(mean_loss, examples, each) for each in (stored, trained))
     )

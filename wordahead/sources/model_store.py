@@ -9,6 +9,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, replace
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from wordahead.functions.batches import from_matrix
 from wordahead.functions.vectors import all_finite
 from wordahead.models.network import Architecture, Network, OptimizerState
-from wordahead.runtime import broadcast_limit, require_broadcastable
+from wordahead.runtime import broadcast_limit, concurrently, require_broadcastable
 from wordahead.sources.commits import Commit, CommittedFolder
 
 REQUIRED_TENSORS = ("lstm_w", "lstm_rw", "lstm_b", "out_w", "out_b")
@@ -196,13 +197,13 @@ def save_models(weights: DataFrame, root: str) -> dict[str, ModelFolder]:
     rows = weights.where(F.col("model_name").isin(list(keys))).select("model_name", *WEIGHT_COLUMNS)
     rows.withColumns(placement).write.mode("append").partitionBy(*placement).parquet(root)
 
-    folders = {name: ModelFolder(spark, f"{root}/model={key}") for name, key in keys.items()}
-    for row in descriptions:
-        details = _details(_architecture(row), OptimizerState())
-        folders[row.model_name].publish(
-            data_id, {"weights": rows.schema}, replaces=True, details=details
-        )
-    return folders
+    def publish(description: Row) -> ModelFolder:
+        folder = ModelFolder(spark, f"{root}/model={keys[description.model_name]}")
+        details = _details(_architecture(description), OptimizerState())
+        folder.publish(data_id, {"weights": rows.schema}, replaces=True, details=details)
+        return folder
+
+    return dict(zip(keys, concurrently(spark, *(partial(publish, row) for row in descriptions))))
 
 
 def _fetch(weights: DataFrame, descriptions: Sequence[Row]) -> dict[str, Network]:
