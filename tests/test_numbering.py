@@ -19,8 +19,9 @@ def skewed(spark):
     )
 
 
-@pytest.mark.parametrize("sampled", [True, False])
-def test_running_total_equals_a_window(spark, skewed, sampled):
+@pytest.mark.parametrize(("sampled", "limit"), [(True, 1 << 20), (True, 1), (False, 1)])
+def test_running_total_equals_a_window(skewed, limit_broadcasts, sampled, limit):
+    limit_broadcasts(limit)
     group = Window.partitionBy("group")
     expected = skewed.withColumns(
         {
@@ -34,7 +35,9 @@ def test_running_total_equals_a_window(spark, skewed, sampled):
     )
 
 
-def test_a_hot_group_is_numbered_without_gaps_by_many_tasks(spark, skewed):
+def test_a_hot_group_is_numbered_without_gaps_by_many_tasks(skewed, configure):
+    # As for rows whose size Spark cannot estimate until it has shuffled them.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     numbered = number_rows(skewed, "n", ["place"], ["group"])
     rows = numbered.withColumn("task", F.spark_partition_id()).collect()
     hot = sorted((row for row in rows if row.group is None), key=lambda row: row.place)

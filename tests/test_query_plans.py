@@ -1,10 +1,14 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+import uuid
 
 import pytest
 
+from wordahead.operators.corpus import Corpora, folder_manifest
 from wordahead.plans import corpus, examples, neighbors, scoring, tables, telemetry, vocabulary
+from wordahead.runtime import scratch_table
+from wordahead.sources.text_files import TextFolder
 
 
 @pytest.fixture
@@ -67,3 +71,13 @@ def test_no_cross_join_single_partition_or_row_wise_python(plan_of, job):
 
 def test_listing_files_does_not_read_their_content(plan_of):
     assert "content" not in plan_of(corpus.corpus_manifest)
+
+
+def test_a_long_listing_is_not_mistaken_for_a_small_one(spark, tmp_path, configure, capsys):
+    for number in range(2000):
+        (tmp_path / uuid.uuid4().hex).write_text(str(number))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    folder = TextFolder(spark, tmp_path)
+    manifest = scratch_table(folder_manifest("all", folder), "manifest")
+    Corpora(manifest, folder).outcomes().explain()
+    assert "Broadcast" not in capsys.readouterr().out

@@ -1,5 +1,6 @@
 """One byte-pair token per word, as column expressions."""
 
+import pickle
 from collections.abc import Callable
 from functools import cached_property, lru_cache
 
@@ -104,7 +105,7 @@ class _WordEncoder:
     """The vocabulary as tasks receive it."""
 
     def __init__(self, ranks: pa.Table, pattern: str):
-        self.ranks = ranks
+        self._packed_ranks = pickle.dumps(ranks)
         self._pattern = regex.compile(pattern)
         # tiktoken returns a part that is itself a piece without merging it, which is wrong for a
         # piece that merging never reaches. A last character that joins nothing prevents this.
@@ -112,15 +113,9 @@ class _WordEncoder:
         joining = b"".join(joined.to_numpy())
         self._stop = next((chr(byte) for byte in range(128) if byte not in joining), "")
 
-    def __hash__(self) -> int:
-        return hash(len(self.ranks))
-
-    def __eq__(self, other: "_WordEncoder") -> bool:
-        return self.ranks.equals(other.ranks) and self._pattern.pattern == other._pattern.pattern
-
     @cached_property
     def _codec(self) -> tiktoken.Encoding:
-        return _build_codec(self)
+        return _build_codec(self._packed_ranks)
 
     def _merge(self, part: str) -> list[int]:
         ids = self._codec.encode_ordinary(part + self._stop)
@@ -149,9 +144,10 @@ class _WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _build_codec(encoder: _WordEncoder) -> tiktoken.Encoding:
-    """Built once per Python worker, which drops a broadcast whenever another stage borrows it."""
-    pieces, ids = encoder.ranks["piece"].to_numpy(), encoder.ranks["token_id"].to_numpy().tolist()
+def _build_codec(packed_ranks: bytes) -> tiktoken.Encoding:
+    """Kept for a Python worker's lifetime, as its broadcasts are dropped between stages."""
+    ranks = pickle.loads(packed_ranks)
+    pieces, ids = ranks["piece"].to_numpy(), ranks["token_id"].to_numpy().tolist()
     return tiktoken.Encoding(
         "pieces", pat_str=r"(?s).+", mergeable_ranks=dict(zip(pieces, ids)), special_tokens={}
     )

@@ -76,8 +76,7 @@ class TokenVectors:
 
         A token without a vector fails the job, skips its row or gets null, as ``on_unknown`` says.
         """
-        side = self.table.toDF("_token", name)
-        side = F.broadcast(side) if self.fits else side
+        side = self.table.toDF("_token", name).hint("broadcast" if self.fits else "merge")
         how = "inner" if on_unknown == "skip" else "left"
         joined = rows.join(side, token == F.col("_token"), how).drop("_token")
         if on_unknown != "error":
@@ -135,5 +134,5 @@ class TokenVectors:
             .agg(in_order["embedding"].alias("vectors"))
         )
         vectors = F.when(F.array_size("tokens") == 0, F.array()).otherwise(F.col("vectors"))
-        joined = rows.join(matrices, "_row", "left")
+        joined = rows.join(matrices.hint("merge"), "_row", "left")
         return joined.withColumn("vectors", vectors).drop("_row", "tokens")

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from wordahead.functions.text import is_sentence, word_count
 from wordahead.functions.tokenizer import Tokenizer
@@ -17,7 +16,6 @@ from wordahead.operators.windows import WINDOW_SIZE, keep_sentences, token_windo
 NUM_SHARDS = 8
 EMBEDDING_DIM = 10
 FLOAT_BYTES = 4
-LINES_PER_SECTION = 4096
 
 
 @dataclass(frozen=True)
@@ -66,11 +64,9 @@ class ExampleBuilder:
         self, lines: DataFrame, order_by: Sequence[str], group_by: Sequence[str]
     ) -> DataFrame:
         # Lines are numbered by their window counts before they are expanded, so that the text is
-        # shuffled and not the far larger examples. A line number gives sections at no cost.
-        by_line_no = len(order_by) == 1 and isinstance(lines.schema[order_by[0]].dataType, LongType)
-        section = F.floor(F.col(order_by[0]) / LINES_PER_SECTION) if by_line_no else None
+        # shuffled and not the far larger examples.
         weight = window_count(F.col("line"), self.window_size)
-        placed = running_total(keep_sentences(lines), order_by, weight, group_by, section)
+        placed = running_total(keep_sentences(lines), order_by, weight, group_by)
         windows = token_windows(placed, self.tokenizer, self.window_size)
         return windows.withColumn("example_no", F.col("before") + F.col("pos")).drop("before")
 

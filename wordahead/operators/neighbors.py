@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from wordahead.functions.batches import extended_schema, list_lengths, to_matrix, unit_rows
 from wordahead.functions.cosine import NO_SCORE, SCALE, CosineBlock, rank_hits
 from wordahead.functions.vectors import all_finite
-from wordahead.runtime import broadcast, broadcast_limit, checkpoint, ship_package, task_count
+from wordahead.runtime import (
+    broadcast,
+    broadcast_if_small,
+    broadcast_limit,
+    checkpoint,
+    ship_package,
+    task_count,
+)
 
 NEIGHBORS = 5
 TILE_SIDE_BYTES = 8 << 20
@@ -138,7 +145,7 @@ class CosineSearch:
         spark = queries.sparkSession
         side_bytes = min(TILE_SIDE_BYTES, max(broadcast_limit(spark), 1))
         visits = queries.withColumn("cell", F.explode("cells")).withColumn("cells", F.array("cell"))
-        grid = checkpoint(
+        grid = broadcast_if_small(
             self._sizes.join(visits.groupBy("cell").count(), "cell").select(
                 "cell",
                 F.ceil(F.col("tokens") * F.col("row_bytes") / side_bytes).alias("token_slices"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordahead.functions.batches import extended_schema
-from wordahead.runtime import checkpoint, ship_package, task_count
+from wordahead.runtime import broadcast_if_small, checkpoint, ship_package, task_count
 
 
 def running_total(
@@ -26,8 +26,8 @@ def running_total(
     """Add ``before``, the weight of the group's earlier rows, and ``total``, that of all its rows.
 
     Rows weigh 1 by default. ``order_by`` must be unique within a group. ``section`` may name small
-    runs of consecutive rows by a value that never falls along that order, such as a line number
-    divided by a constant. Without it, the sections are the ranges of a sampled range partitioning.
+    runs of consecutive rows by a value that never falls along that order, such as a gapless
+    number divided by a constant. Without it, the sections are sampled ranges of the key.
     """
     columns = rows.columns
     weighed = rows.withColumn("_weight", F.lit(1 if weight is None else weight).cast("long"))
@@ -53,8 +53,12 @@ def running_total(
         (so_far - F.expr("_weight + _first")).alias("_offset"),
         F.sum("_weight").over(group).alias("total"),
     )
-    before = F.expr("_offset + _counted AS before")
-    return counted.join(offsets, "_section").select(*columns, before, "total")
+    if section is None:
+        # Without groups there is one section per task, so there is nothing to measure.
+        offsets = broadcast_if_small(offsets) if group_by else F.broadcast(offsets)
+    # An outer join keeps Spark from broadcasting the rows instead and going on in very few tasks.
+    placed = counted.join(offsets, "_section", "left")
+    return placed.select(*columns, F.expr("_offset + _counted AS before"), "total")
 
 
 def number_rows(

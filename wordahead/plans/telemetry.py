@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordahead.operators import replicas, telemetry
-from wordahead.runtime import scratch_folder
-from wordahead.sources.exports import export_parquet
+from wordahead.runtime import scratch_table
 from wordahead.plans.tables import Tables
 
 
 def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's loss curve, with one point per averaging round, stored as a table."""
     curves = telemetry.loss_curves(Tables(spark, tables_dir).read("training_stats"))
-    return export_parquet(curves, scratch_folder(spark, "history"))
+    return scratch_table(curves, "history")
 
 
 def epoch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

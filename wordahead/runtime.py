@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wordahead.sources.exports import export_parquet
 from wordahead.sources.filesystem import Location
 
 BROADCAST_LIMIT_SETTING = "spark.wordahead.broadcastLimitBytes"
@@ -55,6 +56,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` as a new table in the shared folder, and read it back.
+
+    Use it in place of ``checkpoint`` for rows whose size Spark underestimates and might therefore
+    broadcast: a checkpoint inherits its plan's estimate, while a table is judged by its files.
+    """
+    return export_parquet(rows, scratch_folder(rows.sparkSession, purpose))
+
+
 def few_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Rows that the application holds, as a DataFrame that needs no Python worker to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -97,6 +107,13 @@ def broadcast(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(value)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Checkpoint and measure one side of a join, to broadcast it if it fits and only then."""
+    rows = checkpoint(rows)
+    size_bytes = rows.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    return rows.hint("broadcast" if size_bytes <= broadcast_limit(rows.sparkSession) else "merge")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the session's Python workers."""
     package = Path(__file__).parent

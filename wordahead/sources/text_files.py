@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wordahead.functions.batches import extended_schema
 from wordahead.functions.text import decode_utf8, split_lines
-from wordahead.runtime import checkpoint, few_rows, ship_package, task_count
+from wordahead.runtime import broadcast_if_small, few_rows, scratch_table, ship_package, task_count
 from wordahead.sources.filesystem import Location
 
 CHUNK_BYTES = 4 << 20
@@ -67,7 +67,7 @@ class TextFolder:
     def files(self) -> DataFrame:
         """``(file_path, file_bytes)`` of every file whose name starts with neither ``_`` nor ``.``.
 
-        Subfolders are listed in parallel. The listing is checkpointed, so a retried task sees the
+        Subfolders are listed in parallel. The listing is written down, so a retried task sees the
         same files even while the folder is being added to.
         """
         if self._only_file:
@@ -76,7 +76,7 @@ class TextFolder:
             F.lit("").alias("file_path"), F.lit(None).cast("long").alias("file_bytes")
         )
         top_level = self._open_folders(start, recursive=False).repartition(task_count(self.spark))
-        return checkpoint(self._open_folders(top_level, recursive=True))
+        return scratch_table(self._open_folders(top_level, recursive=True), "listing")
 
     def lines(self, files: DataFrame | None = None) -> DataFrame:
         """``(file_path, line_no, line)`` for ``files``, or for the whole tree.
@@ -96,7 +96,7 @@ class TextFolder:
             (F.col("chunk_start") + self.chunk_bytes).alias("chunk_start"),
             F.sum("line_count").over(so_far).alias("first_line_no"),
         )
-        placed = chunks.join(offsets, ["file_path", "chunk_start"], "left")
+        placed = chunks.join(broadcast_if_small(offsets), ["file_path", "chunk_start"], "left")
         return self.chunk_lines(placed.fillna({"first_line_no": 0})).drop("file_bytes")
 
     def text(self) -> DataFrame:
