@@ -1,21 +1,21 @@
 """Document fingerprints made of closed syncmers, in built-in functions only.
 
-A k-mer (k consecutive UTF-8 bytes) is a closed syncmer if the smallest of its s-mers is its first
-or its last one (Edgar, 2021). S-mers are ordered by a hash, and the leftmost wins a tie. The choice
-looks at nothing outside the k-mer, so a passage has the same anchors wherever it is copied to.
-About ``2 / (k - s + 1)`` of all k-mers are chosen, and at least one in any ``2k - s`` bytes.
+A k-mer (k consecutive UTF-8 bytes) is a closed syncmer if the smallest of its s-mers, in the order
+of a hash, stands at its start or at its end (Edgar, 2021). The choice looks at nothing outside the
+k-mer, so a passage has the same anchors wherever it is copied to. About ``2 / (k - s + 1)`` of all
+k-mers are chosen, and at least one in any ``2k - s`` bytes.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordahead.llm.frames import let, utf8
+from wordahead.llm.frames import let, unpacked, utf8
 from wordahead.operators.skew import splittable
 
-_LOW_HALF = (1 << 32) - 1
+K_MERS_PER_CHUNK = 2048
 
 
 @dataclass(frozen=True)
@@ -27,80 +27,98 @@ class Syncmers:
         if not 0 < self.s < self.k:
             raise ValueError("syncmers need 0 < s < k")
 
-    def anchors(self, text: Column | str) -> Column:
-        """``array<struct<offset, hash>>``: each syncmer's byte offset and XXH64, in text order.
+    def anchors(
+        self, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
+    ) -> DataFrame:
+        """``(doc_id, offset, hash)``: the byte offset and the XXH64 of every syncmer of every row.
 
-        A null or empty text has no anchors. One too short to hold a syncmer is its own anchor.
+        Null texts and texts of fewer than k bytes have none.
         """
-
-        def anchor(offset: Column, content: Column) -> Column:
-            return F.struct(offset.alias("offset"), F.xxhash64(content).alias("hash"))
-
-        def of_bytes(data: Column) -> Column:
-            def at(offsets: Column) -> Column:
-                found = F.transform(offsets, lambda i: anchor(i, F.substring(data, i + 1, self.k)))
-                too_short = (F.size(offsets) == 0) & (F.length(data) > 0)
-                return F.when(too_short, F.array(anchor(F.lit(0), data))).otherwise(found)
-
-            return let(self._offsets(data), at)
-
-        return let(utf8(text), of_bytes)
-
-    def fingerprint(self, text: Column | str) -> Column:
-        """The set of a text's anchors: the upper 32 bits of their hashes, distinct and sorted."""
-        halves = F.transform(self.anchors(text), lambda a: F.shiftright(a["hash"], 32).cast("int"))
-        return F.sort_array(F.array_distinct(halves))
-
-    def _offsets(self, data: Column) -> Column:
-        reach = self.k - self.s
-
-        def rank(offset: Column) -> Column:
-            """An s-mer's hash, with its offset in the low bits to break ties."""
-            order = F.hash(F.substring(data, offset + 1, self.s)).cast("long")
-            return F.shiftleft(order, 32).bitwiseOR(offset)
-
-        def offsets_with_minimum_at(ranks: Column, edge: int) -> Column:
-            def beats_the_rest(own: Column, i: Column) -> Column:
-                # Nested so that the test ends at the first smaller s-mer, after a few comparisons.
-                others = (step - edge for step in range(reach + 1) if step != edge)
-                tests = [own < F.get(ranks, i + step) for step in others]
-                return reduce(lambda rest, test: test & rest, tests)
-
-            minima = F.filter(ranks, beats_the_rest)
-            return F.transform(minima, lambda own: own.bitwiseAND(_LOW_HALF).cast("int") - edge)
-
-        def closed(ranks: Column) -> Column:
-            edges = (offsets_with_minimum_at(ranks, edge) for edge in (0, reach))
-            return F.sort_array(F.concat(*edges))
-
-        offsets = F.sequence(F.lit(0), F.greatest(F.length(data) - self.s, F.lit(0)))
-        return let(F.transform(offsets, rank), closed)
+        texts = documents.select(F.col(id_column).alias("doc_id"), utf8(text_column).alias("data"))
+        return self._k_mers(texts).where("is_closed").select("doc_id", "offset", "hash")
+
+    def fingerprints(
+        self, documents: DataFrame, key: Sequence[str] = ("doc_id",), text_column: str = "text"
+    ) -> DataFrame:
+        """One row for each key, with a ``fingerprint`` in place of its text.
+
+        A fingerprint is the sorted set of the upper 32 bits of the anchors' hashes. A text too
+        short to hold a syncmer is its own only anchor; a null text is an empty one. Rows with the
+        same key, null included, pool their anchors. Texts are never shuffled, and fingerprints are
+        not either if the rows are already partitioned by a part of the key.
+        """
+        keys = {f"key_{number}": name for number, name in enumerate(key)}
+        others = (F.col(f"`{name}`") for name in documents.drop(text_column).columns)
+        whole = _upper_half(F.xxhash64(utf8(text_column)))
+        texts = documents.select(
+            *(F.col(name).alias(alias) for alias, name in keys.items()),
+            F.struct(F.struct(*others).alias("row"), whole.alias("whole")).alias("about"),
+            utf8(text_column).alias("data"),
+        )
+        # The first k-mer of each text carries its other columns, so that the rest stay narrow.
+        is_first, is_closed = F.col("offset") == 0, F.col("is_closed")
+        chosen = self._k_mers(texts).where(is_first | is_closed).select(
+            *keys,
+            F.when(is_first, F.col("about")).alias("about"),
+            F.when(is_closed, _upper_half(F.col("hash"))).alias("anchor"),
+        )
+        pooled = chosen.groupBy(*keys).agg(
+            F.first("about", ignorenulls=True).alias("about"),
+            F.sort_array(F.collect_set("anchor")).alias("anchors"),
+        )
+        fingerprint = F.when(F.size("anchors") > 0, F.col("anchors")).otherwise(F.array("whole"))
+        return unpacked(pooled.select("about.*", "anchors"), {"fingerprint": fingerprint})
+
+    def _k_mers(self, texts: DataFrame) -> DataFrame:
+        """Replace ``data`` by one row of ``(offset, hash, is_closed)`` per k-mer, one at least.
+
+        K-mers are rows rather than array elements because rows go through generated code, which is
+        several times faster here than array lambdas. Chunks keep the arrays of long texts small.
+        """
+        reach, place = self.k - self.s, F.col("place")
+
+        def starts(column: str, length: int, step: int = 1) -> Column:
+            last = F.greatest(F.length(column) - (length - 1), F.lit(1))
+            return F.sequence(F.lit(1), last, F.lit(step))
+
+        def chunk(start: Column) -> Column:
+            return F.substring("data", start, K_MERS_PER_CHUNK + self.k - 1)
+
+        def rank(start: Column) -> Column:
+            return F.hash(F.substring("chunk", start, self.s))
+
+        chunks = F.transform(starts("data", self.k, K_MERS_PER_CHUNK), chunk)
+        k_mers = (
+            texts.select("*", F.posexplode(chunks).alias("chunk_no", "chunk"))
+            .withColumn("ranks", F.transform(starts("chunk", self.s), rank))
+            .withColumn("place", F.explode(starts("chunk", self.k)))
+        )
+        smallest = F.array_min(F.slice("ranks", place, reach + 1))
+        at_edges = F.least(F.get("ranks", place - 1), F.get("ranks", place + (reach - 1)))
+        return k_mers.select(
+            *texts.drop("data").columns,
+            (F.col("chunk_no") * K_MERS_PER_CHUNK + place - 1).alias("offset"),
+            F.xxhash64(F.substring("chunk", place, self.k)).alias("hash"),
+            ((F.size("ranks") > reach) & (smallest == at_edges)).alias("is_closed"),
+        )
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:
-    """The Jaccard similarity of two fingerprints; 1 if both are empty."""
-
-    def jaccard(shared: Column) -> Column:
-        return F.coalesce(F.try_divide(shared, F.size(left) + F.size(right) - shared), F.lit(1.0))
-
-    return let(F.size(F.array_intersect(left, right)), jaccard)
+    """The Jaccard similarity of two fingerprints."""
+    shared = F.size(F.array_intersect(left, right))
+    return let(shared, lambda count: count / (F.size(left) + F.size(right) - count))
 
 
 def to_hex(fingerprint: Column | str) -> Column:
     """A fingerprint as text, with eight hexadecimal digits for each anchor."""
 
-    def digits(half: Column) -> Column:
-        return F.lpad(F.hex(half.bitwiseAND(_LOW_HALF)), 8, "0")
+    def digits(anchor: Column) -> Column:
+        return F.lpad(F.hex(anchor.bitwiseAND(0xFFFFFFFF)), 8, "0")
 
     return F.lower(F.array_join(F.transform(fingerprint, digits), ""))
 
 
-def trace_passages(
-    documents: DataFrame,
-    syncmers: Syncmers = Syncmers(),
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
+def trace_passages(anchors: DataFrame) -> DataFrame:
     """Match passages by position to the place where the corpus first has them.
 
     Each anchor is paired with its first occurrence only, so a passage in many documents gives one
@@ -108,10 +126,7 @@ def trace_passages(
     the byte offsets ``first_anchor``, ``last_anchor`` and ``origin_offset``, and ``n_anchors``.
     Rows without an id are left out, and repeated rows count once.
     """
-    anchors = documents.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).alias("doc_id"), F.inline(syncmers.anchors(text_column))
-    )
-    place = F.struct("doc_id", "offset")
+    anchors, place = anchors.dropna(), F.struct("doc_id", "offset")
     origins = anchors.groupBy("hash").agg(F.min(place).alias("origin"))
     matches = anchors.join(splittable(origins), "hash").where(place != F.col("origin"))
     shift = (F.col("offset") - F.col("origin.offset")).alias("shift")
@@ -122,3 +137,7 @@ def trace_passages(
         F.count_distinct("offset").alias("n_anchors"),
     )
     return passages.drop("shift")
+
+
+def _upper_half(value: Column) -> Column:
+    return F.shiftright(value, 32).cast("int")
