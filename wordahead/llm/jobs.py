@@ -1,14 +1,19 @@
 """Ready-made corpus jobs. Each takes ``(spark, tables_dir)`` and runs over a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordahead.llm import licenses, mixing, warc
+from wordahead.llm import bpe, licenses, mixing, simhash, warc
+from wordahead.llm.quality import QualityClassifier
 from wordahead.plans.tables import Tables
 from wordahead.runtime import scratch_folder
 
 # Square roots of the sizes: small sources gain on large ones, but do not overtake them.
 SOURCE_WEIGHTS = mixing.tempered_weights(0.5)
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,11 +28,40 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).spread("documents", documents)
 
 
+def is_held_out() -> Column:
+    """True for the third of the documents whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def fit_quality(documents: DataFrame, tables_dir: str) -> QualityClassifier:
+    labels = read_table(documents.sparkSession, tables_dir, "labels")
+    return QualityClassifier.fit(documents, labels.where(~is_held_out()))
+
+
+def load_codec(tokenizer_dir: str | None = None) -> bpe.BytePairCodec:
+    """The jobs' tokenizer, from the given folder or else the one that TOKENIZER_DIR names."""
+    return bpe.BytePairCodec.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One shuffled epoch of the documents, with each source repeated or thinned to its weight."""
     return mixing.mix_sources(read_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS)
 
 
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id in its group of near duplicates."""
+    groups = simhash.near_duplicate_groups(read_documents(spark, tables_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn quality from two thirds of the labels, and score every document."""
+    documents = read_documents(spark, tables_dir)
+    scored = fit_quality(documents, tables_dir).score(documents)
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def warc_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the pages as WARC records, and describe each record as it is read back."""
     archive = warc.Archive(spark, scratch_folder(spark, "warc"))
@@ -47,3 +81,15 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that each document states, and the sentences that show them."""
     scanned = licenses.scan_licenses(read_documents(spark, tables_dir))
     return scanned.select("doc_id", "license_status", "licenses", "sentence_ids")
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode and decode every document; give its token count and digests of both results."""
+    documents = read_documents(spark, tables_dir).select("doc_id", "text")
+    spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return bpe.encode(documents, load_codec(), decoded=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
