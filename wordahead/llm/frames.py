@@ -15,6 +15,16 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def digest(content: Column) -> Column:
+    """128 bits of SHA-256, which stand for the content in joins and groupings."""
+    return F.unhex(F.left(F.sha2(content, 256), F.lit(32)))
+
+
+def document_key(doc_id: Column, text: Column) -> Column:
+    """A join key ordered like the id. It matches null ids, and parts texts that share an id."""
+    return F.struct(doc_id.alias("id"), F.hash(text).alias("variant"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if a lambda in ``body`` refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -28,10 +38,12 @@ def packed(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unpacked(rows: DataFrame, added: dict[str, Column] | None = None) -> DataFrame:
     """Undo ``packed``. Each ``added`` column replaces its namesake or else comes last."""
-    names = rows.schema["row"].dataType.names
+    names, added = rows.schema["row"].dataType.names, added or {}
+    # Added columns are computed apart, or their lambdas would see the caller's columns first.
+    values = (column.alias(f"added_{name}") for name, column in added.items())
     columns = {name.lower(): F.col("row").getField(name).alias(name) for name in names}
-    columns |= {name.lower(): column.alias(name) for name, column in (added or {}).items()}
-    return rows.select(*columns.values())
+    columns |= {name.lower(): F.col(f"added_{name}").alias(name) for name in added}
+    return rows.select("row", *values).select(*columns.values())
 
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordahead.llm import bpe, licenses, mixing, simhash, warc
+from wordahead.llm.embedding_dedup import EmbeddingDedup
+from wordahead.llm.frames import utf8
+from wordahead.llm.line_dedup import LineDedup
 from wordahead.llm.quality import QualityClassifier
+from wordahead.llm.substring_dedup import SubstringDedup
 from wordahead.plans.tables import Tables
 from wordahead.runtime import scratch_folder
 
@@ -54,6 +58,11 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates with the same label, and the group they form."""
+    return EmbeddingDedup().apply(read_table(spark, tables_dir, "embeddings"))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn quality from two thirds of the labels, and score every document."""
     documents = read_documents(spark, tables_dir)
@@ -62,6 +71,19 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
+def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document loses when all repeats of 200 bytes or more are cut out."""
+    documents = read_documents(spark, tables_dir).select("doc_id", "text")
+    n_bytes = F.length(utf8("text")).cast("long")
+    return SubstringDedup().apply(documents).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def warc_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive the pages as WARC records, and describe each record as it is read back."""
     archive = warc.Archive(spark, scratch_folder(spark, "warc"))
@@ -73,7 +95,6 @@ def warc_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
         warc.base32_sha1(F.col("payload")).alias("payload_digest"),
         warc.header_field(record, "WARC-Type").alias("record_type"),
         warc.page_of(warc.header_field(record, "WARC-Refers-To")).alias("refers_to"),
-        F.length(record).cast("long").alias("record_bytes"),
     )
 
 
@@ -83,6 +104,12 @@ def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scanned.select("doc_id", "license_status", "licenses", "sentence_ids")
 
 
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the lines that an earlier line equals, or misses by two edits."""
+    documents = read_documents(spark, tables_dir).select("doc_id", "text")
+    return LineDedup().apply(documents).withColumn("n_removed", F.size("removed_lines"))
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document; give its token count and digests of both results."""
     documents = read_documents(spark, tables_dir).select("doc_id", "text")
