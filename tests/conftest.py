@@ -35,6 +35,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_tables(request) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables", "sf0.001"))
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tests.awkward_tables import SENTENCE
 from tests.support import assert_same_rows
 from wordahead.models.network import OptimizerState, new_token_model, new_vector_model
+from wordahead.operators.corpus import Corpora
+from wordahead.operators.examples import example_count
 from wordahead.plans.tables import Tables
 from wordahead.runtime import few_rows
 from wordahead.sources.commits import CommittedFolder
@@ -20,6 +22,7 @@ from wordahead.sources.model_store import ModelFolder, load_network, save_models
 from wordahead.sources.text_files import TextFolder
 
 EXAMPLES = "id long, features array<array<float>>, label array<float>, shard long"
+MANIFEST = "dataset string, file_no long, file_path string, status string"
 BOOK_LINES = "book_id long, line_no long, line string"
 
 
@@ -57,6 +60,41 @@ def test_new_shards_replace_the_old_and_leave_other_files_alone(spark, tmp_path)
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_rewriting_a_dataset_keeps_the_others_and_leaves_no_old_shards(spark, tmp_path, builder):
+    (tmp_path / "text").mkdir()
+    for name, sentences in ("long", 9), ("short", 2), ("blank", 0):
+        (tmp_path / "text" / name).write_text(f"{SENTENCE}\ntoo short\n" * sentences)
+    folder = TextFolder(spark, tmp_path / "text", chunk_bytes=100)
+
+    def write(store: ShardStore, files: dict[str, str]) -> dict[str, int]:
+        listed = [(dataset, 0, name, "ok") for dataset, name in files.items()]
+        corpora = Corpora(few_rows(spark, listed, MANIFEST), folder, example_count)
+        store.write_corpora(corpora, builder, num_shards=2)
+        return dict(store.examples().groupBy("dataset").count().collect())
+
+    # So many datasets that some share a bucket with the first.
+    store, datasets = ShardStore(spark, tmp_path / "store"), list(map(str, range(30)))
+    assert write(store, dict.fromkeys(datasets, "long")) == dict.fromkeys(datasets, 36)
+    others = store.examples().where("dataset NOT IN (0, 1)").toArrow()
+    in_order = others.sort_by([(name, "ascending") for name in ("dataset", "line_no", "pos")])
+    assert in_order["shard"].to_pylist() == ([0] * 18 + [1] * 18) * 28
+
+    counts = write(store, {"0": "short", "1": "blank"})
+    assert counts == dict.fromkeys(datasets[2:], 36) | {"0": 8}
+    assert_same_rows(store.examples().where("dataset NOT IN (0, 1)"), others)
+    assert spark.read.parquet(str(store)).count() == sum(counts.values()) and not store.superseded()
+
+    later_run = ShardStore(spark, tmp_path / "store")
+    assert write(later_run, {"0": "short"}) == counts and len(later_run.superseded()) == 1
+
+
+def test_numbering_a_corpus_shuffles_no_text(spark, tmp_path):
+    manifest = few_rows(spark, [("corpus", 0, "file", "ok")], MANIFEST)
+    lines = Corpora(manifest, TextFolder(spark, tmp_path), example_count).weighed_lines(F.lit(0))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[: plan.index("MapInArrow fetch")]
+
+
 def test_reading_an_absent_store_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ShardStore(spark, tmp_path / "gone").examples()

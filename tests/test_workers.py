@@ -58,7 +58,7 @@ def test_vector_gradient_matches_finite_differences(time_steps):
 def test_token_gradient_matches_finite_differences_for_mixed_lengths():
     network = new_token_model(vocab_size=6, embedding_dim=2, hidden_size=3).astype("float64")
     examples = [([1], 2), ([3, 1, 1, 4, 0, 3], 5), ([4, 4], 2), ([0, 3], 0)]
-    worker = TokenWorker(network, ONE_WHOLE_STEP, np.random.default_rng(0))
+    worker = TokenWorker(network, ONE_WHOLE_STEP)
     losses = worker.step(*sequences_of(examples), np.arange(8)[:, None])
     assert losses[0] / 4 == pytest.approx(plain.mean_loss(tensors_of(network), examples))
     expected = finite_differences(network, examples)
@@ -94,25 +94,20 @@ def test_vector_workers_take_sequences_of_mixed_lengths(count):
         assert averaged[name] == pytest.approx(values, abs=1e-12)
 
 
-def test_sampled_softmax_follows_the_whole_softmax_on_average():
-    network = new_token_model(vocab_size=300, embedding_dim=2, hidden_size=3).astype("float64")
-    network["out_b"][:] = np.random.default_rng(0).normal(size=300)
-    batch = (*sequences_of([([1, 2], 3), ([4], 3), ([5, 6], 7)]), np.arange(3)[:, None])
-
-    def change(samples: int | None, seed: int) -> np.ndarray:
-        settings = replace(ONE_WHOLE_STEP, softmax_samples=samples)
-        worker = TokenWorker(network, settings, np.random.default_rng(seed))
-        worker.step(*batch)
-        return changes_of(worker, network)
-
-    whole, sampled = change(None, 0), np.mean([change(100, seed) for seed in range(500)], axis=0)
-    assert np.linalg.norm(sampled - whole) < 0.02 * np.linalg.norm(whole)
+def test_a_gradient_that_would_overflow_is_rescaled_and_applied():
+    network = new_token_model(vocab_size=6, embedding_dim=2, hidden_size=64)
+    # Recurrent weights this large make the gradient grow with every step back.
+    network["lstm_rw"][:] *= 60
+    worker = TokenWorker(network, replace(ONE_WHOLE_STEP, max_gradient_norm=0.01))
+    worker.step(*sequences_of([([1, 2] * 1500, 3)]), np.zeros((1, 1), int))
+    step = tensors_of(replace(network, weights=changes_of(worker, network)))
+    assert list(map(np.linalg.norm, step.values())) == pytest.approx([0.01] * 6, rel=0.01)
 
 
 def test_clipping_bounds_each_tensors_step():
     network = new_token_model(vocab_size=6, embedding_dim=2, hidden_size=3).astype("float64")
     settings = replace(ONE_WHOLE_STEP, max_gradient_norm=1e-3)
-    worker = TokenWorker(network, settings, np.random.default_rng(0))
+    worker = TokenWorker(network, settings)
     worker.step(*sequences_of([([1, 2], 3)]), np.zeros((1, 1), int))
     step = tensors_of(replace(network, weights=changes_of(worker, network)))
     assert max(map(np.linalg.norm, step.values())) == pytest.approx(1e-3)

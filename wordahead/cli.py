@@ -6,19 +6,22 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wordahead import plans
 from wordahead.config import RunConfig
-from wordahead.models.recipes import train_on_store, train_on_text
+from wordahead.models.recipes import TextSource, pretrain_on_text, train_on_store, train_on_text
 from wordahead.operators.corpus import Corpora, folder_manifest
-from wordahead.operators.examples import ExampleBuilder
+from wordahead.operators.examples import ExampleBuilder, example_count
 from wordahead.plans.tables import Tables
 from wordahead.runtime import checkpoint, scratch_folder
 from wordahead.sources.example_store import ShardStore
-from wordahead.sources.text_files import TextFolder
+from wordahead.sources.path_patterns import PathPatterns
+from wordahead.sources.task_files import split_address
+from wordahead.sources.text_files import ListedFiles, TextFolder
 from wordahead.streaming.corpus import example_sink, new_files
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -50,23 +53,40 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def _pretrain(options: argparse.Namespace) -> None:
+    """learn token vectors from text, and save them as a folder of pretrained tables"""
+    config, spark = _config(options), _session()
+    text, tokenizer = _text(spark, options), Tables(spark, options.vocabulary).tokenizer
+    if not pretrain_on_text(text, options.output, tokenizer, config.window_size, config.pretraining):
+        raise ValueError(f"{options.input} holds no line that is long enough to train on")
+
+
 def _train(options: argparse.Namespace) -> None:
-    """train a new next-vector model on a folder of text"""
+    """train a new next-vector model on text"""
     config, spark = _config(options), _session()
-    folder, tables = TextFolder(spark, options.input), Tables(spark, options.pretrained)
-    if not train_on_text(folder, options.output, tables.tokenizer, tables.vectors, config):
+    text, tables = _text(spark, options), Tables(spark, options.pretrained)
+    if not train_on_text(text, options.output, tables.tokenizer, tables.vectors, config):
         raise ValueError(f"{options.input} holds no line that is long enough to train on")
 
 
 def _materialize(options: argparse.Namespace) -> None:
-    """store the examples of a folder's files as numbered shards"""
+    """store the examples of a dataset as numbered shards, beside those of other datasets"""
     config, spark = _config(options), _session()
     folder = TextFolder(spark, options.input)
-    manifest = folder_manifest(options.dataset, folder, options.files)
-    corpora = Corpora(checkpoint(manifest), folder)
+    addresses = options.files and [
+        name if split_address(name)[2].startswith("/") else f"{folder.root}/{name}"
+        for name in options.files
+    ]
+    corpora = Corpora(
+        checkpoint(folder_manifest(options.dataset, folder, addresses)),
+        ListedFiles(spark) if addresses else folder,
+        partial(example_count, window_size=config.window_size),
+    )
     corpora.report(scratch_folder(spark, "corpus-report"))
-    builder = _builder(spark, options, config)
-    ShardStore(spark, options.output).write_corpora(corpora.lines(), builder, config.num_shards)
+    store = ShardStore(spark, options.output)
+    store.write_corpora(corpora, _builder(spark, options, config), config.num_shards)
+    for address in store.superseded():
+        print(f"no longer needed: {address}")
 
 
 def _train_stored(options: argparse.Namespace) -> None:
@@ -91,7 +111,10 @@ def _run(options: argparse.Namespace) -> None:
     """run a ready-made job on a folder of tables and write its result as Parquet"""
     if options.job not in jobs():
         raise LookupError(f"there is no job named {options.job}; the command 'jobs' lists them")
-    jobs()[options.job](_session(), options.input).write.parquet(options.output)
+    job, saving = jobs()[options.job], {"output": options.save_to} if options.save_to else {}
+    if saving and "output" not in job.__annotations__:
+        raise ValueError(f"the job {options.job} has nothing to save")
+    job(_session(), options.input, **saving).write.parquet(options.output)
 
 
 def _jobs(options: argparse.Namespace) -> None:
@@ -108,6 +131,12 @@ def _config(options: argparse.Namespace) -> RunConfig:
     return RunConfig.from_toml(options.settings.read_text()) if options.settings else RunConfig()
 
 
+def _text(spark: SparkSession, options: argparse.Namespace) -> TextSource:
+    if options.patterns is None:
+        return TextFolder(spark, options.input)
+    return PathPatterns(spark, [options.input, *options.patterns])
+
+
 def _builder(spark: SparkSession, options: argparse.Namespace, config: RunConfig) -> ExampleBuilder:
     tables = Tables(spark, options.pretrained)
     return ExampleBuilder(tables.tokenizer, tables.vectors, config.window_size)
@@ -116,12 +145,13 @@ def _builder(spark: SparkSession, options: argparse.Namespace, config: RunConfig
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wordahead")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in (_train, _materialize, _train_stored, _watch, _run, _jobs):
+    for function in (_pretrain, _train, _materialize, _train_stored, _watch, _run, _jobs):
         name = function.__name__.strip("_").replace("_", "-")
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
         command.set_defaults(command=function)
         if function is _run:
             command.add_argument("job")
+            command.add_argument("--save-to", help="the folder for the job's model or examples")
         if function is not _jobs:
             command.add_argument("input", help="the folder to read, local or on the cluster")
             command.add_argument("output", help="the folder to write, local or on the cluster")
@@ -133,9 +163,23 @@ def _parser() -> argparse.ArgumentParser:
                 required=True,
                 help="the folder that holds bpe_ranks.parquet and token_vectors.parquet",
             )
+        if function is _pretrain:
+            command.add_argument(
+                "--vocabulary", required=True, help="the folder that holds bpe_ranks.parquet"
+            )
+        if function in (_pretrain, _train):
+            command.add_argument(
+                "--patterns",
+                nargs="*",
+                help="take the input, and any given here, as wildcard patterns, and unpack files",
+            )
         if function is _materialize:
             command.add_argument("--dataset", default="corpus", help="the corpus's name")
-            command.add_argument("--files", nargs="+", help="read only these files, in this order")
+            command.add_argument(
+                "--files",
+                nargs="+",
+                help="read only these, in this order: names in the input folder, or full addresses",
+            )
         if function is _watch:
             command.add_argument("--every", help="keep watching at this interval, e.g. '1 minute'")
     return parser

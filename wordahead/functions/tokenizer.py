@@ -10,10 +10,10 @@ import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, LongType
 
 from wordahead.functions.batches import cut_into_lists, list_lengths
-from wordahead.functions.text import only_spaces
+from wordahead.functions.text import decode_utf8, only_spaces
 from wordahead.runtime import broadcast, require_broadcastable
 
 # The published cl100k_base pattern, which cuts text into the parts that are merged separately.
@@ -46,12 +46,16 @@ class Tokenizer:
         if size_bytes is None:
             raise ValueError("the byte-pair vocabulary is empty")
         require_broadcastable(spark, size_bytes, "the byte-pair vocabulary")
-        self._encoder = broadcast(
-            spark, _WordEncoder(ranks.select("token_id", "piece").toArrow(), pattern)
-        )
+        self.ranks = ranks.select("token_id", "piece")
+        self._encoder = broadcast(spark, _WordEncoder(self.ranks.toArrow(), pattern))
         self.vocab_size = vocab_size
         self.fallback_id = fallback_id
 
+    @property
+    def broadcast_ranks(self) -> DataFrame:
+        """The measured vocabulary as the side of a join, in which a frequent token is no hot key."""
+        return F.broadcast(self.ranks)
+
     def encoding(self, word: Column) -> Column:
         """All ids of a word's encoding, in order."""
         encoder = self._encoder
@@ -84,6 +88,20 @@ class Tokenizer:
         # Whole lines reach Python faster than arrays of words, so they are split there.
         return F.when(only_spaces(line), F.array()).otherwise(tokenize_lines(F.rtrim(line)))
 
+    def spell(self, tokens: Column) -> Column:
+        """The pieces of some tokens, read as UTF-8 and parted by spaces."""
+        encoder = self._encoder
+
+        @F.arrow_udf(BinaryType())
+        def join_pieces(lists: pa.Array) -> pa.Array:
+            ranks = encoder.value.ranks
+            pieces = ranks["piece"].take(pc.index_in(lists.flatten(), ranks["token_id"]))
+            known = lists.value_parent_indices().filter(pieces.is_valid())
+            counts = np.bincount(known, minlength=len(lists))
+            return pc.binary_join(cut_into_lists(pieces.drop_null().combine_chunks(), counts), b" ")
+
+        return decode_utf8(join_pieces(tokens))
+
     def _word_tokenizer(self, vocab_size: int) -> Callable[[pa.Array], pa.Array]:
         encoder, fallback_id = self._encoder, self.fallback_id
 
@@ -113,6 +131,10 @@ class _WordEncoder:
         joining = b"".join(joined.to_numpy())
         self._stop = next((chr(byte) for byte in range(128) if byte not in joining), "")
 
+    @property
+    def ranks(self) -> pa.Table:
+        return pickle.loads(self._packed_ranks)
+
     @cached_property
     def _codec(self) -> tiktoken.Encoding:
         return _build_codec(self._packed_ranks)

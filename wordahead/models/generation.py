@@ -74,9 +74,9 @@ def closest_tokens(
 def continue_by_probability(
     contexts: DataFrame, network: Network, steps: int = NEW_WORDS
 ) -> DataFrame:
-    """Replace ``context`` by ``(step, token_id, score)``, always taking the most probable token.
+    """Replace ``context`` by an array of ``choices``, always taking the most probable token.
 
-    The score is that token's probability.
+    A choice holds the ``token_id`` and, as its ``score``, that token's probability.
     """
     shared = share_network(contexts.sparkSession, network.astype("float64"))
 
@@ -111,7 +111,8 @@ def continue_by_closeness(
         best = rank_hits(rows, token_ids, cosines) == 1
         return token_ids[best], cosines[best]
 
-    return _continue_in_tasks(contexts, choose, steps, rows_at_once(network))
+    continued = _continue_in_tasks(contexts, choose, steps, rows_at_once(network))
+    return _numbered_rows(continued, "choices", "step")
 
 
 def _continue_in_tasks(contexts: DataFrame, choose: Chooser, steps: int, at_once: int) -> DataFrame:
@@ -134,7 +135,7 @@ def _continue_in_tasks(contexts: DataFrame, choose: Chooser, steps: int, at_once
         return [cut_into_lists(choices, np.full(len(known), steps))]
 
     added = "choices array<struct<token_id: long, score: double>>"
-    return _numbered_rows(derive_columns(contexts, generate, added, ["context"]), "choices", "step")
+    return derive_columns(contexts, generate, added, ["context"])
 
 
 def _continue_by_joins(

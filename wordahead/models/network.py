@@ -18,6 +18,7 @@ from wordahead.functions.batches import from_matrix, list_lengths, to_matrix
 
 VECTOR_MODEL_UNITS = 256
 TOKEN_MODEL_UNITS = 128
+LEFT_OUT_BIAS = -1e4
 
 
 @dataclass(frozen=True)
@@ -101,16 +102,20 @@ class Network:
 
     def to_rows(self) -> pa.Table:
         """``(tensor, row_no, vals)`` for every row of every tensor."""
-        return pa.concat_tables(
-            pa.table(
-                {
-                    "tensor": pa.repeat(tensor, rows),
-                    "row_no": np.arange(rows, dtype=np.int32),
-                    "vals": from_matrix(self[tensor]),
-                }
-            )
-            for tensor, (rows, _) in self.architecture.shapes.items()
-        )
+        return pa.concat_tables(_rows(tensor, self[tensor]) for tensor in self.architecture.shapes)
+
+    def upper_layers_by_token(self) -> pa.Table:
+        """``to_rows`` of a token model without its embedding, and with outputs numbered by token.
+
+        A token that the softmax leaves out has no row in ``out_w``, and in ``out_b`` a bias so low
+        that it gets no probability.
+        """
+        tokens = self.token_of(np.arange(self.architecture.output_size))
+        biases = np.full((1, self.architecture.vocab_size), LEFT_OUT_BIAS, self.weights.dtype)
+        biases[:, tokens] = self["out_b"]
+        lstm = (_rows(tensor, self[tensor]) for tensor in ("lstm_w", "lstm_rw", "lstm_b"))
+        outputs = _rows("out_w", self["out_w"], tokens), _rows("out_b", biases)
+        return pa.concat_tables([*lstm, *outputs])
 
     @classmethod
     def from_rows(cls, architecture: Architecture, rows: pa.Table) -> "Network":
@@ -153,6 +158,12 @@ def new_token_model(
     return replace(network, output_tokens=output_tokens)
 
 
+def _rows(tensor: str, matrix: np.ndarray, numbers: np.ndarray | None = None) -> pa.Table:
+    numbers = np.arange(len(matrix)) if numbers is None else numbers
+    columns = pa.repeat(tensor, len(matrix)), numbers.astype(np.int32), from_matrix(matrix)
+    return pa.table(list(columns), names=["tensor", "row_no", "vals"])
+
+
 def _random(architecture: Architecture, deviations: Mapping[str, float], seed: int) -> Network:
     random = np.random.default_rng(seed)
     network = Network(architecture, np.zeros(architecture.parameters, np.float32))

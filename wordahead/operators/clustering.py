@@ -21,13 +21,7 @@ from wordahead.functions.vectors import is_zero
 from wordahead.operators.embeddings import TokenVectors
 from wordahead.operators.neighbors import CosineSearch
 from wordahead.operators.reduction import Arrays, sum_over_tasks
-from wordahead.runtime import (
-    broadcast,
-    broadcast_limit,
-    checkpoint,
-    require_broadcastable,
-    task_count,
-)
+from wordahead.runtime import broadcast, checkpoint, require_broadcastable, task_count
 
 CLUSTERS = 64
 SAME_DIRECTION = 1 - 1e-12
@@ -64,7 +58,8 @@ def cluster_directions(
     """Spherical k-means, with one Spark job per pass.
 
     Unlike MLlib's k-means, it refills clusters that fall empty, and it stops on what matters here:
-    when at most the share ``tolerance`` of the vectors is closer to another cluster's centre.
+    when at most the share ``tolerance`` of the vectors is closer to another cluster's centre. If
+    ``max_passes`` do not get it there, it raises an error.
     """
     spark = vectors.table.sparkSession
     require_broadcastable(spark, 16 * clusters * vectors.width, "the cluster centres")
@@ -76,12 +71,11 @@ def cluster_directions(
             if earlier is not None and found["moved"][0] <= tolerance * found["sizes"].sum():
                 return Clustering(earlier, anchors)
             centres = unit_rows(found["sums"].reshape(anchors.shape))
-            result = Clustering(anchors, centres.copy())
             empty = np.flatnonzero(found["sizes"] == 0)
-            misfits = _worst_fits(members, result, len(empty))
+            misfits = _worst_fits(members, Clustering(anchors, centres), len(empty))
             centres[empty[: len(misfits)]] = misfits
             anchors, earlier = centres, None if len(misfits) else anchors
-        return result
+        raise RuntimeError(f"the clusters have not settled after {max_passes} passes")
     finally:
         members.unpersist()
 
@@ -89,13 +83,13 @@ def cluster_directions(
 class ApproximateSearch:
     """An inverted-file search: a query is scored only against the cells closest to it.
 
-    A matrix of n tokens is cut into about sqrt(n) cells around randomly drawn tokens.
+    A matrix of n tokens is cut into ``cells``, by default sqrt(n), around randomly drawn tokens.
     """
 
-    def __init__(self, vectors: TokenVectors, seed: int = 42):
-        spark = vectors.table.sparkSession
-        most_cells = max(broadcast_limit(spark) // (16 * vectors.width), 1)
-        anchors = _random_directions(vectors, min(math.isqrt(vectors.size), most_cells), seed)
+    def __init__(self, vectors: TokenVectors, cells: int | None = None, seed: int = 42):
+        spark, cells = vectors.table.sparkSession, cells or math.isqrt(vectors.size)
+        require_broadcastable(spark, 16 * cells * vectors.width, "the cells' anchors")
+        anchors = _random_directions(vectors, cells, seed)
         # Zero vectors lie in a cell of their own, which is the last that any query turns to.
         cell = F.coalesce("cluster_no", F.lit(len(anchors)))
         spread = vectors.table.repartition(task_count(spark), "token_id")

@@ -39,7 +39,7 @@ class ExampleBuilder:
         self, lines: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = ()
     ) -> DataFrame:
         """``build``, with ``example_no`` counting each group's examples from 0."""
-        windows = self._numbered_windows(lines, order_by, group_by).drop("total")
+        windows = self._numbered_windows(self._placed(lines, order_by, group_by)).drop("total")
         return self.vectors.embed_windows(windows, self.window_size)
 
     def build_sharded(
@@ -50,27 +50,42 @@ class ExampleBuilder:
         num_shards: int = NUM_SHARDS,
     ) -> DataFrame:
         """``build``, with each group's examples cut into equal consecutive runs: its ``shard``s."""
+        return self.shard(self._placed(lines, order_by, group_by), ["shard", *group_by])
+
+    def shard(
+        self, placed: DataFrame, sort_by: Sequence[str], num_shards: int = NUM_SHARDS
+    ) -> DataFrame:
+        """``build_sharded`` for lines that know the ``example_count`` ``before`` them and in ``total``.
+
+        Sorting before the vectors are attached spares a sharded write from sorting wide rows.
+        """
         shard = quotient(F.col("example_no"), batch_size(F.col("total"), num_shards))
-        # Sorting before the vectors are attached spares a sharded write from sorting wide rows.
         windows = (
-            self._numbered_windows(lines, order_by, group_by)
+            self._numbered_windows(keep_sentences(placed))
             .withColumn("shard", shard)
-            .sortWithinPartitions("shard", *group_by, "example_no")
+            .sortWithinPartitions(*sort_by, "example_no")
             .drop("example_no", "total")
         )
         return self.vectors.embed_windows(windows, self.window_size)
 
-    def _numbered_windows(
+    def _placed(
         self, lines: DataFrame, order_by: Sequence[str], group_by: Sequence[str]
     ) -> DataFrame:
         # Lines are numbered by their window counts before they are expanded, so that the text is
         # shuffled and not the far larger examples.
         weight = window_count(F.col("line"), self.window_size)
-        placed = running_total(keep_sentences(lines), order_by, weight, group_by)
+        return running_total(keep_sentences(lines), order_by, weight, group_by)
+
+    def _numbered_windows(self, placed: DataFrame) -> DataFrame:
         windows = token_windows(placed, self.tokenizer, self.window_size)
         return windows.withColumn("example_no", F.col("before") + F.col("pos")).drop("before")
 
 
+def example_count(line: Column, window_size: int = WINDOW_SIZE) -> Column:
+    """How many examples a line gives; none if it is too short to train on."""
+    return F.when(is_sentence(line), window_count(line, window_size)).otherwise(0)
+
+
 def batch_size(total: Column, num_shards: int = NUM_SHARDS) -> Column:
     """How many consecutive examples go into one shard. The remainder spills into further shards."""
     if num_shards < 1:

@@ -28,7 +28,7 @@ from wordahead.runtime import (
 )
 
 NEIGHBORS = 5
-TILE_SIDE_BYTES = 8 << 20
+TILES_PER_TASK = 16
 HITS_AT_ONCE = 1 << 18
 QUERY_COLUMNS = ("vector", "cells", "k", "excluded")
 
@@ -143,7 +143,8 @@ class CosineSearch:
     def _tiles(self, queries: DataFrame) -> tuple[GroupedData, GroupedData]:
         """Group both sides, so each slice of a cell's queries meets each slice of its tokens."""
         spark = queries.sparkSession
-        side_bytes = min(TILE_SIDE_BYTES, max(broadcast_limit(spark), 1))
+        # A task may hold as much as a broadcast, and a tile has two sides.
+        side_bytes = max(broadcast_limit(spark) // 2, 1)
         visits = queries.withColumn("cell", F.explode("cells")).withColumn("cells", F.array("cell"))
         grid = broadcast_if_small(
             self._sizes.join(visits.groupBy("cell").count(), "cell").select(
@@ -152,6 +153,8 @@ class CosineSearch:
                 F.ceil(F.col("count") * F.col("row_bytes") / side_bytes).alias("query_slices"),
             )
         )
+        tiles = grid.selectExpr("sum(token_slices * query_slices)").first()[0] or 0
+        tasks = max(task_count(spark), tiles // TILES_PER_TASK)
 
         def tiled(rows: DataFrame, key: Sequence[str], own: str, other: str) -> GroupedData:
             tile = ["cell", "token_slice", "query_slice"]
@@ -159,7 +162,7 @@ class CosineSearch:
                 rows.join(grid, "cell")
                 .withColumn(own, F.pmod(F.xxhash64(*key), F.col(f"{own}s")))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-                .repartition(task_count(spark), *tile)
+                .repartition(tasks, *tile)
                 .groupBy(*tile)
             )
 

@@ -69,6 +69,33 @@ def number_rows(
     return numbered.select(*rows.columns, F.col("before").alias(name))
 
 
+def count_along(
+    rows: DataFrame, name: str, weight: Column, restart_at: Sequence[str] = ()
+) -> DataFrame:
+    """Add the weight of the rows that come earlier in the partition, without a shuffle or a sort.
+
+    The count starts again wherever one of the columns ``restart_at`` changes.
+    """
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_key, carried = None, 0
+        for batch in filter(len, batches):
+            keys, weights = batch.select(restart_at).columns, batch[name].to_numpy()
+            restarts = np.zeros(len(batch), bool)
+            restarts[0] = [key[0] for key in keys] != last_key
+            for key in keys:
+                kinds = key.dictionary_encode(null_encoding="encode").indices.to_numpy()
+                restarts[1:] |= kinds[1:] != kinds[:-1]
+            counts = carried + np.cumsum(weights) - weights
+            counts -= np.maximum.accumulate(counts * restarts)
+            last_key, carried = [key[-1] for key in keys], counts[-1] + weights[-1]
+            yield batch.drop_columns(name).append_column(name, pa.array(counts))
+
+    ship_package(rows.sparkSession)
+    schema = extended_schema(rows, rows.columns, f"{name} long")
+    return rows.withColumn(name, weight.cast("long")).mapInArrow(accumulate, schema)
+
+
 def _count_along_ranges(
     rows: DataFrame, order_by: Sequence[str], group_by: Sequence[str], unit_weights: bool
 ) -> DataFrame:
@@ -81,21 +108,11 @@ def _count_along_ranges(
     if unit_weights:
         counted = ranged.withColumn("_counted", F.monotonically_increasing_id())
     else:
-        ship_package(spark)
-        schema = extended_schema(rows, rows.columns, "_counted long")
-        counted = ranged.mapInArrow(_accumulate, schema)
+        counted = count_along(ranged, "_counted", F.col("_weight"))
     section = _section_key(group_by, F.spark_partition_id())
     return checkpoint(counted.withColumn("_section", section))
 
 
-def _accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    carried = 0
-    for batch in batches:
-        weights = batch["_weight"].to_numpy()
-        yield batch.append_column("_counted", pa.array(carried + np.cumsum(weights) - weights))
-        carried += weights.sum()
-
-
 def _section_key(group_by: Sequence[str], number: Column) -> Column:
     """Structs with equal null fields are equal, so a null key is a group like any other."""
     return F.struct(*group_by, number.alias("_number"))

@@ -20,11 +20,8 @@ def average_weights(replicas: DataFrame) -> DataFrame:
     ``vals`` is null if their rows differ in length or hold anything but finite numbers.
     """
     place, workers = F.col("place"), F.col("workers")
-    # A bounded crew of workers meets before rows are exploded, so only its sums are shuffled.
-    crew = quotient(F.col("worker_no"), WORKERS_PER_CREW)
     per_element = (
         _working(replicas)
-        .repartition(task_count(replicas.sparkSession), *ROW_KEY, crew)
         .select(*ROW_KEY, F.posexplode_outer("vals").alias("place", "value"))
         .groupBy(*ROW_KEY, place)
         .agg(
@@ -82,4 +79,11 @@ def _unique(replicas: DataFrame) -> DataFrame:
 
 
 def _working(replicas: DataFrame) -> DataFrame:
-    return _unique(replicas.where(F.col("examples") > 0))
+    """The rows of the workers that had examples, each once, and gathered by row and crew.
+
+    A bounded crew of workers meets before rows are exploded, so only its sums are shuffled again.
+    """
+    crew = quotient(F.col("worker_no"), WORKERS_PER_CREW)
+    working = replicas.where(F.col("examples") > 0).withColumn("crew", crew)
+    gathered = working.repartition(task_count(replicas.sparkSession), *ROW_KEY, "crew")
+    return gathered.dropDuplicates([*ROW_KEY, "crew", "worker_no"])

@@ -83,9 +83,11 @@ def context_baselines(windows: DataFrame, window_size: int = WINDOW_SIZE) -> Dat
     ]
     per_target = (
         windows.withColumns(nearest_first)
+        .groupBy(*nearest_first, "target")
+        .agg(F.count("*").alias("windows"))
         .withColumn("context_size", F.explode(F.lit(list(range(window_size)))))
         .groupBy(size, *shortened, "target")
-        .agg(F.count("*").alias("windows"))
+        .agg(F.sum(count).alias("windows"))
     )
     # The sum over targets of n * ln(N / n), where N is the sum of all n.
     surprise = F.sum(count) * F.log(F.sum(count)) - F.sum(count * F.log(count))

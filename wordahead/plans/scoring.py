@@ -99,7 +99,7 @@ def predict_next_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The token model's five most probable next tokens for each prompt."""
     tables = Tables(spark, tables_dir).load("tokenizer", "token_model")
     guesses = generation.likeliest_tokens(tables.contexts(tables.token_model), tables.token_model)
-    return generation.with_token_text(guesses, tables.read("bpe_ranks")).select(
+    return generation.with_token_text(guesses, tables.tokenizer.broadcast_ranks).select(
         "prompt_id", "rank", "token_id", "token_text", "probability"
     )
 
@@ -111,7 +111,7 @@ def decode_next_embedding(spark: SparkSession, tables_dir: str) -> DataFrame:
     guesses = generation.closest_tokens(
         tables.contexts(network), network, tables.vectors, tables.search
     )
-    return generation.with_token_text(guesses, tables.read("bpe_ranks")).select(
+    return generation.with_token_text(guesses, tables.tokenizer.broadcast_ranks).select(
         "prompt_id", "rank", "token_id", "token_text", "score"
     )
 
@@ -120,16 +120,13 @@ def generate_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each prompt continued by five words, each the most probable under the token model."""
     tables = Tables(spark, tables_dir).load("tokenizer", "token_model")
     network = tables.token_model
-    steps = generation.continue_by_probability(tables.contexts(network), network)
-    in_order = F.sort_array(F.collect_list(F.struct("step", "token_id", "token_text")))
-    return (
-        generation.with_token_text(steps, tables.read("bpe_ranks"))
-        .groupBy("prompt_id")
-        .agg(
-            in_order["token_id"].alias("tokens"),
-            F.array_join(in_order["token_text"], " ").alias("continuation"),
-            F.sum(F.log("score")).alias("log_probability"),
-        )
+    tokens = F.col("choices.token_id")
+    log_probability = F.aggregate("choices.score", F.lit(0.0), lambda total, p: total + F.log(p))
+    return generation.continue_by_probability(tables.contexts(network), network).select(
+        "prompt_id",
+        tokens.alias("tokens"),
+        tables.tokenizer.spell(tokens).alias("continuation"),
+        log_probability.alias("log_probability"),
     )
 
 
@@ -140,6 +137,6 @@ def generate_by_embedding(spark: SparkSession, tables_dir: str) -> DataFrame:
     steps = generation.continue_by_closeness(
         tables.contexts(network), network, tables.vectors, tables.search
     )
-    return generation.with_token_text(steps, tables.read("bpe_ranks")).select(
+    return generation.with_token_text(steps, tables.tokenizer.broadcast_ranks).select(
         "prompt_id", "step", "token_id", "token_text", "score"
     )

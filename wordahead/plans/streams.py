@@ -86,7 +86,7 @@ def stream_next_word(spark: SparkSession, tables_dir: str) -> DataFrame:
         serving.answer_prompts,
         tokenizer=tables.tokenizer,
         network=tables.token_model,
-        ranks=tables.read("bpe_ranks"),
+        ranks=tables.tokenizer.broadcast_ranks,
     )
     sink = AppendSink(spark, _address(spark))
     _backfill(tables.read("prompts"), answer, sink)

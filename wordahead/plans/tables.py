@@ -54,10 +54,13 @@ ROW_GROUP_BYTES = 128 << 20
 
 
 class Tables:
-    """Reads ``<folder>/<name>.parquet``, which may be a file or a folder of files."""
+    """Reads ``<folder>/<name>.parquet``, which may be a file or a folder of files.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+    ``text`` may name a folder of real text files to use instead of the ``text_files`` snapshot.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, text: str | None = None):
+        self.spark, self.folder, self._text = spark, folder, text
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(str(self._location(name)))
@@ -125,7 +128,9 @@ class Tables:
 
     @cached_property
     def text_folder(self) -> TextFolder:
-        """The ``text_files`` snapshot, restored as real files in the shared scratch space."""
+        """The given text folder, or else the snapshot restored in the shared scratch space."""
+        if self._text:
+            return TextFolder(self.spark, self._text)
         return restore_files(self.spread("text_files"), scratch_folder(self.spark, "text"))
 
     def _location(self, name: str) -> Location:

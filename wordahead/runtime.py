@@ -1,6 +1,7 @@
 """What every job needs from the session: shared scratch space, task counts and broadcasts."""
 
 import io
+import logging
 import tempfile
 import threading
 import uuid
@@ -24,6 +25,8 @@ BROADCAST_LIMIT_SETTING = "spark.wordahead.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 << 20
 MAX_CONCURRENT_JOBS = 8
 
+logger = logging.getLogger(__name__)
+
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
 _setup_lock = threading.RLock()
 
@@ -50,6 +53,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(Location(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}")
 
 
+def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """The folder that the caller chose, or else a new scratch folder. Its address is logged."""
+    folder = chosen or scratch_folder(spark, purpose)
+    logger.info("saving to %s", folder)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, safe from executor loss."""
     shared_folder(rows.sparkSession)
@@ -126,6 +136,8 @@ def ship_package(spark: SparkSession) -> None:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         target = Location(spark, f"{scratch_folder(spark, package.name)}.zip")
+        if str(target).startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            logger.warning("%s has to be mounted on every executor", shared_folder(spark))
         target.write_bytes(content.getvalue())
         spark.sparkContext.addPyFile(str(target))
         _contexts_with_package.add(spark.sparkContext)

@@ -22,6 +22,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Whether anything exists that this address matches as a wildcard pattern."""
+        return bool(self._fs.globStatus(self._path))
+
     def require(self, description: str) -> "Location":
         """Return this location, or raise an error that names what should have been there."""
         if not self.exists():
@@ -65,3 +69,7 @@ class Location:
         self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
+
+    def remove(self) -> None:
+        """Delete this folder. It is only for folders that the caller has itself just made."""
+        self._fs.delete(self._path, True)

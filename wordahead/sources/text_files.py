@@ -1,36 +1,42 @@
-"""Folders of text files, read as numbered lines.
+"""Text files that are named literally, read as numbered lines.
 
 Spark's own text source wants its paths as a list of glob patterns held by the application, guesses
 a compression from each file name and cannot number lines. Here the files to read are a DataFrame,
 so a manifest, a record of finished work or a stream can choose them. Large files are cut into
 chunks at line starts, tasks fetch the chunks' bytes, and built-in expressions decode and split
-them. Only the list of chunks is shuffled, never the text.
+them. Only the list of chunks is shuffled, never the text. For patterns and compressed files, see
+``path_patterns``.
 """
 
+import errno
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
 from itertools import batched
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordahead.functions.batches import extended_schema
+from wordahead.functions.batches import derive_columns, extended_schema
 from wordahead.functions.text import decode_utf8, split_lines
 from wordahead.runtime import broadcast_if_small, few_rows, scratch_table, ship_package, task_count
 from wordahead.sources.filesystem import Location
+from wordahead.sources.task_files import FileSystems, split_address
 
 CHUNK_BYTES = 4 << 20
 LOOKAHEAD_BYTES = 64 << 10
 LISTING_BATCH_ROWS = 10_000
+LEVELS_PER_JOB = 3
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 LINE_ENDING = re.compile(rb"\r\n?|\n")
 HIDDEN_NAME = re.compile(r"(^|/)[_.]")
 
+Weigher = Callable[[Column], Column]
+
 
 def file_lines(content: Column, starts_file: Column | bool = True) -> Column:
     """The lines in a file's bytes, without the byte-order mark that the file may start with."""
@@ -51,39 +57,23 @@ def line_count(content: Column, starts_file: Column | bool = True) -> Column:
     return F.coalesce(F.array_size(file_lines(content, starts_file)), F.lit(0)).cast("long")
 
 
-class TextFolder:
-    """A tree of text files, or a single file, at a local path or a cluster address."""
+class TextFiles(ABC):
+    """Reads the files that a DataFrame names by their ``file_path``, which follows ``prefix``."""
 
-    def __init__(self, spark: SparkSession, address: str, chunk_bytes: int = CHUNK_BYTES):
-        location = Location(spark, address).require("input path")
+    def __init__(self, spark: SparkSession, prefix: str = "", chunk_bytes: int = CHUNK_BYTES):
         ship_package(spark)
-        self.spark = spark
-        self.chunk_bytes = chunk_bytes
-        self.root, self._only_file = str(location), None
-        if location.is_file():
-            self.root, name = self.root.rsplit("/", 1)
-            self._only_file = (name, location.total_bytes())
+        self.spark, self.chunk_bytes = spark, chunk_bytes
+        self._prefix, self._filesystems = prefix, FileSystems.of(spark)
 
-    def files(self) -> DataFrame:
-        """``(file_path, file_bytes)`` of every file whose name starts with neither ``_`` nor ``.``.
+    @abstractmethod
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """``(file_path, file_bytes)``, once each, of the wanted files that exist."""
 
-        Subfolders are listed in parallel. The listing is written down, so a retried task sees the
-        same files even while the folder is being added to.
-        """
-        if self._only_file:
-            return few_rows(self.spark, [self._only_file], "file_path string, file_bytes long")
-        start = self.spark.range(1, numPartitions=1).select(
-            F.lit("").alias("file_path"), F.lit(None).cast("long").alias("file_bytes")
-        )
-        top_level = self._open_folders(start, recursive=False).repartition(task_count(self.spark))
-        return scratch_table(self._open_folders(top_level, recursive=True), "listing")
-
-    def lines(self, files: DataFrame | None = None) -> DataFrame:
-        """``(file_path, line_no, line)`` for ``files``, or for the whole tree.
+    def lines(self, files: DataFrame) -> DataFrame:
+        """``(file_path, line_no, line)`` for ``(file_path, file_bytes)``.
 
         Ill-formed UTF-8 becomes U+FFFD. A file that cannot be opened fails the job.
         """
-        files = self.files() if files is None else files
         chunks = self._chunks(files)
         if (files.agg(F.max("file_bytes")).first()[0] or 0) <= self.chunk_bytes:
             return self.chunk_lines(chunks.withColumn("first_line_no", F.lit(0)).drop("file_bytes"))
@@ -99,28 +89,29 @@ class TextFolder:
         placed = chunks.join(broadcast_if_small(offsets), ["file_path", "chunk_start"], "left")
         return self.chunk_lines(placed.fillna({"first_line_no": 0})).drop("file_bytes")
 
-    def text(self) -> DataFrame:
-        """Every ``line`` of the tree without its place, which takes just one pass over any file."""
-        chunks = self._chunks(self.files()).withColumn("first_line_no", F.lit(0))
-        return self.chunk_lines(chunks).select("line")
-
-    def inspect(self, files: DataFrame) -> DataFrame:
-        """``(file_path, chunk_start, first_line_no, line_count, readable)`` for each chunk.
+    def inspect(self, files: DataFrame, weigh: Weigher | None = None) -> DataFrame:
+        """``(file_path, chunk_start, first_line_no, line_count, weight, readable)`` per chunk.
 
-        ``readable`` holds for a whole file: it can be opened and all of it is valid UTF-8.
+        ``weight`` sums what ``weigh`` gives for each line, or else 1. ``readable`` holds for a whole
+        file: it can be opened and all of it is valid UTF-8.
         """
         whole_file = Window.partitionBy("file_path")
         so_far = whole_file.orderBy("chunk_start")
-        return self._measure(self._chunks(files), skip_unreadable=True).select(
+        return self._measure(self._chunks(files), skip_unreadable=True, weigh=weigh).select(
             "file_path",
             "chunk_start",
             (F.sum("line_count").over(so_far) - F.col("line_count")).alias("first_line_no"),
             "line_count",
+            "weight",
             F.bool_and("readable").over(whole_file).alias("readable"),
         )
 
-    def chunk_lines(self, chunks: DataFrame) -> DataFrame:
-        """Replace ``chunk_start`` and ``first_line_no`` by each ``line`` and its ``line_no``."""
+    def chunk_lines(self, chunks: DataFrame, spread: bool = True) -> DataFrame:
+        """Replace ``chunk_start`` and ``first_line_no`` by each ``line`` and its ``line_no``.
+
+        A chunk's lines stay together and in order. Unless ``spread`` is off, chunks are dealt evenly.
+        """
+        chunks = chunks.repartition(task_count(self.spark)) if spread else chunks
         others = [name for name in chunks.columns if name not in ("chunk_start", "first_line_no")]
         lines = file_lines(F.col("content"), F.col("chunk_start") == 0)
         return (
@@ -134,27 +125,36 @@ class TextFolder:
         starts = F.sequence(F.lit(0), last_byte, F.lit(self.chunk_bytes))
         return files.select("file_path", "file_bytes", F.explode(starts).alias("chunk_start"))
 
-    def _measure(self, chunks: DataFrame, skip_unreadable: bool) -> DataFrame:
-        return self._fetch(chunks, skip_unreadable).select(
+    def _measure(
+        self, chunks: DataFrame, skip_unreadable: bool, weigh: Weigher | None = None
+    ) -> DataFrame:
+        content, starts_file = F.col("content"), F.col("chunk_start") == 0
+        weight = F.col("line_count")
+        if weigh:
+            lines = F.coalesce(file_lines(content, starts_file), F.array())
+            weight = F.aggregate(lines, F.lit(0).cast("long"), lambda n, line: n + weigh(line))
+        fetched = self._fetch(chunks.repartition(task_count(self.spark)), skip_unreadable)
+        return fetched.withColumn("line_count", line_count(content, starts_file)).select(
             "file_path",
             "chunk_start",
-            line_count(F.col("content"), F.col("chunk_start") == 0).alias("line_count"),
-            is_readable(F.col("content")).alias("readable"),
+            "line_count",
+            weight.alias("weight"),
+            is_readable(content).alias("readable"),
         )
 
     def _fetch(self, chunks: DataFrame, skip_unreadable: bool) -> DataFrame:
-        root, chunk_bytes = self.root, self.chunk_bytes
+        prefix, filesystems, chunk_bytes = self._prefix, self._filesystems, self.chunk_bytes
         # Any other error may be a passing one. It fails the task, and Spark tries again.
         lasting_errors = (FileNotFoundError, PermissionError) if skip_unreadable else ()
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, base = _open_filesystem(root)
             for batch in batches:
                 contents, held = [], 0
                 places = zip(batch["file_path"].to_pylist(), batch["chunk_start"].to_pylist())
                 for done, (path, start) in enumerate(places, 1):
+                    filesystem, path = filesystems.open(prefix + path)
                     try:
-                        with filesystem.open_input_file(f"{base}/{path}") as file:
+                        with filesystem.open_input_file(path) as file:
                             contents.append(_whole_lines(file, start, start + chunk_bytes))
                             held += len(contents[-1])
                     except lasting_errors:
@@ -165,24 +165,81 @@ class TextFolder:
                         contents, held = [], 0
 
         schema = extended_schema(chunks, chunks.columns, "content binary")
-        return chunks.repartition(task_count(self.spark)).mapInArrow(fetch, schema)
+        return chunks.mapInArrow(fetch, schema)
+
+
+class ListedFiles(TextFiles):
+    """Files in any places, named by their full addresses. No folder is ever listed.
+
+    An address is never a pattern, and one with an empty, ``.`` or ``..`` step names no file.
+    """
+
+    def find(self, wanted: DataFrame) -> DataFrame:
+        prefix, filesystems = self._prefix, self._filesystems
+
+        def measure(batch: pa.RecordBatch) -> list[pa.Array]:
+            paths = batch["file_path"].to_pylist()
+            return [pa.array([_file_size(filesystems, prefix + path) for path in paths], pa.int64())]
+
+        paths = wanted.select("file_path").dropna().distinct().repartition(task_count(self.spark))
+        return derive_columns(paths, measure, "file_bytes long").dropna()
+
+
+class TextFolder(TextFiles):
+    """A tree of text files, or a single file, at a local path or a cluster address."""
 
-    def _open_folders(self, entries: DataFrame, recursive: bool) -> DataFrame:
-        """Replace the entries without a size, which are folders, by what they hold."""
-        root = self.root
+    def __init__(self, spark: SparkSession, address: str, chunk_bytes: int = CHUNK_BYTES):
+        location = Location(spark, address).require("input path")
+        self.root, self._only_file = str(location), None
+        if location.is_file():
+            self.root, name = self.root.rsplit("/", 1)
+            self._only_file = (name, location.total_bytes())
+        super().__init__(spark, f"{self.root}/", chunk_bytes)
+
+    def files(self) -> DataFrame:
+        """``(file_path, file_bytes)`` of every file whose name starts with neither ``_`` nor ``.``.
+
+        The tree is listed level by level, with each level's folders dealt out to all tasks. The
+        listing is written down, so a retried task sees the same files while more are being added.
+        """
+        if self._only_file:
+            return few_rows(self.spark, [self._only_file], "file_path string, file_bytes long")
+        start = self.spark.range(1, numPartitions=1)
+        return self._files_under(start.selectExpr("'' AS file_path", "bigint(NULL) AS file_bytes"))
+
+    def find(self, wanted: DataFrame) -> DataFrame:
+        return self.files().join(wanted, "file_path", "left_semi")
+
+    def lines(self, files: DataFrame | None = None) -> DataFrame:
+        """The lines of ``files``, or of the whole tree."""
+        return super().lines(self.files() if files is None else files)
+
+    def _files_under(self, folders: DataFrame) -> DataFrame:
+        tasks, is_folder, left = task_count(self.spark), F.isnull("file_bytes"), Observation()
+        entries = self._open_folders(folders)
+        for _ in range(LEVELS_PER_JOB - 1):
+            entries = self._open_folders(entries.repartition(tasks, "file_path"))
+        entries = scratch_table(entries.observe(left, F.count_if(is_folder).alias("n")), "listing")
+        if not left.get["n"]:
+            return entries
+        deeper = self._files_under(entries.where(is_folder).repartition(tasks, "file_path"))
+        return entries.where(~is_folder).union(deeper)
+
+    def _open_folders(self, entries: DataFrame) -> DataFrame:
+        """Replace the entries without a size, which are folders, by what lies directly in them."""
+        root, filesystems = self.root, self._filesystems
 
         def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filesystem, base = _open_filesystem(root)
+            filesystem, base = filesystems.open(root)
             for batch in batches:
                 yield batch.filter(batch["file_bytes"].is_valid())
                 folders = batch["file_path"].filter(batch["file_bytes"].is_null()).to_pylist()
+                selectors = (fs.FileSelector(f"{base}/{folder}".rstrip("/")) for folder in folders)
                 found = (
                     {"file_path": info.path[len(base) + 1 :], "file_bytes": info.size}
-                    for folder in folders
-                    for info in filesystem.get_file_info(
-                        fs.FileSelector(f"{base}/{folder}".rstrip("/"), recursive=recursive)
-                    )
-                    if info.is_file or (info.type == fs.FileType.Directory and not recursive)
+                    for selector in selectors
+                    for info in filesystem.get_file_info(selector)
+                    if info.is_file or info.type == fs.FileType.Directory
                 )
                 visible = (entry for entry in found if not HIDDEN_NAME.search(entry["file_path"]))
                 for rows in batched(visible, LISTING_BATCH_ROWS):
@@ -200,10 +257,10 @@ def restore_files(snapshot: DataFrame, address: str) -> TextFolder:
     spark = snapshot.sparkSession
     Location(spark, address).make_folder()
     folder = TextFolder(spark, address)
-    root = folder.root
+    root, filesystems = folder.root, FileSystems.of(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _open_filesystem(root)
+        filesystem, base = filesystems.open(root)
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
                 if path.startswith("/") or ".." in path.split("/"):
@@ -227,13 +284,18 @@ def _create_file(filesystem: fs.FileSystem, path: str, content: pa.Buffer) -> No
     filesystem.move(draft, path)
 
 
-def _open_filesystem(address: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a fully qualified Hadoop address."""
-    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", address).groups("")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
-    return fs.FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
+def _file_size(filesystems: FileSystems, address: str) -> int | None:
+    """None unless the address names a file that may be looked at."""
+    before_root, *steps = split_address(address)[2].split("/")
+    if before_root or {"", ".", ".."}.intersection(steps) or "\0" in address:
+        return None
+    filesystem, path = filesystems.open(address)
+    try:
+        return filesystem.get_file_info(path).size
+    except OSError as error:
+        if error.errno in (errno.EACCES, errno.ENAMETOOLONG):
+            return None
+        raise
 
 
 def _whole_lines(file: pa.NativeFile, start: int, stop: int) -> bytes:
