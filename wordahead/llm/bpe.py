@@ -160,15 +160,18 @@ def _convert(
     """Replace ``column`` by those that ``compute`` yields for consecutive runs of its values."""
     require_broadcastable(rows.sparkSession, codec.size_bytes, "the tokenizer")
     shared = broadcast(rows.sparkSession, codec)
-    kept = rows.drop(column, *added).columns
-    schema = extended_schema(rows, kept, ", ".join(map(" ".join, added.items())))
+    schema = extended_schema(
+        rows, rows.drop(column, *added).columns, ", ".join(map(" ".join, added.items()))
+    )
+    inputs = rows.select(*(F.col(f"`{name}`") for name in schema.names[: -len(added)]), prepared)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = 0
-            for columns in compute(shared.value, batch[column]):
-                others = (batch[name].slice(done, len(columns[0])) for name in kept)
+            (*kept, values), done = batch.columns, 0
+            for columns in compute(shared.value, values):
+                others = (each.slice(done, len(columns[0])) for each in kept)
                 yield pa.record_batch([*others, *columns], names=schema.names)
                 done += len(columns[0])
 
-    return rows.withColumn(column, prepared).mapInArrow(convert, schema)
+    # Columns travel by position, since mapInArrow cannot take every name.
+    return inputs.toDF(*map(str, range(len(inputs.columns)))).mapInArrow(convert, schema)

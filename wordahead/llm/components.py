@@ -55,7 +55,8 @@ def component_roots(links: DataFrame) -> DataFrame:
         stars = stars.groupBy("node", "root").agg(F.max("moved").alias("moved"))
         stars = stars.observe(progress, F.count_if("moved").alias("moved"))
         links = staged(stars.drop("moved"), "links")
-        if not progress.get["moved"]:
+        # Spark observes nothing at all in a plan that it finds to be empty.
+        if not any(progress.get.values()):
             return links
 
 

@@ -4,7 +4,7 @@ ARCHIVED_PAGES_SQL = """
 WITH hashed AS (
     SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS digits,
            max(page_id) OVER (PARTITION BY payload) AS response_id
-    FROM pages
+    FROM (SELECT page_id, html FROM pages)
 )
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string([
