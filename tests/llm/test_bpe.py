@@ -3,6 +3,7 @@
 import hashlib
 import json
 import os
+import unicodedata
 from functools import cache
 from pathlib import Path
 
@@ -22,7 +23,11 @@ PIECES = [
     *"aaabnst'.!  \t\n\r0129Σςİẞǅẹ́́ \u0085 　\x1c​﻿한하😀½",
     *("'ll", "'RE", "</w>", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
-texts = st.lists(st.sampled_from(PIECES) | st.characters(codec="utf-8"), max_size=40).map("".join)
+# Python and the library go by different versions of Unicode, which agree on older characters.
+settled = st.sampled_from(
+    [c for c in map(chr, range(0x3400)) if unicodedata.ucd_3_2_0.category(c) != "Cn"]
+)
+texts = st.lists(st.sampled_from(PIECES) | settled, max_size=40).map("".join)
 
 
 @cache

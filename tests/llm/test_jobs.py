@@ -44,7 +44,8 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, job):
 
 def test_native_operators_run_no_python(spark, sample_tables):
     fingerprints = Syncmers().fingerprints(jobs.read_documents(spark, sample_tables))
-    for rows in fingerprints, jobs.source_mix(spark, sample_tables), jobs.license_scan(spark, sample_tables):
+    others = (job(spark, sample_tables) for job in (jobs.source_mix, jobs.license_scan))
+    for rows in fingerprints, *others:
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert not any(name in plan for name in ("Python", "Arrow", "Pandas"))
 

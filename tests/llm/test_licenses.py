@@ -68,7 +68,7 @@ def test_texts_without_legal_wording(spark):
 
 def test_sample_documents_show_just_the_notices_they_hold(spark, sample_tables):
     expected = [
-        (row["doc_id"], sorted(name for text, name in NOTICES.items() if text in (row["text"] or "")))
+        (row["doc_id"], sorted(name for text, name in NOTICES.items() if text in str(row["text"])))
         for row in table_rows(sample_tables, "documents")
     ]
     assert_same_rows(jobs.license_scan(spark, sample_tables).select("doc_id", "licenses"), expected)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -54,13 +55,13 @@ def test_a_line_goes_if_any_earlier_line_is_close(spark, monkeypatch, max_edits,
     monkeypatch.setattr(line_dedup, "TILE_SIDE_LINES", tile_side)
     draw = random.Random(1)
     bases = [prose(seed, 20)[:length] for seed, length in enumerate([3, 23, 24, 26, 40, 40, 50])]
-    texts = [[mutated(draw.choice(bases), draw.randrange(5), draw) for _ in range(4)] for _ in range(70)]
+    everything = [mutated(draw.choice(bases), draw.randrange(5), draw) for _ in range(280)]
+    texts = list(batched(everything, 4))
 
     def is_close(a, b):
         comparable = min(len(a), len(b)) >= 24 and (Counter(a) - Counter(b)).total() <= max_edits
         return a == b or comparable and levenshtein(a, b) <= max_edits
 
-    everything = [line for lines in texts for line in lines]
     gone = [
         bool(line) and any(is_close(line, earlier) for earlier in everything[:place])
         for place, line in enumerate(everything)

@@ -43,7 +43,8 @@ def test_sources_reach_their_weights_with_poisson_counts_in_shuffled_order(corpu
     copies = Counter(row["doc_id"] for row in rows)
     assert all(row["copy_no"] < row["n_copies"] == copies[row["doc_id"]] for row in rows)
     for times, share in Counter(copies[doc_id] for doc_id in range(6000)).items():
-        assert share / 6000 == pytest.approx(0.8**times / math.exp(0.8) / math.factorial(times), abs=0.02)
+        mass = 0.8**times / math.exp(0.8) / math.factorial(times)
+        assert share / 6000 == pytest.approx(mass, abs=0.02)
     keys = [row["shuffle_key"] for row in rows]
     assert keys == sorted(set(keys))
     assert len({row["source"] for row in rows[:100]}) == 4

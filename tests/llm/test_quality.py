@@ -18,7 +18,8 @@ LABELS = "doc_id long, quality int"
 
 
 def test_features_of_a_small_text():
-    found = dict(zip(FEATURE_NAMES, text_features(pa.array([b"", b"go go go go\n\nAB 7# end."]))[1]))
+    texts = pa.array([b"", b"go go go go\n\nAB 7# end."])
+    found = dict(zip(FEATURE_NAMES, text_features(texts)[1]))
     expected = {
         "bytes": 23,
         "upper_case_share": 2 / 23,
@@ -35,7 +36,7 @@ def test_features_of_a_small_text():
 
 
 def test_features_do_not_depend_on_neighbouring_texts():
-    texts = pa.array([(text or "").encode() for text in [*ODD_TEXTS, prose(1, 99_000), "a b c"] * 2])
+    texts = pa.array([*ODD_TEXTS, prose(1, 99_000), "a b c"] * 2, pa.binary()).fill_null(b"")
     alone = np.vstack([text_features(texts[i : i + 1]) for i in range(len(texts))])
     assert np.array_equal(text_features(texts), alone) and not alone[0].any()
 
@@ -47,7 +48,8 @@ def test_pair_tables_learn_what_single_features_cannot():
     def accuracy(model):
         return ((model.probabilities(rows[3000:]) >= 0.5) == labels[3000:]).mean()
 
-    additive, paired = (AdditiveModel.fit(rows[:3000], labels[:3000], Boosting(pairs=n)) for n in (0, 1))
+    additive = AdditiveModel.fit(rows[:3000], labels[:3000], Boosting(pairs=0))
+    paired = AdditiveModel.fit(rows[:3000], labels[:3000], Boosting(pairs=1))
     assert paired.terms[-1].features == (1, 4)
     assert accuracy(additive) < 0.6 and accuracy(paired) > 0.95
 
@@ -58,7 +60,8 @@ def test_held_out_sample_labels_are_predicted(spark, sample_tables):
     for doc_id, row in scored.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
-    held_out = [row for row in table_rows(sample_tables, "labels") if scored[row["doc_id"]].held_out]
+    labels = table_rows(sample_tables, "labels")
+    held_out = [row for row in labels if scored[row["doc_id"]].held_out]
     assert np.mean([scored[row["doc_id"]].predicted == row["quality"] for row in held_out]) > 0.9
 
 

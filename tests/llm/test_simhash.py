@@ -44,12 +44,14 @@ def test_sample_documents_match_all_pairs(spark, sample_tables):
 
 def test_one_row_of_each_group_stays_unchanged(spark):
     draw = random.Random(1)
-    texts = [*ODD_TEXTS, "ONE", prose(1, 30_000), *(mutated(prose(2, 400), 3, draw) for _ in range(40))]
+    near_copies = (mutated(prose(2, 400), 3, draw) for _ in range(40))
+    texts = [*ODD_TEXTS, "ONE", prose(1, 30_000), *near_copies]
+    prints = list(map(plain_simhash, texts))
     rows = [*enumerate(texts), (3, "one"), (None, "one")]
-    assert [int(simhash.simhash((t or "").encode())) % 2**64 for t in texts] == list(map(plain_simhash, texts))
+    assert [int(simhash.simhash((t or "").encode())) % 2**64 for t in texts] == prints
     corpus = documents(spark, rows)
     kept = simhash.drop_near_duplicates(corpus)
-    roots = set(plain_groups(list(map(plain_simhash, texts))))
+    roots = set(plain_groups(prints))
     assert kept.columns == corpus.columns and len(roots) < len(texts) - 10
     assert_same_rows(kept.select("doc_id", "text", "key"), [(i, texts[i], "mine") for i in roots])
 
@@ -65,7 +67,8 @@ def test_any_number_of_blocks_and_tiles_finds_the_same_components(spark, monkeyp
     prints = sorted(set(prints))
     nodes = few_rows(spark, zip(prints), "node long")
     links = simhash.close_fingerprints(nodes, simhash.block_masks(planned_for, 4), 4)
-    expected = [(prints[i], prints[root]) for i, root in enumerate(plain_groups(prints)) if i != root]
+    roots = enumerate(plain_groups(prints))
+    expected = [(prints[i], prints[root]) for i, root in roots if i != root]
     assert_same_rows(component_roots(links), expected)
 
 

@@ -94,7 +94,8 @@ class BytePairCodec:
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list. Unknown ids are skipped, and broken characters become U+FFFD."""
         flat = ids.flatten().fill_null(-1).to_numpy()
-        spelled = self.spellings.take(pa.array(flat, mask=(flat < 0) | (flat >= len(self.spellings))))
+        unknown = (flat < 0) | (flat >= len(self.spellings))
+        spelled = self.spellings.take(pa.array(flat, mask=unknown))
         bounds = bounds_of(list_lengths(ids))
         bounds -= np.searchsorted(np.flatnonzero(spelled.is_null()), bounds)
         texts = pc.binary_join(cut_into_lists(spelled.drop_null(), np.diff(bounds)), self.separator)

@@ -61,7 +61,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def with_component_ids(rows: DataFrame, links: DataFrame, id_column: str) -> DataFrame:
-    """Add ``component_id``: the smallest id among the rows whose ``node`` is connected to theirs."""
+    """Add ``component_id``: the smallest id among the rows with a connected ``node``."""
     rooted = rows.join(component_roots(links), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     smallest = rooted.groupBy("root").agg(F.min(id_column).alias("component_id"))

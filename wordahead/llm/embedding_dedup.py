@@ -66,9 +66,9 @@ class EmbeddingDedup:
     ) -> DataFrame:
         """``(vec_id, n_links, component_id, kept, beam, recall)`` for every row.
 
-        A component is named after its smallest id, and that row is kept. ``beam`` and ``recall`` are
-        the widest beam and the lowest audited recall among the searches that the vector took part
-        in. A row links with nothing if its label is null, or if its vector is null, zero or has a
+        A component is named after its smallest id, and that row is kept. ``beam`` and ``recall``
+        are the widest beam and the lowest audited recall among the searches that the vector was in.
+        A row links with nothing if its label is null, or if its vector is null, zero or has a
         null or non-finite element. Vectors of different lengths never link. Repeated rows link like
         any copies, and a row without an id links but is not kept.
         """

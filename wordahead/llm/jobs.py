@@ -44,7 +44,8 @@ def fit_quality(documents: DataFrame, tables_dir: str) -> QualityClassifier:
 
 def load_codec(tokenizer_dir: str | None = None) -> bpe.BytePairCodec:
     """The jobs' tokenizer, from the given folder or else the one that TOKENIZER_DIR names."""
-    return bpe.BytePairCodec.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return bpe.BytePairCodec.load(folder / TOKENIZER_FILE)
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

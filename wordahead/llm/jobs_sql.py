@@ -9,7 +9,8 @@ WITH hashed AS (
 SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string([
            'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
-               ((('0x' || substr(digits, i // 8 * 10 + 1, 10))::BIGINT >> (35 - i % 8 * 5)) & 31) + 1
+               ((('0x' || substr(digits, i // 8 * 10 + 1, 10))::BIGINT
+                 >> (35 - i % 8 * 5)) & 31) + 1
            ] FOR i IN range(32)
        ], '') AS payload_digest,
        CASE WHEN page_id < response_id THEN 'revisit' ELSE 'response' END AS record_type,

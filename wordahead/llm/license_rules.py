@@ -17,7 +17,9 @@ _UNDER = (
     r"|^license|spdx license identifier)"
     r"(?: the terms(?: and conditions)? of)?(?: the| an?)? "
 )
-_VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version)?"
+_VERSION = (
+    r"(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version)?"
+)
 _GPL = _UNDER + r"(?:gnu )?(?:general public license(?: gpl)?|gpl)"
 _LGPL = _UNDER + r"(?:gnu )?(?:(?:lesser|library) general public license(?: lgpl)?|lgpl)"
 _AGPL = _UNDER + r"(?:gnu )?(?:affero general public license(?: agpl)?|agpl)"

@@ -1,4 +1,4 @@
-"""Minimizers: a key for every window of a text that equal windows share and neighbours mostly do."""
+"""Minimizers: keys that equal windows of text always share, and neighbours mostly do."""
 
 from collections.abc import Iterator
 
@@ -32,12 +32,17 @@ def minimizer_runs(
         last = np.minimum(cuts[1:] + start - 1, bounds[text + 1] - window) - bounds[text]
         anchor = hashes[minima[cuts[:-1]] & ((1 << _PLACE_BITS) - 1)].view(np.int64)
 
-        text, anchor, first, last = (values[first <= last] for values in (text, anchor, first, last))
+        inside = first <= last
+        text, anchor, first, last = text[inside], anchor[inside], first[inside], last[inside]
         places = np.diff(run_bounds(text, anchor))
         heads, tails = bounds_of(places)[:-1], bounds_of(places)[1:] - 1
-        yield dict(
-            text=text[heads], anchor=anchor[heads], first=first[heads], last=last[tails], places=places
-        )
+        yield {
+            "text": text[heads],
+            "anchor": anchor[heads],
+            "first": first[heads],
+            "last": last[tails],
+            "places": places,
+        }
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -68,9 +68,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row.
 
-    Rows are linked if their fingerprints differ in at most ``max_distance`` bits, and a component is
-    named after its smallest id. Null and wordless texts have fingerprint 0 and link like any other.
-    Repeated rows are all returned; a row without an id links, but cannot name a component.
+    Rows are linked if their fingerprints differ in at most ``max_distance`` bits, and a component
+    is named after its smallest id. Null and wordless texts have fingerprint 0 and link like any
+    other. Repeated rows are all returned; a row without an id links, but cannot name a component.
     """
     if shingle_words < 1 or not 0 <= max_distance < BITS:
         raise ValueError(f"shingles need a word, and the distance must be below {BITS}")

@@ -1,4 +1,9 @@
-"""The steps of a ``tokenizer.json`` that precede merging: added tokens, normalising, splitting."""
+"""The steps of a ``tokenizer.json`` that precede merging: added tokens, normalising, splitting.
+
+Characters are judged by the Unicode tables of Python and of ``regex``. Where those are newer or
+older than a tokenizer's own, the most recently added letters and combining marks may split apart
+differently.
+"""
 
 import re
 import unicodedata
@@ -27,7 +32,8 @@ class WordSplitter:
         added = {}
         for token in spec["added_tokens"]:
             options = (token[name] for name in ("single_word", "lstrip", "rstrip"))
-            if any(options) or token["normalized"] and spec["normalizer"] or " " in token["content"]:
+            is_normalised = token["normalized"] and spec["normalizer"]
+            if any(options) or is_normalised or " " in token["content"]:
                 raise ValueError(f"unsupported added token: {token}")
             added[token["content"]] = token["id"]
         longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
