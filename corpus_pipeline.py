@@ -44,8 +44,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by ``token_ids``, ``n_tokens`` and the digest of what they decode to."""
     encoded = bpe.encode(docs, jobs.load_codec(), decoded=True)
-    summary = {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
-    return encoded.withColumns(summary).drop("decoded")
+    counted = encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return counted.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
