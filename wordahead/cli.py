@@ -57,7 +57,8 @@ def _pretrain(options: argparse.Namespace) -> None:
     """learn token vectors from text, and save them as a folder of pretrained tables"""
     config, spark = _config(options), _session()
     text, tokenizer = _text(spark, options), Tables(spark, options.vocabulary).tokenizer
-    if not pretrain_on_text(text, options.output, tokenizer, config.window_size, config.pretraining):
+    window_size, settings = config.window_size, config.pretraining
+    if not pretrain_on_text(text, options.output, tokenizer, window_size, settings):
         raise ValueError(f"{options.input} holds no line that is long enough to train on")
 
 

@@ -53,7 +53,7 @@ class Tokenizer:
 
     @property
     def broadcast_ranks(self) -> DataFrame:
-        """The measured vocabulary as the side of a join, in which a frequent token is no hot key."""
+        """The measured vocabulary as one side of a join, so a frequent token is no hot key."""
         return F.broadcast(self.ranks)
 
     def encoding(self, word: Column) -> Column:

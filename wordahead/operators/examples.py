@@ -55,7 +55,7 @@ class ExampleBuilder:
     def shard(
         self, placed: DataFrame, sort_by: Sequence[str], num_shards: int = NUM_SHARDS
     ) -> DataFrame:
-        """``build_sharded`` for lines that know the ``example_count`` ``before`` them and in ``total``.
+        """``build_sharded`` for lines that know the examples ``before`` them and in ``total``.
 
         Sorting before the vectors are attached spares a sharded write from sorting wide rows.
         """

@@ -2,7 +2,6 @@
 
 import json
 import re
-from collections.abc import Mapping
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
@@ -28,7 +27,7 @@ def split_address(address: str) -> tuple[str, str, str]:
 class FileSystems:
     """Opens Arrow's file system for an address, set up as Hadoop's is in the session."""
 
-    def __init__(self, settings: Mapping[str, str]):
+    def __init__(self, settings: dict[str, str]):
         self._settings, self._opened = settings, {}
 
     @classmethod
@@ -57,7 +56,7 @@ class FileSystems:
         if scheme in ("s3", "s3a", "s3n"):
             return fs.S3FileSystem(**self.s3_options(authority)), authority
         # Hadoop's own client serves every other scheme that the cluster has a connector for.
-        return fs.HadoopFileSystem(f"{scheme}://{authority}", 0, extra_conf=dict(self._settings)), ""
+        return fs.HadoopFileSystem(f"{scheme}://{authority}", 0, extra_conf=self._settings), ""
 
     def s3_options(self, bucket: str) -> dict[str, str | bool]:
         """The endpoint and credentials for a bucket, whose own settings win over general ones."""

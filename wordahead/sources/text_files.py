@@ -92,8 +92,8 @@ class TextFiles(ABC):
     def inspect(self, files: DataFrame, weigh: Weigher | None = None) -> DataFrame:
         """``(file_path, chunk_start, first_line_no, line_count, weight, readable)`` per chunk.
 
-        ``weight`` sums what ``weigh`` gives for each line, or else 1. ``readable`` holds for a whole
-        file: it can be opened and all of it is valid UTF-8.
+        ``weight`` sums what ``weigh`` gives for each line, or else 1. ``readable`` holds for a
+        whole file: it can be opened and all of it is valid UTF-8.
         """
         whole_file = Window.partitionBy("file_path")
         so_far = whole_file.orderBy("chunk_start")
@@ -109,7 +109,7 @@ class TextFiles(ABC):
     def chunk_lines(self, chunks: DataFrame, spread: bool = True) -> DataFrame:
         """Replace ``chunk_start`` and ``first_line_no`` by each ``line`` and its ``line_no``.
 
-        A chunk's lines stay together and in order. Unless ``spread`` is off, chunks are dealt evenly.
+        A chunk's lines stay together and in order. With ``spread``, chunks are dealt out evenly.
         """
         chunks = chunks.repartition(task_count(self.spark)) if spread else chunks
         others = [name for name in chunks.columns if name not in ("chunk_start", "first_line_no")]
@@ -178,8 +178,8 @@ class ListedFiles(TextFiles):
         prefix, filesystems = self._prefix, self._filesystems
 
         def measure(batch: pa.RecordBatch) -> list[pa.Array]:
-            paths = batch["file_path"].to_pylist()
-            return [pa.array([_file_size(filesystems, prefix + path) for path in paths], pa.int64())]
+            addresses = (prefix + path for path in batch["file_path"].to_pylist())
+            return [pa.array([_file_size(filesystems, each) for each in addresses], pa.int64())]
 
         paths = wanted.select("file_path").dropna().distinct().repartition(task_count(self.spark))
         return derive_columns(paths, measure, "file_bytes long").dropna()
@@ -220,7 +220,7 @@ class TextFolder(TextFiles):
         for _ in range(LEVELS_PER_JOB - 1):
             entries = self._open_folders(entries.repartition(tasks, "file_path"))
         entries = scratch_table(entries.observe(left, F.count_if(is_folder).alias("n")), "listing")
-        if not left.get["n"]:
+        if not any(left.get.values()):
             return entries
         deeper = self._files_under(entries.where(is_folder).repartition(tasks, "file_path"))
         return entries.where(~is_folder).union(deeper)
