@@ -14,6 +14,7 @@ from wordahead.functions.batches import row_slices
 from wordahead.llm.ragged import bounds_of, owners, portions, ranges
 
 BATCH = 256
+NEAR_MISS = 0.04
 
 
 @dataclass
@@ -56,14 +57,14 @@ class SmallWorld:
     def within(self, queries: np.ndarray, floor: float, beam: int) -> np.ndarray:
         """A matrix of queries by nodes, true for those found with a cosine of ``floor`` or more.
 
-        From the hits in the beam the search spreads to all hits connected to them, so the beam does
-        not limit how many are found.
+        From the beam the search spreads through all connected hits and near misses, so the beam
+        does not limit how many are found, even at the fringe of a dense cluster.
         """
-        found = np.zeros((len(queries), len(self.vectors)), bool)
+        found, seen = np.zeros((2, len(queries), len(self.vectors)), bool)
         nodes, cosines = self.nearest(queries, beam)
-        rows, nodes = np.nonzero(cosines >= floor)[0], nodes[cosines >= floor]
-        found[rows, nodes] = True
-        seen, (bounds, adjacent) = found.copy(), self._undirected
+        near = cosines >= floor - NEAR_MISS
+        rows, nodes, (bounds, adjacent) = np.nonzero(near)[0], nodes[near], self._undirected
+        seen[rows, nodes], found[rows, nodes] = True, cosines[near] >= floor
         while len(rows):
             reached, degrees = seen.copy(), bounds[nodes + 1] - bounds[nodes]
             for part in portions(degrees, 1 << 18):
@@ -71,9 +72,10 @@ class SmallWorld:
                 reached[np.repeat(rows[part], degrees[part]), around] = True
             fresh, seen = reached & ~seen, reached
             rows, nodes = np.flatnonzero(fresh.any(axis=1)), np.flatnonzero(fresh.any(axis=0))
-            hits = fresh[np.ix_(rows, nodes)] & (queries[rows] @ self.vectors[nodes].T >= floor)
-            rows, nodes = (axis[hit] for axis, hit in zip((rows, nodes), np.nonzero(hits)))
-            found[rows, nodes] = True
+            cosines = queries[rows] @ self.vectors[nodes].T
+            near = fresh[np.ix_(rows, nodes)] & (cosines >= floor - NEAR_MISS)
+            rows, nodes = (axis[kept] for axis, kept in zip((rows, nodes), np.nonzero(near)))
+            found[rows, nodes] = cosines[near] >= floor
         return found
 
     def _search_layer(
