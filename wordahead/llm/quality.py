@@ -39,7 +39,10 @@ class QualityClassifier:
         """
         doc_id, label = F.col(id_column).alias("id"), F.col(label_column).alias("label")
         usable = labels.select(doc_id, label).where("id IS NOT NULL AND label IN (0, 1)")
-        chosen = usable.distinct().orderBy(F.xxhash64("id"), "label").limit(max_rows)
+        usable, turn = usable.distinct(), F.xxhash64("id")
+        # Thinning first keeps every partition from sending its own max_rows to one place.
+        thinned = usable.where(F.pmod(turn, max(usable.count() // (2 * max_rows), 1)) == 0)
+        chosen = thinned.orderBy(turn, "label").limit(max_rows)
         texts = documents.select(doc_id, utf8(text_column).alias("data"))
         measured = derive_columns(
             texts.join(F.broadcast(chosen), "id"),
