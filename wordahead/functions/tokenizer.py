@@ -4,6 +4,7 @@ import pickle
 from collections.abc import Callable
 from functools import cached_property, lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
