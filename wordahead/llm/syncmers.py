@@ -67,7 +67,9 @@ class Syncmers:
             F.sort_array(F.collect_set("anchor")).alias("anchors"),
         )
         fingerprint = F.when(F.size("anchors") > 0, F.col("anchors")).otherwise(F.array("whole"))
-        return unpacked(pooled.select("about.*", "anchors"), {"fingerprint": fingerprint})
+        # Taking the key from the grouping lets later steps keep its partitioning.
+        added = {name: F.col(alias) for alias, name in keys.items()} | {"fingerprint": fingerprint}
+        return unpacked(pooled.select(*keys, "about.*", "anchors"), added)
 
     def _k_mers(self, texts: DataFrame) -> DataFrame:
         """Replace ``data`` by one row of ``(offset, hash, is_closed)`` per k-mer, one at least.
