@@ -26,7 +26,10 @@ def document_key(doc_id: Column, text: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even if a lambda in ``body`` refers to it."""
+    """``body(value)`` with ``value`` computed once, even if a lambda in ``body`` refers to it.
+
+    A binary column needs this too, as each reference to it copies its bytes out of the row.
+    """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wordahead.llm.frames import let, unpacked, utf8
 from wordahead.operators.skew import splittable
 
-K_MERS_PER_CHUNK = 2048
+K_MERS_PER_CHUNK = 1024
 
 
 @dataclass(frozen=True)
@@ -79,21 +79,22 @@ class Syncmers:
         """
         reach, place = self.k - self.s, F.col("place")
 
-        def starts(column: str, length: int, step: int = 1) -> Column:
-            last = F.greatest(F.length(column) - (length - 1), F.lit(1))
+        def starts(data: Column, length: int, step: int = 1) -> Column:
+            last = F.greatest(F.length(data) - (length - 1), F.lit(1))
             return F.sequence(F.lit(1), last, F.lit(step))
 
-        def chunk(start: Column) -> Column:
-            return F.substring("data", start, K_MERS_PER_CHUNK + self.k - 1)
+        def chunks(data: Column) -> Column:
+            length = K_MERS_PER_CHUNK + self.k - 1
+            places = starts(data, self.k, K_MERS_PER_CHUNK)
+            return F.transform(places, lambda i: F.substring(data, i, length))
 
-        def rank(start: Column) -> Column:
-            return F.hash(F.substring("chunk", start, self.s))
+        def ranks(data: Column) -> Column:
+            return F.transform(starts(data, self.s), lambda i: F.hash(F.substring(data, i, self.s)))
 
-        chunks = F.transform(starts("data", self.k, K_MERS_PER_CHUNK), chunk)
         k_mers = (
-            texts.select("*", F.posexplode(chunks).alias("chunk_no", "chunk"))
-            .withColumn("ranks", F.transform(starts("chunk", self.s), rank))
-            .withColumn("place", F.explode(starts("chunk", self.k)))
+            texts.select("*", F.posexplode(let(F.col("data"), chunks)).alias("chunk_no", "chunk"))
+            .withColumn("ranks", let(F.col("chunk"), ranks))
+            .withColumn("place", F.explode(starts(F.col("chunk"), self.k)))
         )
         smallest = F.array_min(F.slice("ranks", place, reach + 1))
         at_edges = F.least(F.get("ranks", place - 1), F.get("ranks", place + (reach - 1)))
