@@ -17,12 +17,13 @@ from wordahead.llm.ragged import flat_bytes
 from wordahead.llm.substring_dedup import SubstringDedup
 
 strings = st.lists(st.sampled_from([0, 97, 255]), max_size=20).map(bytes)
+sharded_strings = st.lists(st.lists(strings, min_size=1, max_size=4), min_size=1, max_size=4)
 
 
 def plain_removal(texts: list[str | None], length: int) -> list[tuple[list, bytes]]:
     """The removed spans and the kept bytes of each text."""
     encoded = [(text or "").encode() for text in texts]
-    counts = Counter(data[i : i + length] for data in encoded for i in range(len(data) - length + 1))
+    counts = Counter(data[i : i + length] for data in encoded for i in range(len(data)))
     results = []
     for data in encoded:
         removed = bytearray(len(data))
@@ -44,7 +45,7 @@ def assert_plain_removal(spark, rows: list[tuple], dedup: SubstringDedup) -> Non
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(strings, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 24))
+@given(sharded_strings, st.integers(1, 24))
 def test_merging_gives_the_common_prefixes_of_all_sorted_suffixes(shards, depth):
     transforms = [Transform.of(*flat_bytes(pa.array(shard))) for shard in shards]
     suffixes = sorted(text[i:] for shard in shards for text in shard for i in range(len(text) + 1))
@@ -82,4 +83,5 @@ def test_crowded_parts_are_split_without_changing_the_result(spark, index_bytes)
         return "".join(draw.choices("ab", k=draw.randrange(60)))
 
     texts = [noise() + "a passage that many share" * (i % 2) + noise() for i in range(150)]
+    texts += [noise() + "=" * length for length in range(12, 40)]
     assert_plain_removal(spark, list(enumerate(texts)), SubstringDedup(16, index_bytes))

@@ -8,10 +8,10 @@ shards of each part are then merged to read off which windows repeat. Hashes onl
 is looked at; whether it repeats is decided by the merged index.
 
 A part that is too large, such as a passage in a third of all documents, is parted again by longer
-minimizers. The longest is the window itself, which leaves one piece in each part.
+minimizers. The last resort is a part for each distinct window, which holds just one piece.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wordahead.functions.batches import extended_schema
 from wordahead.llm.bwt import MergedIndex, Transform
-from wordahead.llm.frames import digest, document_key, packed, staged, unpacked, utf8
+from wordahead.llm.frames import digest, document_key, let, packed, staged, unpacked, utf8
 from wordahead.llm.minimizers import minimizer_runs
 from wordahead.llm.ragged import flat_bytes, portions, run_bounds
 from wordahead.operators.skew import splittable
@@ -30,13 +30,33 @@ from wordahead.runtime import ship_package, task_count
 
 SHARDS_PER_INDEX = 4
 MAX_SHARD_BYTES = 1 << 18
-WINDOWS_PER_PIECE = 4096
 _SHARD_SCHEMA = (
     "index long, last_column binary, mark_rows array<long>, "
     "pieces array<struct<piece binary, copies long, length int>>"
 )
 
 
+@dataclass(frozen=True)
+class _Parting:
+    """The length of the minimizers as a share of the window, and how their runs choose a part."""
+
+    gram_share: float
+    part: str
+    windows_per_piece: int = 4096
+
+
+# Neighbouring runs that choose the same part stay one piece instead of overlapping.
+_PARTINGS = (
+    # By a stretch of one text that has the minimizer, which a copied passage mostly agrees on.
+    _Parting(0.25, "min(xxhash64(key, first div 32768))"),
+    # By the minimizer alone, so that the unchanged bits of many near copies become equal pieces.
+    _Parting(0.5, "anchor"),
+    # By the set of texts that have the window, which changes only at a shared passage's edges.
+    _Parting(1, "sum(DISTINCT hash(key))"),
+    _Parting(1, "anchor", windows_per_piece=1),
+)
+
+
 @dataclass(frozen=True)
 class SubstringDedup:
     """Removes each byte covered by a string of ``min_length`` bytes that also starts elsewhere.
@@ -64,36 +84,39 @@ class SubstringDedup:
         rows = packed(documents, key=document_key(F.col(id_column), F.col(text_column)))
         data = utf8(F.col("row")[text_column])
         texts = rows.select("key", data.alias("data"), F.lit(1).cast("long").alias("copies"))
-        windows = self._repeated_windows(texts)
+        windows = self._repeated_windows(texts, _PARTINGS)
         covered = windows.withColumn("last", F.col("last") + (self.min_length - 1))
         span = F.struct(F.col("first").alias("start"), (F.col("last") + 1).alias("end"))
-        spans = _united(covered).groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+        spans = _united(covered).groupBy("key").agg(F.collect_list(span).alias("spans"))
         cut = rows.join(staged(spans, "repeated-spans"), "key", "left").select(
-            "row", data.alias("data"), F.coalesce("spans", F.array()).alias("spans")
+            "row", data.alias("data"), F.sort_array(F.coalesce("spans", F.array())).alias("spans")
         )
-        return unpacked(cut, {"removed_spans": F.col("spans"), "kept": _outside_spans()})
+        kept = let(F.col("data"), _unspanned)
+        return unpacked(cut, {"removed_spans": F.col("spans"), "kept": kept})
 
-    def _repeated_windows(self, texts: DataFrame, level: int = 0) -> DataFrame:
+    def _repeated_windows(self, texts: DataFrame, partings: Sequence[_Parting]) -> DataFrame:
         """Ranges ``(key, first, last)`` of the repeated windows of ``(key, data, copies)``."""
-        gram = max(self.min_length * (2, 5, 8)[level] // 8, 1)
-        cuttings = staged(self._cut(texts, self._suspect_runs(texts, gram, level)), "cuttings")
+        parting, *finer_partings = partings
+        runs = self._suspect_runs(texts, parting)
+        cuttings = staged(self._cut(texts, runs, parting.windows_per_piece), "cuttings")
         counted = cuttings.groupBy("part", "data").agg(F.sum("copies").alias("copies"))
         pieces = staged(counted.withColumn("piece", digest(F.col("data"))), "pieces")
         sizes = staged(pieces.groupBy("part").agg(F.sum(F.length("data")).alias("size")), "parts")
-        fits = (F.col("size") <= self.index_bytes) | F.lit(level == 2)
+        fits = (F.col("size") <= self.index_bytes) | F.lit(not finer_partings)
         total, crowded = sizes.agg(F.sum(F.when(fits, F.col("size"))), F.count_if(~fits)).first()
 
         found = self._search(pieces.join(sizes.where(fits), "part", "semi"), total or 0)
         if crowded:
             again = pieces.join(sizes.where(~fits), "part", "semi")
             again = staged(again.select(F.col("piece").alias("key"), "data", "copies"), "crowded")
-            finer = self._repeated_windows(again, level + 1)
+            finer = self._repeated_windows(again, finer_partings)
             found = found.unionByName(finer.withColumnRenamed("key", "piece"))
         placed = cuttings.join(found, "piece")
         return placed.selectExpr("key", "offset + first AS first", "offset + last AS last")
 
-    def _suspect_runs(self, texts: DataFrame, gram: int, level: int) -> DataFrame:
+    def _suspect_runs(self, texts: DataFrame, parting: _Parting) -> DataFrame:
         """``(key, part, first, last)`` for the runs of windows whose minimizer is not unique."""
+        gram = max(int(self.min_length * parting.gram_share), 1)
 
         def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -105,25 +128,29 @@ class SubstringDedup:
         ship_package(texts.sparkSession)
         schema = extended_schema(texts, ["key"], "anchor long, first long, last long, places long")
         runs = staged(texts.mapInArrow(find_runs, schema), "minimizers")
-        # At first a minimizer's part is one of the stretches of text that it occurs in. Neighbouring
-        # runs of a copied passage then agree on it, and stay one piece instead of overlapping.
-        stretch = F.xxhash64("key", F.floor(F.col("first") / (8 * WINDOWS_PER_PIECE)))
         anchors = runs.groupBy("anchor").agg(
-            F.sum("places").alias("occurrences"), F.min("anchor" if level else stretch).alias("part")
+            F.sum("places").alias("occurrences"), F.expr(parting.part).alias("part")
         )
         suspects = runs.join(splittable(anchors.where("occurrences > 1")), "anchor")
         return suspects.select("key", "part", "first", "last")
 
-    def _cut(self, texts: DataFrame, runs: DataFrame) -> DataFrame:
+    def _cut(self, texts: DataFrame, runs: DataFrame, most_windows: int) -> DataFrame:
         """The bytes of each run, in cuttings of bounded length. A window is in only one of them."""
-        offsets = F.sequence("first", "last", F.lit(WINDOWS_PER_PIECE))
-        further = F.least(F.col("last") - F.col("offset"), F.lit(WINDOWS_PER_PIECE - 1))
-        cutting = F.struct("part", "offset", (further + self.min_length).alias("length"))
+
+        def cuttings(data: Column) -> Column:
+            def cut(plan: Column) -> Column:
+                return plan.withField("data", F.substring(data, plan["offset"] + 1, plan["length"]))
+
+            return F.transform("plans", cut)
+
+        offsets = F.sequence("first", "last", F.lit(most_windows))
+        further = F.least(F.col("last") - F.col("offset"), F.lit(most_windows - 1))
+        plan = F.struct("part", "offset", (further + self.min_length).alias("length"))
         planned = _united(runs, "part").withColumn("offset", F.explode(offsets))
-        plans = planned.groupBy("key").agg(F.collect_list(cutting).alias("plan"))
-        cut = texts.join(splittable(plans), "key").select("*", F.inline("plan"))
-        cut = cut.withColumn("data", F.expr("substring(data, offset + 1, length)"))
-        return cut.select("key", "offset", "part", "copies", "data", digest(cut.data).alias("piece"))
+        plans = planned.groupBy("key").agg(F.collect_list(plan).alias("plans"))
+        joined = texts.join(splittable(plans), "key")
+        cut = joined.select("key", "copies", F.inline(let(F.col("data"), cuttings)))
+        return cut.drop("length").withColumn("piece", digest(F.col("data")))
 
     def _search(self, pieces: DataFrame, total_bytes: int) -> DataFrame:
         """Ranges ``(piece, first, last)`` of the windows that repeat among whole parts."""
@@ -184,9 +211,9 @@ def _united(ranges: DataFrame, *kinds: str) -> DataFrame:
     )
 
 
-def _outside_spans() -> Column:
+def _unspanned(data: Column) -> Column:
     def between(start: Column, end: Column) -> Column:
-        return F.substring("data", (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+        return F.substring(data, start + 1, end - start).cast("string")
 
     starts = F.array_prepend("spans.end", F.lit(0))
     ends = F.array_append("spans.start", F.length("data"))
