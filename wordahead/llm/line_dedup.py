@@ -130,11 +130,10 @@ class LineDedup:
         wanted = firsts.join(buckets, "line_id").groupBy("place.key").agg(
             F.collect_list(F.struct("line_id", "place", "buckets")).alias("wanted")
         )
-        with_text = F.transform("wanted", lambda w: w.withField("line", _line(w["place"]["line_no"])))
-        fetched = rows.join(splittable(wanted), "key").select("wanted", lines.alias("lines"))
-        return fetched.select(F.inline(with_text)).select(
-            F.explode("buckets").alias("bucket"), "line_id", "place", "line"
-        )
+        # Staging frees the shuffled keys before the texts are shuffled.
+        fetched = rows.join(staged(wanted, "wanted-lines"), "key").withColumn("lines", lines)
+        with_text = fetched.select(F.inline(F.transform("wanted", _with_line)))
+        return with_text.select(F.explode("buckets").alias("bucket"), "line_id", "place", "line")
 
     def _verify(self, batch: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
         """The lines that are close to an earlier one. A line found so is not compared again."""
@@ -160,6 +159,10 @@ def _line(number: Column) -> Column:
     return F.col("lines")[number]
 
 
+def _with_line(wanted: Column) -> Column:
+    return wanted.withField("line", _line(wanted["place"]["line_no"]))
+
+
 def _own_first(selection: tuple[int, int, int]) -> bool:
     shorter_by, _, shift = selection
     return bool(shorter_by or shift)
