@@ -50,6 +50,23 @@ def test_the_longer_of_two_close_lines_probes_a_segment_of_the_shorter(max_edits
         assert set(shorter[: max_edits + 1]) & set(longer) or min(map(len, pair)) <= max_edits
 
 
+@pytest.mark.parametrize("max_edits", [1, 2, 4])
+def test_close_lines_share_a_key_wherever_they_are_cut(max_edits):
+    draw = random.Random(1)
+    for pair in close_pairs(1000, max_edits):
+        length = min(map(len, pair))
+        cuts = [0, *sorted(draw.choices(range(length + 1), k=max_edits)), length]
+        left, right = LineDedup(max_edits).probes(pa.array(pair), np.array([cuts] * 2)).to_pylist()
+        assert set(left) & set(right)
+
+
+def test_the_lines_of_a_template_do_not_all_meet(spark):
+    line = "concat('This page was made by the same template, no. ', left(md5(string(id)), 9))"
+    candidates = spark.range(5000).selectExpr("0L AS bucket", "id AS line_id", f"{line} AS line")
+    sizes = LineDedup()._uncrowded(candidates).groupBy("bucket").count()
+    assert sizes.groupBy().max("count").first()[0] < 50
+
+
 @pytest.mark.parametrize("max_edits, tile_side", [(2, 1024), (3, 8)])
 def test_a_line_goes_if_any_earlier_line_is_close(spark, monkeypatch, max_edits, tile_side):
     monkeypatch.setattr(line_dedup, "TILE_SIDE_LINES", tile_side)

@@ -4,6 +4,9 @@ Cut a line into one more segment than the edits allowed, and one segment must su
 that close, at nearly the same place. So each distinct line is indexed by its segments and probes
 the indexes of its own and slightly shorter lengths. Only hashes take part in that join; the text of
 a line is fetched just if it meets another line there, to verify their distance.
+
+Any cuts will do for that argument. So the many lines of one template, which share its fixed
+segments, are cut anew where they differ instead of being compared pair by pair.
 """
 
 from collections.abc import Iterator
@@ -15,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordahead.functions.batches import cut_into_lists, derive_columns
+from wordahead.functions.batches import cut_into_lists, derive_columns, to_matrix
 from wordahead.llm.buckets import Pairs, join_on_buckets
 from wordahead.llm.edit_distance import MAX_EDITS, Lines
 from wordahead.llm.frames import digest, document_key, packed, staged, unpacked
@@ -24,7 +27,9 @@ from wordahead.operators.skew import splittable
 
 TILE_SIDE_LINES = 1024
 TILE_SIDE_BYTES = 1 << 20
+LINES_SAMPLED_FOR_CUTS = 64
 _BYTES_AT_ONCE = 1 << 18
+_PROBES = "probes array<long>"
 
 
 @dataclass(frozen=True)
@@ -56,7 +61,7 @@ class LineDedup:
         rows = packed(documents, key=document_key(F.col(id_column), text))
         lines = F.coalesce(F.split(F.col("row")[text_column], "\n"), F.array())
         firsts = staged(self._first_occurrences(rows, lines), "distinct-lines")
-        candidates = staged(self._candidates(firsts, rows, lines), "similar-lines")
+        candidates = self._uncrowded(staged(self._candidates(firsts, rows, lines), "similar-lines"))
         load = F.greatest(F.lit(1 / TILE_SIDE_LINES), F.octet_length("line") / TILE_SIDE_BYTES)
         later = join_on_buckets(candidates, F.col("line_id"), load, self._verify, "line_id long")
         survivors = firsts.join(later.distinct(), "line_id", "anti").select("place.*")
@@ -74,21 +79,34 @@ class LineDedup:
         }
         return unpacked(judged, added)
 
-    def probes(self, lines: pa.Array) -> pa.ListArray:
+    def probes(self, lines: pa.Array, cuts: np.ndarray | None = None) -> pa.ListArray:
         """For each line, the keys of its own segments, and then the other keys that it looks up.
 
-        A key stands for a line length, a segment number and the segment's text.
+        A key stands for a line length, a segment number and the segment's text. Segments are even,
+        unless each line is given the ``cuts``, from 0 to the end, of the one length that it probes.
         """
         text, parts = Lines(lines), self.max_edits + 1
         shorter_by, number, shift = np.array(sorted(self._selections(), key=_own_first)).T
         length = text.lengths[:, None] - shorter_by
-        start, end = length * number // parts + shift, length * (number + 1) // parts + shift
-        usable = (length >= self.min_fuzzy_length) & (start >= 0) & (end <= text.lengths[:, None])
+        if cuts is None:
+            start, end = (length * n // parts + shift for n in (number, number + 1))
+            usable = length >= self.min_fuzzy_length
+        else:
+            start, end = (cuts[:, n] + shift for n in (number, number + 1))
+            usable = length == cuts[:, -1:]
+        usable &= (start >= 0) & (end <= text.lengths[:, None])
         start, end = ((text.starts[:, None] + place)[usable] for place in (start, end))
         index = scramble((length * parts + number)[usable].view(np.uint64))
         keys = SubstringHashes(text.codes).between(start, end) ^ index
         return cut_into_lists(keys.view(np.int64), usable.sum(axis=1))
 
+    def _probes_of_batch(self, batch: pa.RecordBatch) -> list[pa.Array]:
+        found = []
+        for part in portions(pc.binary_length(batch["line"]).to_numpy(), _BYTES_AT_ONCE):
+            cuts = to_matrix(batch["cuts"][part]) if "cuts" in batch.schema.names else None
+            found.append(self.probes(batch["line"][part], cuts))
+        return [pa.concat_arrays(found)]
+
     def _selections(self) -> Iterator[tuple[int, int, int]]:
         """Which segment of how much shorter a line to look for, and how far from its own place.
 
@@ -102,18 +120,13 @@ class LineDedup:
 
     def _first_occurrences(self, rows: DataFrame, lines: Column) -> DataFrame:
         """``(line_id, place, probes)`` of every distinct line."""
-
-        def probes(batch: pa.RecordBatch) -> list[pa.Array]:
-            parts = portions(pc.binary_length(batch["line"]).to_numpy(), _BYTES_AT_ONCE)
-            return [pa.concat_arrays([self.probes(batch["line"][part]) for part in parts])]
-
         numbered = rows.select("key", F.posexplode(lines).alias("line_no", "line"))
         described = numbered.where(~is_blank(F.col("line"))).select(
             F.struct("key", "line_no").alias("place"),
             digest(F.col("line")).alias("digest"),
             F.make_valid_utf8("line").alias("line"),
         )
-        keyed = derive_columns(described, probes, "probes array<long>", dropped=["line"])
+        keyed = derive_columns(described, self._probes_of_batch, _PROBES, dropped=["line"])
         firsts = keyed.groupBy("digest").agg(F.min(F.struct("place", "probes")).alias("first"))
         return firsts.select(F.monotonically_increasing_id().alias("line_id"), "first.*")
 
@@ -135,6 +148,36 @@ class LineDedup:
         with_text = fetched.select(F.inline(F.transform("wanted", _with_line)))
         return with_text.select(F.explode("buckets").alias("bucket"), "line_id", "place", "line")
 
+    def _uncrowded(self, candidates: DataFrame) -> DataFrame:
+        """Part each bucket that would fill more than a tile by segments of equal variety.
+
+        A sample suggests the cuts. Which pairs are found does not depend on them.
+        """
+
+        def choose_cuts(sample: pa.Table) -> pa.Table:
+            lines, length = Lines(sample["line"].combine_chunks()), sample["length"][0].as_py()
+            codes = lines.codes[lines.starts[:, None] + np.arange(length)]
+            agreeing = (codes == np.roll(codes, 1, axis=0)).sum(axis=0)
+            variety = np.cumsum(np.log((len(codes) + 1) / (agreeing + 1)))
+            inner = np.searchsorted(variety, np.linspace(0, variety[-1], self.max_edits + 2)[1:-1])
+            return pa.table({"bucket": sample["bucket"][:1], "cuts": [[0, *inner, length]]})
+
+        sizes = candidates.groupBy("bucket").agg(
+            F.count("*").alias("size"), F.min(F.length("line")).alias("length")
+        )
+        sizes = sizes.where(F.col("size") > TILE_SIDE_LINES)
+        crowded = candidates.join(splittable(sizes), "bucket")
+        sample = crowded.where(F.pmod(F.xxhash64("line_id"), "size") < LINES_SAMPLED_FOR_CUTS)
+        cuts = sample.groupBy("bucket").applyInArrow(choose_cuts, "bucket long, cuts array<long>")
+        cuts = staged(cuts, "line-cuts")
+        if cuts.isEmpty():
+            return candidates
+        keyed = derive_columns(candidates.join(cuts, "bucket"), self._probes_of_batch, _PROBES)
+        parted = keyed.withColumn("probe", F.explode(F.array_distinct("probes")))
+        parted = parted.withColumn("bucket", F.xxhash64("bucket", "probe"))
+        others = candidates.join(cuts, "bucket", "anti")
+        return staged(others.union(parted.select(others.columns)), "parted-lines")
+
     def _verify(self, batch: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
         """The lines that are close to an earlier one. A line found so is not compared again."""
         places = pa.table(batch.select(["place"])).flatten().flatten()
@@ -160,7 +203,7 @@ def _line(number: Column) -> Column:
 
 
 def _with_line(wanted: Column) -> Column:
-    return wanted.withField("line", _line(wanted["place"]["line_no"]))
+    return wanted.withField("line", F.make_valid_utf8(_line(wanted["place"]["line_no"])))
 
 
 def _own_first(selection: tuple[int, int, int]) -> bool:
