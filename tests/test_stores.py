@@ -60,32 +60,35 @@ def test_new_shards_replace_the_old_and_leave_other_files_alone(spark, tmp_path)
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_rewriting_a_dataset_keeps_the_others_and_leaves_no_old_shards(spark, tmp_path, builder):
+def test_rewriting_a_dataset_keeps_the_others_and_leaves_no_old_shards(
+    spark, tmp_path, builder, monkeypatch
+):
     (tmp_path / "text").mkdir()
     for name, sentences in ("long", 9), ("short", 2), ("blank", 0):
         (tmp_path / "text" / name).write_text(f"{SENTENCE}\ntoo short\n" * sentences)
     folder = TextFolder(spark, tmp_path / "text", chunk_bytes=100)
 
-    def write(store: ShardStore, files: dict[str, str]) -> dict[str, int]:
+    def write(files: dict[str, str]) -> dict[str, int]:
         listed = [(dataset, 0, name, "ok") for dataset, name in files.items()]
         corpora = Corpora(few_rows(spark, listed, MANIFEST), folder, example_count)
-        store.write_corpora(corpora, builder, num_shards=2)
+        ShardStore(spark, str(store)).write_corpora(corpora, builder, num_shards=2)
         return dict(store.examples().groupBy("dataset").count().collect())
 
     # So many datasets that some share a bucket with the first.
     store, datasets = ShardStore(spark, tmp_path / "store"), list(map(str, range(30)))
-    assert write(store, dict.fromkeys(datasets, "long")) == dict.fromkeys(datasets, 36)
+    assert write(dict.fromkeys(datasets, "long")) == dict.fromkeys(datasets, 36)
     others = store.examples().where("dataset NOT IN (0, 1)").toArrow()
     in_order = others.sort_by([(name, "ascending") for name in ("dataset", "line_no", "pos")])
     assert in_order["shard"].to_pylist() == ([0] * 18 + [1] * 18) * 28
 
-    counts = write(store, {"0": "short", "1": "blank"})
+    counts = write({"0": "short", "1": "blank"})
     assert counts == dict.fromkeys(datasets[2:], 36) | {"0": 8}
     assert_same_rows(store.examples().where("dataset NOT IN (0, 1)"), others)
     assert spark.read.parquet(str(store)).count() == sum(counts.values()) and not store.superseded()
 
-    later_run = ShardStore(spark, tmp_path / "store")
-    assert write(later_run, {"0": "short"}) == counts and len(later_run.superseded()) == 1
+    # A later run has made none of these folders.
+    monkeypatch.setattr(ShardStore, "_made_in_this_run", {})
+    assert write({"0": "short"}) == counts and len(store.superseded()) == 1
 
 
 def test_numbering_a_corpus_shuffles_no_text(spark, tmp_path):
