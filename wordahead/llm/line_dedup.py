@@ -143,8 +143,10 @@ class LineDedup:
         wanted = firsts.join(buckets, "line_id").groupBy("place.key").agg(
             F.collect_list(F.struct("line_id", "place", "buckets")).alias("wanted")
         )
-        # Staging frees the shuffled keys before the texts are shuffled.
-        fetched = rows.join(staged(wanted, "wanted-lines"), "key").withColumn("lines", lines)
+        # Staging frees the shuffled keys before the texts are shuffled. The table grows with the
+        # corpus and is far larger than its compressed files, so it must not be broadcast.
+        fetched = rows.join(staged(wanted, "wanted-lines").hint("merge"), "key")
+        fetched = fetched.withColumn("lines", lines)
         with_text = fetched.select(F.inline(F.transform("wanted", _with_line)))
         return with_text.select(F.explode("buckets").alias("bucket"), "line_id", "place", "line")
 
