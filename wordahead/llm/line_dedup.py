@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wordahead.functions.batches import cut_into_lists, derive_columns, to_matrix
 from wordahead.llm.buckets import Pairs, join_on_buckets
 from wordahead.llm.edit_distance import MAX_EDITS, Lines
-from wordahead.llm.frames import digest, document_key, packed, staged, unpacked
+from wordahead.llm.frames import digest, document_key, let, packed, staged, unpacked
 from wordahead.llm.ragged import SubstringHashes, portions, scramble
 from wordahead.operators.skew import splittable
 
@@ -66,18 +66,9 @@ class LineDedup:
         later = join_on_buckets(candidates, F.col("line_id"), load, self._verify, "line_id long")
         survivors = firsts.join(later.distinct(), "line_id", "anti").select("place.*")
         kept = survivors.groupBy("key").agg(F.collect_list("line_no").alias("kept"))
-
-        judged = rows.join(splittable(kept), "key", "left").withColumn("lines", lines)
-        numbers = F.transform("lines", lambda line, number: number)
-        others = F.array_except(numbers, F.coalesce("kept", F.array()))
-        judged = judged.withColumn("removed", F.filter(others, lambda i: ~is_blank(_line(i))))
-        rest = F.array_join(F.transform(F.array_except(numbers, "removed"), _line), "\n")
-        added = {
-            text_column: F.when(F.size("lines") > 0, rest),
-            "n_lines": F.size("lines"),
-            "removed_lines": F.col("removed"),
-        }
-        return unpacked(judged, added)
+        judged = rows.join(splittable(kept), "key", "left").withColumn("cut", let(lines, _cut))
+        fields = {text_column: "text", "n_lines": "n_lines", "removed_lines": "removed"}
+        return unpacked(judged, {name: F.col("cut")[field] for name, field in fields.items()})
 
     def probes(self, lines: pa.Array, cuts: np.ndarray | None = None) -> pa.ListArray:
         """For each line, the keys of its own segments, and then the other keys that it looks up.
@@ -146,8 +137,7 @@ class LineDedup:
         # Staging frees the shuffled keys before the texts are shuffled. The table grows with the
         # corpus and is far larger than its compressed files, so it must not be broadcast.
         fetched = rows.join(staged(wanted, "wanted-lines").hint("merge"), "key")
-        fetched = fetched.withColumn("lines", lines)
-        with_text = fetched.select(F.inline(F.transform("wanted", _with_line)))
+        with_text = fetched.select(F.inline(let(lines, _wanted_with_text)))
         return with_text.select(F.explode("buckets").alias("bucket"), "line_id", "place", "line")
 
     def _uncrowded(self, candidates: DataFrame) -> DataFrame:
@@ -200,12 +190,24 @@ def is_blank(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\r\n")) == ""
 
 
-def _line(number: Column) -> Column:
-    return F.col("lines")[number]
+def _cut(lines: Column) -> Column:
+    """What is left of a text's lines if only the blank ones and the numbers in ``kept`` stay."""
+    numbers = F.transform(lines, lambda line, number: number)
+
+    def without(removed: Column) -> Column:
+        rest = F.array_join(F.transform(F.array_except(numbers, removed), lambda i: lines[i]), "\n")
+        text = F.when(F.size(lines) > 0, rest).alias("text")
+        return F.struct(text, F.size(lines).alias("n_lines"), removed.alias("removed"))
+
+    others = F.array_except(numbers, F.coalesce("kept", F.array()))
+    return let(F.filter(others, lambda i: ~is_blank(lines[i])), without)
+
 
+def _wanted_with_text(lines: Column) -> Column:
+    def with_text(wanted: Column) -> Column:
+        return wanted.withField("line", F.make_valid_utf8(lines[wanted["place"]["line_no"]]))
 
-def _with_line(wanted: Column) -> Column:
-    return wanted.withField("line", F.make_valid_utf8(_line(wanted["place"]["line_no"])))
+    return F.transform("wanted", with_text)
 
 
 def _own_first(selection: tuple[int, int, int]) -> bool:
