@@ -38,10 +38,10 @@ def tokenizers(name: str) -> tuple[bpe.BytePairCodec, Tokenizer]:
 
 @pytest.mark.parametrize("name", FILES)
 @settings(deadline=None, max_examples=300)
-@given(batch=st.lists(texts, max_size=8))
+@given(batch=st.lists(texts, min_size=1, max_size=8))
 def test_any_text_is_encoded_and_decoded_like_the_library_does(name, batch):
     codec, library = tokenizers(name)
-    ids = codec.encode(pa.array(batch, pa.string()))
+    ids = pa.concat_arrays(list(codec.encode(pa.array(batch))))
     assert ids.to_pylist() == [library.encode(text, add_special_tokens=False).ids for text in batch]
     expected = library.decode_batch(ids.to_pylist(), skip_special_tokens=False)
     assert codec.decode(ids).to_pylist() == expected

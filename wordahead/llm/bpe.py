@@ -23,7 +23,7 @@ from wordahead.llm.word_splitter import WordSplitter
 from wordahead.runtime import broadcast, require_broadcastable
 
 TEXT_BYTES_AT_ONCE = 1 << 23
-TOKENS_AT_ONCE = 1 << 21
+TOKENS_AT_ONCE = 1 << 18
 CUTTINGS_BYTES_AT_ONCE = 1 << 16
 
 
@@ -75,8 +75,22 @@ class BytePairCodec:
     def size_bytes(self) -> int:
         return self.spellings.nbytes + 3 * self.merges.keys.nbytes
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of valid UTF-8 texts."""
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The token ids of valid UTF-8 texts, for a few texts at a time."""
+        for part in portions(pc.binary_length(texts).to_numpy(), TEXT_BYTES_AT_ONCE):
+            yield from self._encode_together(texts[part])
+
+    def decode(self, ids: pa.ListArray) -> pa.StringArray:
+        """The text of each list. Unknown ids are skipped, and broken characters become U+FFFD."""
+        flat = ids.flatten().fill_null(-1).to_numpy()
+        unknown = (flat < 0) | (flat >= len(self.spellings))
+        spelled = self.spellings.take(pa.array(flat, mask=unknown))
+        bounds = bounds_of(list_lengths(ids))
+        bounds -= np.searchsorted(np.flatnonzero(spelled.is_null()), bounds)
+        texts = pc.binary_join(cut_into_lists(spelled.drop_null(), np.diff(bounds)), self.separator)
+        return pa.array([text.as_py().decode(errors="replace") for text in texts], pa.string())
+
+    def _encode_together(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         data, text_bounds = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 0x7F)
@@ -88,18 +102,11 @@ class BytePairCodec:
         parts = portions(pc.binary_length(distinct).to_numpy(), CUTTINGS_BYTES_AT_ONCE)
         encoded = [self._encode_each(distinct[part].to_pylist()) for part in parts or [slice(0)]]
         ids, counts = map(np.concatenate, zip(*encoded))
-        ids, counts = ids[ranges(bounds_of(counts)[kinds], counts[kinds])], counts[kinds]
-        return cut_into_lists(ids, np.diff(bounds_of(counts)[np.searchsorted(cuts, text_bounds)]))
-
-    def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        """The text of each list. Unknown ids are skipped, and broken characters become U+FFFD."""
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        unknown = (flat < 0) | (flat >= len(self.spellings))
-        spelled = self.spellings.take(pa.array(flat, mask=unknown))
-        bounds = bounds_of(list_lengths(ids))
-        bounds -= np.searchsorted(np.flatnonzero(spelled.is_null()), bounds)
-        texts = pc.binary_join(cut_into_lists(spelled.drop_null(), np.diff(bounds)), self.separator)
-        return pa.array([text.as_py().decode(errors="replace") for text in texts], pa.string())
+        starts, first_cuttings = bounds_of(counts), np.searchsorted(cuts, text_bounds)
+        lengths = np.diff(bounds_of(counts.astype(np.int32)[kinds])[first_cuttings])
+        for part in portions(lengths, TOKENS_AT_ONCE):
+            own = kinds[first_cuttings[part.start] : first_cuttings[part.stop]]
+            yield cut_into_lists(ids[ranges(starts[own], counts[own])], lengths[part])
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of short texts end to end, and how many each has."""
@@ -128,8 +135,7 @@ def encode(
     """
 
     def compute(codec: BytePairCodec, texts: pa.Array) -> Iterator[list[pa.Array]]:
-        for part in portions(pc.binary_length(texts).to_numpy(), TEXT_BYTES_AT_ONCE):
-            ids = codec.encode(texts[part])
+        for ids in codec.encode(texts):
             yield [ids, codec.decode(ids)] if decoded else [ids]
 
     text = F.make_valid_utf8(F.coalesce(text_column, F.lit("")))

@@ -27,7 +27,7 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each sequence starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    return np.cumulative_sum(lengths, dtype=np.int64, include_initial=True)
 
 
 def owners(lengths: np.ndarray) -> np.ndarray:
