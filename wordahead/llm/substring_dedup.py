@@ -88,7 +88,8 @@ class SubstringDedup:
         covered = windows.withColumn("last", F.col("last") + (self.min_length - 1))
         span = F.struct(F.col("first").alias("start"), (F.col("last") + 1).alias("end"))
         spans = _united(covered).groupBy("key").agg(F.collect_list(span).alias("spans"))
-        cut = rows.join(staged(spans, "repeated-spans"), "key", "left").select(
+        # The spans grow with the corpus and are far larger than their files, so are not broadcast.
+        cut = rows.join(staged(spans, "repeated-spans").hint("merge"), "key", "left").select(
             "row", data.alias("data"), F.sort_array(F.coalesce("spans", F.array())).alias("spans")
         )
         kept = let(F.col("data"), _unspanned)
