@@ -92,6 +92,20 @@ def test_a_line_goes_if_any_earlier_line_is_close(spark, monkeypatch, max_edits,
         assert (row.removed_lines, row.text, row.n_lines) == (removed, "\n".join(rest), 4)
 
 
+def test_the_pairs_of_near_copies_share_few_passes_over_their_columns(monkeypatch):
+    draw, base = random.Random(1), prose(1, 80)
+    texts = [mutated(base, draw.randint(1, 4), draw) for _ in range(400)]
+    places = [{"line_no": number} for number in range(400)]
+    batch = pa.record_batch({"line_id": range(400), "place": places, "line": texts})
+    left, right = np.triu_indices(400, 1)
+    expected = set(right[Lines(batch["line"]).within(left, right, 2)].tolist())
+    within, passes = Lines.within, []
+    monkeypatch.setattr(Lines, "within", lambda *given: passes.append(1) or within(*given))
+    blocks = zip(np.array_split(left, 50), np.array_split(right, 50))
+    assert set(LineDedup()._verify(batch, blocks)["line_id"].to_pylist()) == expected
+    assert expected and len(passes) < 10
+
+
 def test_odd_rows(spark):
     long = prose(1, 20_000)
     expected = [

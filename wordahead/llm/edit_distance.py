@@ -1,14 +1,17 @@
 """Bounded edit distance for many pairs of lines at once, by banded bit-parallel columns."""
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wordahead.llm.ragged import bounds_of, flat_bytes, scramble
+from wordahead.llm.ragged import bounds_of, flat_bytes
 
 # A band of 2 * MAX_EDITS + 1 diagonals fits in one 64-bit word.
 MAX_EDITS = 31
 _COMPARED_AT_ONCE = 32
+_PARITY_VARIANTS = 4
 
 
 class Lines:
@@ -20,13 +23,24 @@ class Lines:
         self.lengths = pc.utf8_length(lines).to_numpy().astype(np.int64)
         self.starts = bounds_of(self.lengths)[:-1]
 
-    def bigram_parities(self) -> np.ndarray:
+    def bigram_parities(self, variant: int = 0) -> np.ndarray:
         """64 bits for each line, of which one edit changes no more than four."""
-        codes = self.codes.astype(np.uint64)
-        bits = np.uint64(1) << (scramble(np.roll(codes, 1) << 32 | codes) >> 58)
-        so_far = np.bitwise_xor.accumulate(bits)
+        bits = np.uint64(1) << (self._bigram_hashes[:, variant] >> 2)
+        so_far = np.bitwise_xor.accumulate(bits, out=bits)
         return so_far[self.starts] ^ so_far[self.starts + np.maximum(self.lengths - 1, 0)]
 
+    def possibly_within(
+        self, left: np.ndarray, right: np.ndarray, max_edits: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that no variant of the parities rules out, which all close pairs are among.
+
+        Near copies differ in so few bigrams that any one variant lets many of them pass by chance.
+        """
+        for parities in self._parities:
+            possible = np.bitwise_count(parities[left] ^ parities[right]) <= 4 * max_edits
+            left, right = left[possible], right[possible]
+        return left, right
+
     def within(self, left: np.ndarray, right: np.ndarray, max_edits: int) -> np.ndarray:
         """Whether the Levenshtein distance of each pair of lines is at most ``max_edits``."""
         a, m, b, n = self.starts[left], self.lengths[left], self.starts[right], self.lengths[right]
@@ -34,6 +48,19 @@ class Lines:
         common = prefix + self._agreement(a + m - 1, b + n - 1, np.minimum(m, n) - prefix, -1)
         return self._banded(a + prefix, m - common, b + prefix, n - common, max_edits) <= max_edits
 
+    @cached_property
+    def _bigram_hashes(self) -> np.ndarray:
+        """Four bytes for the bigram that ends at each code point: one for each variant."""
+        hashes = np.roll(self.codes, 1) * np.uint32(0x9E3779B1) + self.codes
+        for factor in 0x85EBCA6B, 0xC2B2AE35:
+            hashes *= np.uint32(factor)
+            hashes ^= hashes >> 15
+        return hashes.view(np.uint8).reshape(-1, _PARITY_VARIANTS)
+
+    @cached_property
+    def _parities(self) -> list[np.ndarray]:
+        return [self.bigram_parities(variant) for variant in range(_PARITY_VARIANTS)]
+
     def _agreement(self, a: np.ndarray, b: np.ndarray, most: np.ndarray, way: int) -> np.ndarray:
         """For how many characters the text at ``a`` and ``b`` is equal, forwards or backwards."""
         equal, pairs = np.zeros(len(a), np.int64), np.arange(len(a))

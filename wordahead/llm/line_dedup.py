@@ -29,6 +29,7 @@ TILE_SIDE_LINES = 1024
 TILE_SIDE_BYTES = 1 << 20
 LINES_SAMPLED_FOR_CUTS = 64
 _BYTES_AT_ONCE = 1 << 18
+_VERIFIED_AT_ONCE = 1 << 11
 _PROBES = "probes array<long>"
 
 
@@ -177,11 +178,11 @@ class LineDedup:
         ranks = np.argsort(pc.sort_indices(places, keys, null_placement="at_start"))
         lines = Lines(batch["line"])
         ids, slots = np.unique(batch["line_id"], return_inverse=True)
-        parities, is_repeat = lines.bigram_parities(), np.zeros(len(ids), bool)
-        for left, right in pairs:
+        is_repeat = np.zeros(len(ids), bool)
+        possible = (lines.possibly_within(left, right, self.max_edits) for left, right in pairs)
+        for left, right in _in_full_blocks(possible):
             later = slots[np.where(ranks[left] > ranks[right], left, right)]
-            possible = np.bitwise_count(parities[left] ^ parities[right]) <= 4 * self.max_edits
-            asked = possible & ~is_repeat[later]
+            asked = ~is_repeat[later]
             is_repeat[later[asked][lines.within(left[asked], right[asked], self.max_edits)]] = True
         return pa.record_batch({"line_id": ids[is_repeat]})
 
@@ -190,6 +191,19 @@ def is_blank(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\r\n")) == ""
 
 
+def _in_full_blocks(pairs: Pairs) -> Pairs:
+    """Join thinned blocks, as a distance takes one step per column however few pairs share it."""
+    held, count = [], 0
+    for left, right in pairs:
+        held.append((left, right))
+        count += len(left)
+        if count >= _VERIFIED_AT_ONCE:
+            yield tuple(np.concatenate(held, axis=1))
+            held, count = [], 0
+    if count:
+        yield tuple(np.concatenate(held, axis=1))
+
+
 def _cut(lines: Column) -> Column:
     """What is left of a text's lines if only the blank ones and the numbers in ``kept`` stay."""
     numbers = F.transform(lines, lambda line, number: number)
