@@ -5,9 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordahead.runtime import scratch_folder
-
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from wordahead.runtime import SHUFFLE_CLEANUP_SETTING, scratch_folder, session_setting
 
 
 def utf8(text: Column | str) -> Column:
@@ -52,12 +50,8 @@ def unpacked(rows: DataFrame, added: dict[str, Column] | None = None) -> DataFra
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` to a new folder, free the shuffle files that made them, and read them back."""
     spark = rows.sparkSession
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with session_setting(spark, SHUFFLE_CLEANUP_SETTING, True):
         rows.write.parquet(folder, compression="zstd")
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
