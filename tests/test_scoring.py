@@ -8,6 +8,7 @@ import pytest
 from tests import brute_force as plain
 from tests.brute_force import Local
 from tests.support import assert_same_rows, run_sql
+from wordahead.models.scoring import spread_by_context
 from wordahead.plans import scoring, streams
 from wordahead.plans.models_sql import MODEL_DESCRIPTIONS_SQL
 
@@ -189,3 +190,13 @@ def test_models_too_many_for_one_broadcast_are_compared_in_groups(
 )
 def test_no_input_gives_no_rows(spark, empty_tables, job):
     assert job(spark, empty_tables).collect() == []
+
+
+def test_windows_that_start_alike_are_scored_in_one_task(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    windows = spark.range(2000).selectExpr("array(id % 5, id % 7, id, id) AS context")
+    spread = spread_by_context(windows)
+    assert spread.columns == windows.columns
+    rows = spread.selectExpr("context", "spark_partition_id() AS task").collect()
+    assert len(rows) == 2000 and len({row.task for row in rows}) > 1
+    assert len({(*row.context[:2], row.task) for row in rows}) == 35

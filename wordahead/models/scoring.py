@@ -108,6 +108,16 @@ def compare_losses(feed: Feed, networks: Mapping[str, Network]) -> DataFrame:
     )
 
 
+def spread_by_context(windows: DataFrame) -> DataFrame:
+    """Deal windows out for ``score`` so that those whose ``context`` starts alike share a task.
+
+    The work on a common start is then shared across the whole corpus. Adaptive execution sizes the
+    tasks, and splits a very frequent start over several.
+    """
+    keyed = windows.withColumn("_start", F.hash(F.slice("context", 1, 2)))
+    return keyed.hint("rebalance", "_start").drop("_start")
+
+
 def rows_at_once(network: Network) -> int:
     """How many examples go through the network together."""
     return max(min(ROWS_AT_ONCE, LOGITS_AT_ONCE // network.architecture.output_size), 1)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wordahead.functions.vectors import cosine
 from wordahead.models import generation
 from wordahead.models.feeds import Feed
-from wordahead.models.scoring import compare_losses, score
+from wordahead.models.scoring import compare_losses, score, spread_by_context
 from wordahead.operators.windows import keep_sentences, slide, token_windows
 from wordahead.runtime import no_rows
 from wordahead.sources.model_store import load_network_groups
@@ -17,7 +17,7 @@ def score_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vector model's prediction and loss for every distinct example of the books."""
     tables = Tables(spark, tables_dir).load("tokenizer", "vectors.matrix", "vector_model")
     sentences = keep_sentences(tables.read("book_lines")).drop("sent_at").distinct()
-    windows = tables.spread("book_lines", token_windows(sentences, tables.tokenizer))
+    windows = spread_by_context(token_windows(sentences, tables.tokenizer))
     feed = Feed.through(tables.vectors, windows)
     return score(feed, tables.vector_model, ["prediction", "loss"]).drop("target")
 
