@@ -51,7 +51,7 @@ def evaluate_token_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir).load("tokenizer", "token_model")
     network, sentences = tables.token_model, tables.sentences().drop("line_no")
     windows = token_windows(sentences, tables.tokenizer, vocab_size=network.architecture.vocab_size)
-    feed = Feed(tables.spread("book_lines", windows.drop("pos")))
+    feed = Feed(spread_by_context(windows.drop("pos")))
     return (
         score(feed, network, ["loss", "target_rank"])
         .groupBy("book_id")
