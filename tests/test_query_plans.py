@@ -81,3 +81,8 @@ def test_a_long_listing_is_not_mistaken_for_a_small_one(spark, tmp_path, configu
     manifest = scratch_table(folder_manifest("all", folder), "manifest")
     Corpora(manifest, folder).outcomes().explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_more_text_has_its_contexts_counted_in_more_tasks(plan_of, monkeypatch):
+    monkeypatch.setattr(tables.Location, "total_bytes", lambda location: 1 << 30)
+    assert "RoundRobinPartitioning(512)" in plan_of(vocabulary.context_size_baseline)

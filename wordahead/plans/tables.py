@@ -51,6 +51,7 @@ SCHEMAS = {
     ),
 }
 ROW_GROUP_BYTES = 128 << 20
+PORTION_BYTES = 2 << 20
 
 
 class Tables:
@@ -76,6 +77,11 @@ class Tables:
         size_bytes = self._location(name).total_bytes()
         return rows.repartition(cores) if size_bytes < cores * ROW_GROUP_BYTES else rows
 
+    def in_portions(self, name: str, rows: DataFrame) -> DataFrame:
+        """``rows`` of a table in small partitions, for work whose memory grows with a partition."""
+        portions = self._location(name).total_bytes() // PORTION_BYTES
+        return rows.repartition(max(portions, self.spark.sparkContext.defaultParallelism))
+
     def sentences(self) -> DataFrame:
         """``(book_id, line_no, line)`` of the book lines that are long enough to train on."""
         return keep_sentences(self.spread("book_lines")).drop("sent_at")

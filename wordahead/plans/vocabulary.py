@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordahead.operators import vocabulary
-from wordahead.operators.windows import token_windows
+from wordahead.operators.windows import keep_sentences, token_windows
 from wordahead.runtime import scratch_folder
 from wordahead.sources.exports import export_csv
 from wordahead.plans.tables import Tables
@@ -37,7 +37,8 @@ def token_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def context_size_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best accuracy and loss that any model could reach with 0 to 4 tokens of context."""
     tables = Tables(spark, tables_dir)
-    windows = token_windows(tables.sentences().select("line"), tables.tokenizer)
+    lines = keep_sentences(tables.read("book_lines")).select("line")
+    windows = token_windows(tables.in_portions("book_lines", lines), tables.tokenizer)
     return vocabulary.context_baselines(windows)
 
 
