@@ -85,3 +85,16 @@ def test_crowded_parts_are_split_without_changing_the_result(spark, index_bytes)
     texts = [noise() + "a passage that many share" * (i % 2) + noise() for i in range(150)]
     texts += [noise() + "=" * length for length in range(12, 40)]
     assert_plain_removal(spark, list(enumerate(texts)), SubstringDedup(16, index_bytes))
+
+
+def test_equal_texts_are_searched_once(spark, monkeypatch):
+    suspect_runs, searched = SubstringDedup._suspect_runs, []
+
+    def counting(dedup, texts, parting):
+        searched.append(texts.count())
+        return suspect_runs(dedup, texts, parting)
+
+    monkeypatch.setattr(SubstringDedup, "_suspect_runs", counting)
+    texts = [prose(1, 80)] * 40 + ["short"] * 2 + [prose(2, 80)]
+    assert_plain_removal(spark, list(enumerate(texts)), SubstringDedup())
+    assert searched == [3]

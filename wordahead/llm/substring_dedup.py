@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wordahead.functions.batches import extended_schema
 from wordahead.llm.bwt import MergedIndex, Transform
-from wordahead.llm.frames import digest, document_key, let, packed, staged, unpacked, utf8
+from wordahead.llm.frames import digest, let, packed, staged, unpacked, utf8
 from wordahead.llm.minimizers import minimizer_runs
 from wordahead.llm.ragged import flat_bytes, portions, run_bounds
 from wordahead.operators.skew import splittable
@@ -78,12 +78,12 @@ class SubstringDedup:
     ) -> DataFrame:
         """Add ``removed_spans`` (maximal byte ranges, ``end`` excluded) and the ``kept`` bytes.
 
-        A null text is an empty one. Repeated rows are copies of each other like any others, and ids
-        may be null. A cut may fall inside a character, so ``kept`` is binary.
+        A null text is an empty one. Equal texts are searched once, whatever their ids, and repeated
+        rows are copies like any others. A cut may fall inside a character, so ``kept`` is binary.
         """
-        rows = packed(documents, key=document_key(F.col(id_column), F.col(text_column)))
+        rows = packed(documents, key=digest(utf8(text_column)))
         data = utf8(F.col("row")[text_column])
-        texts = rows.select("key", data.alias("data"), F.lit(1).cast("long").alias("copies"))
+        texts = rows.groupBy("key").agg(F.first(data).alias("data"), F.count("*").alias("copies"))
         windows = self._repeated_windows(texts, _PARTINGS)
         covered = windows.withColumn("last", F.col("last") + (self.min_length - 1))
         span = F.struct(F.col("first").alias("start"), (F.col("last") + 1).alias("end"))
