@@ -200,3 +200,12 @@ def test_every_word_survives_csv(spark, tmp_path):
     rows = [(word, n, [n, 0][: n % 3], None if n % 2 else n / 7) for n, word in enumerate(words)]
     table = few_rows(spark, rows, "word string, n long, ids array<long>, score double")
     assert_same_rows(export_csv(table, str(tmp_path / "words")), rows, tolerance=0)
+
+
+def test_datasets_reach_the_shard_writer_in_order(spark, tmp_path):
+    (tmp_path / "book").write_text(SENTENCE)
+    names = [f"set-{number:02}" for number in range(80)]
+    manifest = few_rows(spark, [(name, 0, "book", "ok") for name in reversed(names)], MANIFEST)
+    corpora = Corpora(manifest, TextFolder(spark, tmp_path), example_count)
+    lines = corpora.weighed_lines(together=F.length("dataset"))
+    assert [row.dataset for row in lines.collect()] == names
