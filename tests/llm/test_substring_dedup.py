@@ -98,3 +98,19 @@ def test_equal_texts_are_searched_once(spark, monkeypatch):
     texts = [prose(1, 80)] * 40 + ["short"] * 2 + [prose(2, 80)]
     assert_plain_removal(spark, list(enumerate(texts)), SubstringDedup())
     assert searched == [3]
+
+
+def test_crowded_parts_do_not_become_a_row_for_each_window(spark, monkeypatch):
+    suspect_runs, rows = SubstringDedup._suspect_runs, []
+
+    def counting(dedup, texts, parting):
+        runs = suspect_runs(dedup, texts, parting)
+        rows.append(runs.count())
+        return runs
+
+    monkeypatch.setattr(SubstringDedup, "_suspect_runs", counting)
+    # Made up for the test: one phrase over and over, between texts that differ.
+    texts = [prose(i, 10) + " and so on" * (100 + i) + prose(100 + i, 10) for i in range(60)]
+    assert_plain_removal(spark, list(enumerate(texts)), SubstringDedup(index_bytes=30_000))
+    assert len(rows) > 1
+    assert sum(rows) < sum(map(len, texts)) / 20

@@ -7,8 +7,9 @@ pieces, and equal pieces are counted. Shards of pieces are transformed by separa
 shards of each part are then merged to read off which windows repeat. Hashes only say where a window
 is looked at; whether it repeats is decided by the merged index.
 
-A part that is too large, such as a passage in a third of all documents, is parted again by longer
-minimizers. The last resort is a part for each distinct window, which holds just one piece.
+A part that is too large, such as a passage in a third of all documents, is parted again by ever
+longer minimizers. Each step cuts a piece into only a few, and passes on those that are distinct and
+still crowded. The last resort is a part for each distinct window, which holds just one piece.
 """
 
 from collections.abc import Iterator, Sequence
@@ -38,11 +39,21 @@ _SHARD_SCHEMA = (
 
 @dataclass(frozen=True)
 class _Parting:
-    """The length of the minimizers as a share of the window, and how their runs choose a part."""
+    """The length of the minimizers as a share of the window, and how their runs choose a part.
+
+    By default a piece holds no more windows than overlap in one minimizer. Periodic text, whose
+    minimizer comes again and again, then falls into equal pieces.
+    """
 
     gram_share: float
     part: str
-    windows_per_piece: int = 4096
+    windows_per_piece: int | None = None
+
+    def gram(self, window: int) -> int:
+        return max(int(window * self.gram_share), 1)
+
+    def most_windows(self, window: int) -> int:
+        return self.windows_per_piece or window - self.gram(window) + 1
 
 
 # Neighbouring runs that choose the same part stay one piece instead of overlapping.
@@ -51,9 +62,10 @@ _PARTINGS = (
     _Parting(0.25, "min(xxhash64(key, first div 32768))"),
     # By the minimizer alone, so that the unchanged bits of many near copies become equal pieces.
     _Parting(0.5, "anchor"),
-    # By the set of texts that have the window, which changes only at a shared passage's edges.
-    _Parting(1, "sum(DISTINCT hash(key))"),
-    _Parting(1, "anchor", windows_per_piece=1),
+    # Pieces of a part differ only around their minimizer, and each step leaves a quarter of that.
+    _Parting(7 / 8, "anchor"),
+    _Parting(31 / 32, "anchor"),
+    _Parting(1, "anchor"),
 )
 
 
@@ -99,7 +111,7 @@ class SubstringDedup:
         """Ranges ``(key, first, last)`` of the repeated windows of ``(key, data, copies)``."""
         parting, *finer_partings = partings
         runs = self._suspect_runs(texts, parting)
-        cuttings = staged(self._cut(texts, runs, parting.windows_per_piece), "cuttings")
+        cuttings = staged(self._cut(texts, runs, parting.most_windows(self.min_length)), "cuttings")
         counted = cuttings.groupBy("part", "data").agg(F.sum("copies").alias("copies"))
         pieces = staged(counted.withColumn("piece", digest(F.col("data"))), "pieces")
         sizes = staged(pieces.groupBy("part").agg(F.sum(F.length("data")).alias("size")), "parts")
@@ -117,7 +129,7 @@ class SubstringDedup:
 
     def _suspect_runs(self, texts: DataFrame, parting: _Parting) -> DataFrame:
         """``(key, part, first, last)`` for the runs of windows whose minimizer is not unique."""
-        gram = max(int(self.min_length * parting.gram_share), 1)
+        gram = parting.gram(self.min_length)
 
         def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
