@@ -3,6 +3,7 @@
 import pickle
 from collections.abc import Callable
 from functools import cached_property, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ SPLIT_PATTERN = (
 )
 VOCAB_SIZE = 100_000
 FALLBACK_ID = 0
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 17
 
 
 class Tokenizer:
@@ -125,7 +126,7 @@ class _WordEncoder:
 
     def __init__(self, ranks: pa.Table, pattern: str):
         self._packed_ranks = pickle.dumps(ranks)
-        self._pattern = regex.compile(pattern)
+        self._pattern = regex.compile(pattern).pattern
         # tiktoken returns a part that is itself a piece without merging it, which is wrong for a
         # piece that merging never reaches. A last character that joins nothing prevents this.
         joined = ranks["piece"].filter(pc.greater(pc.binary_length(ranks["piece"]), 1))
@@ -136,41 +137,49 @@ class _WordEncoder:
     def ranks(self) -> pa.Table:
         return pickle.loads(self._packed_ranks)
 
-    @cached_property
-    def _codec(self) -> tiktoken.Encoding:
-        return _build_codec(self._packed_ranks)
-
-    def _merge(self, part: str) -> list[int]:
-        ids = self._codec.encode_ordinary(part + self._stop)
-        return ids[:-1] if self._stop else ids
-
-    @cached_property
+    @property
     def encode(self) -> Callable[[str], list[int]]:
         """From a word to all of its ids."""
+        return self._codec.encode
 
-        @lru_cache(CACHED_WORDS)
-        def encode(word: str) -> list[int]:
-            return [token for part in self._pattern.findall(word) for token in self._merge(part)]
-
-        return encode
-
-    @cached_property
+    @property
     def first_id(self) -> Callable[[str], int]:
         """From a word to its first id, or to -1 if it has none."""
+        return self._codec.first_id
+
+    @cached_property
+    def _codec(self) -> "_WordCodec":
+        return _build_codec(self._packed_ranks, self._pattern, self._stop)
 
-        @lru_cache(CACHED_WORDS)
-        def first_id(word: str) -> int:
-            part = self._pattern.search(word)
-            return self._merge(part[0])[0] if part else -1
 
-        return first_id
+class _WordCodec(NamedTuple):
+    encode: Callable[[str], list[int]]
+    first_id: Callable[[str], int]
 
 
 @lru_cache(maxsize=1)
-def _build_codec(packed_ranks: bytes) -> tiktoken.Encoding:
-    """Kept for a Python worker's lifetime, as its broadcasts are dropped between stages."""
-    ranks = pickle.loads(packed_ranks)
+def _build_codec(packed_ranks: bytes, pattern: str, stop: str) -> _WordCodec:
+    """Kept for a Python worker's lifetime, as its broadcasts are dropped between stages.
+
+    The caches of words belong here too. One per broadcast would pile up over a stream's batches.
+    """
+    ranks, splitter = pickle.loads(packed_ranks), regex.compile(pattern)
     pieces, ids = ranks["piece"].to_numpy(), ranks["token_id"].to_numpy().tolist()
-    return tiktoken.Encoding(
+    codec = tiktoken.Encoding(
         "pieces", pat_str=r"(?s).+", mergeable_ranks=dict(zip(pieces, ids)), special_tokens={}
     )
+
+    def merge(part: str) -> list[int]:
+        merged = codec.encode_ordinary(part + stop)
+        return merged[:-1] if stop else merged
+
+    @lru_cache(CACHED_WORDS)
+    def encode(word: str) -> list[int]:
+        return [token for part in splitter.findall(word) for token in merge(part)]
+
+    @lru_cache(CACHED_WORDS)
+    def first_id(word: str) -> int:
+        part = splitter.search(word)
+        return merge(part[0])[0] if part else -1
+
+    return _WordCodec(encode, first_id)
