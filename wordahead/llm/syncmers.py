@@ -57,7 +57,9 @@ class Syncmers:
         )
         # The first k-mer of each text carries its other columns, so that the rest stay narrow.
         is_first, is_closed = F.col("offset") == 0, F.col("is_closed")
-        chosen = self._k_mers(texts).where(is_first | is_closed).select(
+        # The grouping sorts all rows of its task, and in a run like "-----" each k-mer is closed.
+        is_new = is_closed & ~F.col("is_repeat")
+        chosen = self._k_mers(texts).where(is_first | is_new).select(
             *keys,
             F.when(is_first, F.col("about")).alias("about"),
             F.when(is_closed, _upper_half(F.col("hash"))).alias("anchor"),
@@ -72,7 +74,9 @@ class Syncmers:
         return unpacked(pooled.select(*keys, "about.*", "anchors"), added)
 
     def _k_mers(self, texts: DataFrame) -> DataFrame:
-        """Replace ``data`` by one row of ``(offset, hash, is_closed)`` per k-mer, one at least.
+        """Replace ``data`` by ``(offset, hash, is_closed, is_repeat)`` per k-mer, one at least.
+
+        A repeat equals a k-mer of its chunk that starts at most k bytes earlier.
 
         K-mers are rows rather than array elements because rows go through generated code, which is
         several times faster here than array lambdas. Chunks keep the arrays of long texts small.
@@ -98,11 +102,14 @@ class Syncmers:
         )
         smallest = F.array_min(F.slice("ranks", place, reach + 1))
         at_edges = F.least(F.get("ranks", place - 1), F.get("ranks", place + (reach - 1)))
+        k_mer, back = F.substring("chunk", place, self.k), F.least(place - 1, F.lit(self.k))
+        just_before = F.substring("chunk", place - back, back + (self.k - 1))
         return k_mers.select(
             *texts.drop("data").columns,
             (F.col("chunk_no") * K_MERS_PER_CHUNK + place - 1).alias("offset"),
-            F.xxhash64(F.substring("chunk", place, self.k)).alias("hash"),
+            F.xxhash64(k_mer).alias("hash"),
             ((F.size("ranks") > reach) & (smallest == at_edges)).alias("is_closed"),
+            F.contains(just_before, k_mer).alias("is_repeat"),
         )
 
 
