@@ -1,5 +1,7 @@
 """The losses that training runs report, and how much work goes into them."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,8 +9,9 @@ from pyspark.sql import functions as F
 from tests import brute_force as plain
 from wordahead.models import scoring
 from wordahead.models.feeds import Feed
-from wordahead.models.network import Network, new_token_model
-from wordahead.models.recipes import retrain
+from wordahead.models.lstm import Sequences, final_hidden
+from wordahead.models.network import Network, new_token_model, new_vector_model
+from wordahead.models.recipes import retrain, tune
 from wordahead.models.settings import TrainingSettings
 
 ONE_ROUND = TrainingSettings(epochs=1, rounds_per_epoch=1, learning_rate=0.5)
@@ -62,3 +65,27 @@ def test_a_very_frequent_context_is_split_over_tasks(spark):
     rows = spark.range(0, 32_000, 1, 32).selectExpr("array(1, 2, 3) AS context", "4 AS target")
     shares = scoring.ranged_by_context(Feed(rows), 4).rows.groupBy(F.spark_partition_id()).count()
     assert max(share["count"] for share in shares.collect()) < 12_000
+
+
+def test_tuning_shares_starts_across_tasks_and_frees_its_cache(spark, windows, passes, tmp_path):
+    stored, cached = new_token_model(19, 2, 3), spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    result = tune(windows, stored, ONE_ROUND, tmp_path, min_epoch_gain=1e9)
+    expected = [plain_loss(network, windows) for network in (stored, result.saved.load())]
+    assert result.losses == pytest.approx(expected, abs=1e-12)
+    assert set(cached()) <= before
+    assert_starts_are_shared(spark, passes, count=2)
+
+
+def test_a_forward_pass_never_holds_the_gates_of_all_its_rows():
+    network = new_vector_model(3, 64, init_std=0.1).astype("float64")
+    vectors = np.random.default_rng(1).normal(size=(3000, 3, 3))
+    tracemalloc.start()
+    try:
+        hidden = final_hidden(network, Sequences.consecutive(np.vstack(vectors), np.full(3000, 3)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    expected = [plain.forward(tensors_of(network), each)[1] for each in vectors]
+    np.testing.assert_allclose(hidden, expected, rtol=0, atol=1e-14)
+    assert peak < 11 * hidden.nbytes
