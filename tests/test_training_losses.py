@@ -11,8 +11,9 @@ from wordahead.models import scoring
 from wordahead.models.feeds import Feed
 from wordahead.models.lstm import Sequences, final_hidden
 from wordahead.models.network import Network, new_token_model, new_vector_model
-from wordahead.models.recipes import retrain, tune
+from wordahead.models.recipes import loss_by_target, retrain, tune
 from wordahead.models.settings import TrainingSettings
+from wordahead.models.training_set import TrainingSet
 
 ONE_ROUND = TrainingSettings(epochs=1, rounds_per_epoch=1, learning_rate=0.5)
 STARTS = 19 * 17
@@ -61,6 +62,17 @@ def test_retraining_scores_each_set_once_for_both_networks(spark, windows, passe
     assert_starts_are_shared(spark, passes, count=2)
 
 
+def test_losses_by_target_share_contexts_across_tasks(spark, windows, passes):
+    network = new_token_model(19, 2, 3)
+    with TrainingSet.shuffled(windows, ONE_ROUND) as data:
+        rows = sorted(loss_by_target(data, network, "float64").collect())
+    assert [row[:2] for row in rows] == [(token, 1000) for token in range(5)]
+    for row in rows:
+        own = Feed(windows.rows.where(F.col("target") == row.token_id))
+        assert row.mean_loss == pytest.approx(plain_loss(network, own), abs=1e-12)
+    assert_starts_are_shared(spark, passes, count=1)
+
+
 def test_a_very_frequent_context_is_split_over_tasks(spark):
     rows = spark.range(0, 32_000, 1, 32).selectExpr("array(1, 2, 3) AS context", "4 AS target")
     shares = scoring.ranged_by_context(Feed(rows), 4).rows.groupBy(F.spark_partition_id()).count()
